@@ -11,20 +11,11 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ladderlake.functions.json import (
-    is_integer_value,
-    is_number_value,
-    is_present,
-    is_string_value,
-    variant_long,
-)
-
 __all__ = [
     "as_date", "col_or_name", "date_key", "decimal_to_long", "duration_exact_secs",
-    "duration_prefix_secs", "epoch_to_timestamp", "file_date_of", "is_integer_value",
-    "is_number_value", "is_present", "is_string_value", "lit_date", "month_start",
+    "duration_prefix_secs", "epoch_to_timestamp", "file_date_of", "lit_date", "month_start",
     "nan_to_null", "round_half_up_long", "safe_ratio", "surrogate_key", "to_array",
-    "to_decimal2", "variant_long", "week_start",
+    "to_decimal2", "week_start",
 ]
 
 # Separator used inside surrogate keys, e.g. "1~10" for game 1 and player 10.

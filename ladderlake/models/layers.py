@@ -25,11 +25,14 @@ class Layers:
     """Bronze, silver and gold models of one environment, built from raw tables."""
 
     def __init__(self, spark: SparkSession, root: str, env: str = DEFAULT_ENV,
-                 as_of: dt.date = DEFAULT_AS_OF):
+                 as_of: dt.date = DEFAULT_AS_OF,
+                 window: tuple[dt.date | None, dt.date | None] | None = None):
+        """``window`` overrides the environment's load window from the control table."""
         self.spark = spark
         self.root = root
         self.env = env
         self.as_of = as_of
+        self._window = window
 
     # inputs
     @cached_property
@@ -58,6 +61,8 @@ class Layers:
 
     @cached_property
     def bounds(self) -> tuple[dt.date | None, dt.date | None]:
+        if self._window is not None:
+            return self._window
         return load_bounds(self.load_control, self.env)
 
     # raw views and bronze

@@ -81,10 +81,11 @@ def date_threshold_results(tables: Mapping[str, DataFrame], as_of: dt.date) -> D
         for t, c in DATE_COLUMNS])
 
 
-def freshness_results(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def freshness_results(tables: Mapping[str, DataFrame], as_of: dt.date,
+                      names: list[str] | None = None) -> DataFrame:
     return _union([freshness(tables[t], "ldts", as_of, FRESHNESS_DAYS).select(
         F.lit(t).alias("table_name"), "max_ldts", "threshold", "status")
-        for t in FRESHNESS_TABLES])
+        for t in (names or FRESHNESS_TABLES)])
 
 
 def unmapped_countries(player_stats: DataFrame) -> DataFrame:
@@ -95,8 +96,20 @@ def unmapped_countries(player_stats: DataFrame) -> DataFrame:
 
 def quality_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
     """All thirty checks: ``table_name, column_name, check_name, failures, status``."""
+    missing = {t for t, _ in KEY_COLUMNS + DURATION_COLUMNS + DATE_COLUMNS} | set(FRESHNESS_TABLES)
+    missing -= set(tables)
+    if missing:
+        raise KeyError(f"quality report needs tables {sorted(missing)}")
+    return checks_report(tables, as_of)
+
+
+def checks_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame | None:
+    """The declared checks whose tables are present (e.g. after one layer is loaded).
+
+    None when no declared check applies to the given tables.
+    """
     rows = []
-    for t, c in KEY_COLUMNS:
+    for t, c in [(t, c) for t, c in KEY_COLUMNS if t in tables]:
         dup = duplicate_values(tables[t], c).agg(F.count(F.lit(1)).alias("failures"))
         rows.append(dup.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                                F.lit("unique").alias("check_name"), "failures",
@@ -106,23 +119,28 @@ def quality_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame
                                F.lit("not_null").alias("check_name"),
                                F.col("null_rows").alias("failures"),
                                pass_fail(F.col("null_rows")).alias("status")))
-    fresh = freshness_results(tables, as_of)
-    rows.append(fresh.select("table_name", F.lit("ldts").alias("column_name"),
-                             F.lit("freshness").alias("check_name"),
-                             F.when(F.col("status") == "warn", 1).otherwise(0).cast("long")
-                             .alias("failures"), "status"))
-    dur = duration_threshold_results(tables)
-    rows.append(dur.select(F.lit("silver_matches").alias("table_name"), "column_name",
-                           F.lit("within_threshold").alias("check_name"),
-                           F.col("violations").alias("failures"), "status"))
-    dates = date_threshold_results(tables, as_of)
-    rows.append(dates.select("table_name", "column_name",
-                             F.lit("within_threshold").alias("check_name"),
-                             F.col("violations").alias("failures"), "status"))
-    unmapped = unmapped_countries(tables["silver_player_stats"]).agg(
-        F.count(F.lit(1)).alias("failures"))
-    rows.append(unmapped.select(F.lit("silver_player_stats").alias("table_name"),
-                                F.lit("country_name").alias("column_name"),
-                                F.lit("country_mapped").alias("check_name"), "failures",
-                                pass_fail(F.col("failures")).alias("status")))
-    return _union(rows)
+    fresh_tables = [t for t in FRESHNESS_TABLES if t in tables]
+    fresh = freshness_results(tables, as_of, fresh_tables) if fresh_tables else None
+    if fresh is not None:
+        rows.append(fresh.select("table_name", F.lit("ldts").alias("column_name"),
+                                 F.lit("freshness").alias("check_name"),
+                                 F.when(F.col("status") == "warn", 1).otherwise(0).cast("long")
+                                 .alias("failures"), "status"))
+    if "silver_matches" in tables:
+        dur = duration_threshold_results(tables)
+        rows.append(dur.select(F.lit("silver_matches").alias("table_name"), "column_name",
+                               F.lit("within_threshold").alias("check_name"),
+                               F.col("violations").alias("failures"), "status"))
+    if "silver_matches" in tables and "silver_player_stats" in tables:
+        dates = date_threshold_results(tables, as_of)
+        rows.append(dates.select("table_name", "column_name",
+                                 F.lit("within_threshold").alias("check_name"),
+                                 F.col("violations").alias("failures"), "status"))
+    if "silver_player_stats" in tables:
+        unmapped = unmapped_countries(tables["silver_player_stats"]).agg(
+            F.count(F.lit(1)).alias("failures"))
+        rows.append(unmapped.select(F.lit("silver_player_stats").alias("table_name"),
+                                    F.lit("country_name").alias("column_name"),
+                                    F.lit("country_mapped").alias("check_name"), "failures",
+                                    pass_fail(F.col("failures")).alias("status")))
+    return _union(rows) if rows else None

@@ -1,0 +1,115 @@
+"""Writing tables: landings, full replacement and keyed upserts on plain Parquet.
+
+Upserts (``merge_upsert``) rewrite only the partitions they touch: the merged rows
+of those partitions are staged in a fresh folder of this run, then moved into the
+table with a dynamic partition overwrite. It assumes a single writer per table and
+is not atomic across partitions; plain Parquet has no transaction log.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class SchemaChangeError(ValueError):
+    """A batch's columns or types differ from the table it is written into."""
+
+
+class DuplicateKeyError(ValueError):
+    """A key repeated in a batch also exists in the target table."""
+
+
+def land_partitioned(df: DataFrame, path: str, partition: str) -> None:
+    """Write ``df`` partitioned by ``partition``; only the partitions present are replaced."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
+def land_json(df: DataFrame, path: str, key: str) -> None:
+    """Write one JSON document per ``key`` value, replacing only the keys present.
+
+    NULL fields are written explicitly, so every landed document has every declared field.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("ignoreNullFields", "false").partitionBy(key).json(path))
+
+
+def replace_table(df: DataFrame, path: str, partition: str | None = None) -> None:
+    """Full refresh: the table at ``path`` becomes exactly ``df``."""
+    writer = df.write.mode("overwrite")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_table_at(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
+def check_schema(target: StructType, batch: StructType) -> None:
+    """Raise ``SchemaChangeError`` unless both have the same column names and types."""
+    t = [(f.name, f.dataType.simpleString()) for f in target.fields]
+    b = [(f.name, f.dataType.simpleString()) for f in batch.fields]
+    if sorted(t) != sorted(b):
+        raise SchemaChangeError(f"schema change: table has {t}, batch has {b}")
+
+
+def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
+                 staging_root: str, partition: str | None = None) -> None:
+    """Insert ``batch`` into the table at ``path``, replacing rows with a matching ``key``.
+
+    The first write creates the table. Afterwards the schema must match exactly; NULL
+    keys never match (they are always inserted); repeated new keys are all inserted;
+    a repeated key that matches an existing row is an error.
+    """
+    if not table_exists(spark, path):
+        replace_table(batch, path, partition)
+        return
+    target = spark.read.parquet(path)
+    check_schema(target.schema, batch.schema)
+    batch = batch.select(*target.columns)
+    keys = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    clash = keys.where(F.col("_n") > 1).join(target.select(key), key, "left_semi").limit(1)
+    if clash.count():
+        raise DuplicateKeyError(f"a repeated {key} in the batch matches an existing row")
+    matched = target.join(keys.select(key), key, "left_semi")
+    staging = os.path.join(staging_root, f"merge-{uuid.uuid4().hex[:12]}")
+    if partition is None:
+        merged = target.join(keys.select(key), key, "left_anti").unionByName(batch)
+        merged.write.parquet(staging)
+        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        return
+    # The touched partitions are few (one per week); list them before anything is rewritten.
+    touched_values = [r[partition] for r in
+                      matched.select(partition).union(batch.select(partition)).distinct().collect()]
+    touched = spark.createDataFrame([(v,) for v in touched_values],
+                                    target.select(partition).schema)
+    kept = (target.join(F.broadcast(touched), partition, "left_semi")
+            .join(keys.select(key), key, "left_anti"))
+    merged = kept.unionByName(batch)
+    merged.write.partitionBy(partition).parquet(staging)
+    staged = spark.read.parquet(staging)
+    present = {r[partition] for r in staged.select(partition).distinct().collect()}
+    land_partitioned(staged.select(*target.columns), path, partition)
+    for value in touched_values:
+        if value in present:
+            continue
+        # Every row of this partition moved to a later partition: leave it empty.
+        part_path = os.path.join(path, f"{partition}={value}")
+        spark.createDataFrame([], target.drop(partition).schema).write.mode(
+            "overwrite").parquet(part_path)

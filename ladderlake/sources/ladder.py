@@ -38,8 +38,6 @@ PAGE_SIZE = 100
 LADDER_SOURCE = "LADDER_API"
 RESPONSE_KEY = ["page_no", "fetched_at"]
 
-_KIND_TEST = {"int": J.is_integer_value, "str": J.is_string_value,
-              "num": J.is_number_value, "arr": J.is_array_value}
 _VIOLATION = "struct<path:string,problem:string>"
 
 
@@ -47,75 +45,106 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Distinct responses with the body parsed: ``page_no, fetched_at, start, doc``.
 
     Exact copies of a response (same page, fetch time and body) are kept once.
+    Parsing and checking a body is the costly step, and a fetch lands as few large
+    files, so responses are first spread by hash over the cluster's default
+    parallelism; the de-duplication reuses that partitioning.
     """
-    return (pages.select("page_no", "fetched_at", "start", "body").distinct()
+    n = pages.sparkSession.sparkContext.defaultParallelism
+    spread = pages.select("page_no", "fetched_at", "start", "body").repartition(
+        n, "page_no", "fetched_at")
+    return (spread.distinct()
             .select("page_no", "fetched_at", "start", F.try_parse_json("body").alias("doc")))
 
 
+def _names(fields) -> list[str]:
+    return [n for n, _, _ in fields]
+
+
+def _v(name: str) -> str:
+    return J.value_column(name)
+
+
+def _t(name: str) -> str:
+    return J.type_column(name)
+
+
 def group_rows(parsed: DataFrame) -> DataFrame:
-    """One row per ``statGroups`` element: ``page_no, fetched_at, gi, g``."""
-    arr = J.variant_array(J.field(F.col("doc"), "statGroups"))
-    return parsed.select(*RESPONSE_KEY, F.posexplode(arr).alias("gi", "g"))
+    """One row per ``statGroups`` element with its declared fields extracted.
+
+    Columns ``page_no, fetched_at, gi`` plus ``_v_{field}`` / ``_t_{field}`` per group field.
+    """
+    arr = F.expr(J.array_elements_sql(J.field_sql("doc", "statGroups")))
+    exploded = parsed.select(*RESPONSE_KEY, F.posexplode(arr).alias("gi", "g"))
+    return exploded.select(*RESPONSE_KEY, "gi", *J.extract_fields("g", _names(GROUP_FIELDS)))
 
 
 def member_rows(groups: DataFrame) -> DataFrame:
-    """One row per member of every group: ``page_no, fetched_at, gi, g, mi, m``."""
-    arr = J.variant_array(J.field(F.col("g"), "members"))
-    return groups.select(*RESPONSE_KEY, "gi", "g", F.posexplode(arr).alias("mi", "m"))
+    """One row per member of every group, with the typed group fields and extracted member fields."""
+    arr = F.expr(J.array_elements_sql(_v("members"), _t("members")))
+    exploded = groups.select(
+        *RESPONSE_KEY, "gi",
+        F.expr(J.long_sql(_v("id"), _t("id"))).alias("id"),
+        F.expr(J.text_sql(_v("name"), _t("name"))).alias("group_name"),
+        F.expr(J.long_sql(_v("type"), _t("type"))).alias("type"),
+        F.posexplode(arr).alias("mi", "m"))
+    return exploded.select(*RESPONSE_KEY, "gi", "id", "group_name", "type", "mi",
+                           *J.extract_fields("m", _names(MEMBER_FIELDS)))
 
 
 def stat_rows(parsed: DataFrame) -> DataFrame:
-    """One row per ``leaderboardStats`` element: ``page_no, fetched_at, si, s``."""
-    arr = J.variant_array(J.field(F.col("doc"), "leaderboardStats"))
-    return parsed.select(*RESPONSE_KEY, F.posexplode(arr).alias("si", "s"))
+    """One row per ``leaderboardStats`` element with its declared fields extracted."""
+    arr = F.expr(J.array_elements_sql(J.field_sql("doc", "leaderboardStats")))
+    exploded = parsed.select(*RESPONSE_KEY, F.posexplode(arr).alias("si", "s"))
+    return exploded.select(*RESPONSE_KEY, "si", *J.extract_fields("s", _names(STAT_FIELDS)))
+
 
+def _violation_sql(path: str, problem: str) -> str:
+    return f"named_struct('path', {path}, 'problem', '{problem}')"
 
-def _violation(path: Column, problem: str) -> Column:
-    return F.struct(path.alias("path"), F.lit(problem).alias("problem"))
 
+def _field_checks(fields, prefix: str) -> Column:
+    """``array<struct<path, problem>>`` of the violations of one element's extracted fields.
 
-def _field_checks(obj: Column, fields, prefix: Column) -> Column:
-    """``array<struct<path, problem>>`` of the violations of one JSON object."""
+    ``prefix`` is a SQL string expression giving the element's path, e.g.
+    ``concat('leaderboardStats[', si, '].')``.
+    """
     checks = []
     for name, kind, required in fields:
-        value = J.field(obj, name)
-        path = F.concat(prefix, F.lit(name))
-        present = J.is_present(value)
-        wrong = F.when(present & ~_KIND_TEST[kind](value), _violation(path, "wrong_type"))
-        checks.append(F.when(~present, _violation(path, "missing")).otherwise(wrong)
-                      if required else wrong)
-    return F.array_compact(F.array(*checks).cast(f"array<{_VIOLATION}>"))
+        v, t = _v(name), _t(name)
+        path = f"concat({prefix}, '{name}')"
+        wrong = (f"WHEN {J.present_sql(v)} AND NOT {J.KIND_SQL[kind](v, t)}"
+                 f" THEN {_violation_sql(path, 'wrong_type')}")
+        missing = (f"WHEN NOT {J.present_sql(v)} THEN {_violation_sql(path, 'missing')} "
+                   if required else "")
+        checks.append(f"CASE {missing}{wrong} END")
+    return F.expr(f"CAST(array_compact(array({', '.join(checks)})) AS array<{_VIOLATION}>)")
 
 
-def _top_checks(doc: Column) -> Column:
+def _top_checks() -> Column:
     checks = []
     for name in ("statGroups", "leaderboardStats"):
-        value = J.field(doc, name)
-        checks.append(F.when(~J.is_present(value), _violation(F.lit(name), "missing"))
-                      .when(~J.is_array_value(value), _violation(F.lit(name), "wrong_type")))
-    is_object = doc.isNotNull() & J.is_object_value(doc)
-    unparseable = F.array(_violation(F.lit(""), "unparseable")).cast(f"array<{_VIOLATION}>")
-    return F.when(~is_object, unparseable).otherwise(
-        F.array_compact(F.array(*checks).cast(f"array<{_VIOLATION}>")))
-
-
-def _index(prefix: str, i: str) -> Column:
-    return F.concat(F.lit(prefix + "["), F.col(i).cast("string"), F.lit("]."))
+        v = J.field_sql("doc", name)
+        checks.append(f"CASE WHEN NOT {J.present_sql(v)} THEN {_violation_sql(repr(name), 'missing')}"
+                      f" WHEN NOT {J.array_sql(v)} THEN {_violation_sql(repr(name), 'wrong_type')}"
+                      f" END")
+    return F.expr(
+        f"CASE WHEN doc IS NULL OR NOT {J.object_sql('doc')}"
+        f" THEN CAST(array({_violation_sql(repr(''), 'unparseable')}) AS array<{_VIOLATION}>)"
+        f" ELSE CAST(array_compact(array({', '.join(checks)})) AS array<{_VIOLATION}>) END")
 
 
 def violations(parsed: DataFrame) -> DataFrame:
     """Every contract violation: ``page_no, fetched_at, path, problem``."""
     groups = group_rows(parsed)
-    g_prefix = _index("statGroups", "gi")
-    m_prefix = F.concat(g_prefix, F.lit("members["), F.col("mi").cast("string"), F.lit("]."))
+    g_prefix = "concat('statGroups[', gi, '].')"
+    m_prefix = "concat('statGroups[', gi, '].members[', mi, '].')"
     found = [
-        parsed.select(*RESPONSE_KEY, _top_checks(F.col("doc")).alias("v")),
-        groups.select(*RESPONSE_KEY, _field_checks(F.col("g"), GROUP_FIELDS, g_prefix).alias("v")),
-        member_rows(groups).select(
-            *RESPONSE_KEY, _field_checks(F.col("m"), MEMBER_FIELDS, m_prefix).alias("v")),
-        stat_rows(parsed).select(
-            *RESPONSE_KEY,
-            _field_checks(F.col("s"), STAT_FIELDS, _index("leaderboardStats", "si")).alias("v")),
+        parsed.select(*RESPONSE_KEY, _top_checks().alias("v")),
+        groups.select(*RESPONSE_KEY, _field_checks(GROUP_FIELDS, g_prefix).alias("v")),
+        member_rows(groups).select(*RESPONSE_KEY,
+                                   _field_checks(MEMBER_FIELDS, m_prefix).alias("v")),
+        stat_rows(parsed).select(*RESPONSE_KEY, _field_checks(
+            STAT_FIELDS, "concat('leaderboardStats[', si, '].')").alias("v")),
     ]
     out = found[0]
     for f in found[1:]:
@@ -158,26 +187,22 @@ def landed_responses(pages: DataFrame) -> DataFrame:
 
 def typed_stats(parsed: DataFrame) -> DataFrame:
     """Typed ``leaderboardStats`` elements with ``page_no, fetched_at, si``."""
-    s = F.col("s")
     return stat_rows(parsed).select(
-        *RESPONSE_KEY, "si", *[J.variant_long(J.field(s, n)).alias(n) for n, _, _ in STAT_FIELDS])
+        *RESPONSE_KEY, "si",
+        *[F.expr(J.long_sql(_v(n), _t(n))).alias(n) for n in _names(STAT_FIELDS)])
 
 
 def typed_members(parsed: DataFrame) -> DataFrame:
     """Typed members with their group's ``id``, ``name`` (as ``group_name``) and ``type``."""
-    g, m = F.col("g"), F.col("m")
     return member_rows(group_rows(parsed)).select(
-        *RESPONSE_KEY, "gi", "mi",
-        J.variant_long(J.field(g, "id")).alias("id"),
-        J.variant_string(J.field(g, "name")).alias("group_name"),
-        J.variant_long(J.field(g, "type")).alias("type"),
-        F.round(J.variant_number(J.field(m, "profile_id")), 0).try_cast("long")
+        *RESPONSE_KEY, "gi", "mi", "id", "group_name", "type",
+        F.expr(f"try_cast(round({J.double_sql(_v('profile_id'), _t('profile_id'))}, 0) AS bigint)")
         .alias("profile_id"),
-        J.variant_string(J.field(m, "name")).alias("name"),
-        J.variant_string(J.field(m, "alias")).alias("alias"),
-        *[J.variant_long(J.field(m, n)).alias(n)
+        F.expr(J.text_sql(_v("name"), _t("name"))).alias("name"),
+        F.expr(J.text_sql(_v("alias"), _t("alias"))).alias("alias"),
+        *[F.expr(J.long_sql(_v(n), _t(n))).alias(n)
           for n in ("personal_statgroup_id", "xp", "level", "leaderboardregion_id")],
-        J.variant_string(J.field(m, "country")).alias("country"))
+        F.expr(J.text_sql(_v("country"), _t("country"))).alias("country"))
 
 
 def landed_rsrc(page_no: Column | str) -> Column:
@@ -212,10 +237,9 @@ def accepted_stats(pages: DataFrame) -> DataFrame:
     return rows.join(accepted_responses(pages), RESPONSE_KEY, "left_semi")
 
 
-def rank_total(body: Column | str) -> Column:
+def rank_total(body: str = "body") -> Column:
     """The response's reported ``rankTotal`` as bigint; NULL when absent or invalid."""
-    doc = F.try_parse_json(body if isinstance(body, Column) else F.col(body))
-    return J.variant_long(J.field(doc, "rankTotal"))
+    return F.expr(J.long_sql(J.field_sql(f"try_parse_json({body})", "rankTotal")))
 
 
 def landed_documents(pages: DataFrame) -> DataFrame:
@@ -231,9 +255,9 @@ def landed_documents(pages: DataFrame) -> DataFrame:
     members = typed_members(parsed).join(landed, RESPONSE_KEY, "left_semi")
     groups = group_rows(parsed).join(landed, RESPONSE_KEY, "left_semi").select(
         *RESPONSE_KEY, "gi",
-        J.variant_long(J.field(F.col("g"), "id")).alias("id"),
-        J.variant_string(J.field(F.col("g"), "name")).alias("name"),
-        J.variant_long(J.field(F.col("g"), "type")).alias("type"))
+        F.expr(J.long_sql(_v("id"), _t("id"))).alias("id"),
+        F.expr(J.text_sql(_v("name"), _t("name"))).alias("name"),
+        F.expr(J.long_sql(_v("type"), _t("type"))).alias("type"))
     member_struct = F.struct("profile_id", "name", "alias", "personal_statgroup_id", "xp",
                              "level", "leaderboardregion_id", "country")
     per_group = (members.groupBy(*RESPONSE_KEY, "gi")
