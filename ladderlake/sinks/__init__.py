@@ -83,6 +83,8 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
     target = spark.read.parquet(path)
     check_schema(target.schema, batch.schema)
     batch = batch.select(*target.columns)
+    if batch.limit(1).count() == 0:
+        return
     keys = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     clash = keys.where(F.col("_n") > 1).join(target.select(key), key, "left_semi").limit(1)
     if clash.count():
@@ -92,7 +94,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
     if partition is None:
         merged = target.join(keys.select(key), key, "left_anti").unionByName(batch)
         merged.write.parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").parquet(path)
         return
     # The touched partitions are few (one per week); list them before anything is rewritten.
     touched_values = [r[partition] for r in
@@ -103,7 +105,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
             .join(keys.select(key), key, "left_anti"))
     merged = kept.unionByName(batch)
     merged.write.partitionBy(partition).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(merged.schema).option("basePath", staging).parquet(staging)
     present = {r[partition] for r in staged.select(partition).distinct().collect()}
     land_partitioned(staged.select(*target.columns), path, partition)
     for value in touched_values:
