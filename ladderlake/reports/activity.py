@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions import NANOS_PER_SECOND, safe_ratio, week_start
 from ladderlake.operators.dedup import latest_by_key
+from ladderlake.operators.sequences import sessions
 
 RANKED_1V1 = "random_map"
 
@@ -134,7 +135,12 @@ def civ_pick_rates(bronze_matches: DataFrame, bronze_players: DataFrame) -> Data
 
 def player_sessions(bronze_matches: DataFrame, bronze_players: DataFrame,
                     gap_minutes: int = 30) -> DataFrame:
-    """Play sessions per player: games separated by more than ``gap_minutes`` of idle time."""
+    """Play sessions per player: games separated by more than ``gap_minutes`` of idle time.
+
+    A game ends ``floor(irl_duration / 1e9)`` seconds after it starts (at its start when
+    the duration is NULL). Sessions come from ``operators.sequences.sessions``, which
+    range-partitions each player's games instead of gathering them in one task.
+    """
     app = appearances(bronze_matches, bronze_players, ["started_timestamp", "irl_duration"])
     app = app.where(F.col("started_timestamp").isNotNull())
     secs = F.floor(F.col("irl_duration") / F.lit(NANOS_PER_SECOND))
@@ -142,15 +148,7 @@ def player_sessions(bronze_matches: DataFrame, bronze_players: DataFrame,
         F.timestamp_add("SECOND", secs, F.col("started_timestamp")))
     app = app.select("profile_id", "game_id", "winner",
                      F.col("started_timestamp").alias("start"), end.alias("end"))
-    order = Window.partitionBy("profile_id").orderBy("start", "game_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    prev_end = F.max("end").over(earlier)
-    opens = prev_end.isNull() | (F.col("start") > F.timestamp_add(
-        "MINUTE", F.lit(gap_minutes), prev_end))
-    marked = app.withColumn("_opens", F.when(opens, 1).otherwise(0))
-    numbered = marked.withColumn("_session", F.sum("_opens").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy("profile_id", "_session").agg(
-        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-        F.count(F.lit(1)).alias("games"), F.count_if(F.col("winner")).alias("wins"),
-    ).drop("_session")
+    found = sessions(app, "profile_id", "start", "end", "game_id", "winner", gap_minutes)
+    return found.select(F.col("key").cast("long").alias("profile_id"), "session_start",
+                        "session_end", F.col("games").cast("long").alias("games"),
+                        F.col("wins").cast("long").alias("wins"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions import safe_ratio
 from ladderlake.operators.pairs import opposing_pairs, side_counts
+from ladderlake.operators.sequences import runs
 from ladderlake.sources import ladder
 
 UPSET_BUCKET = 50
@@ -16,38 +17,23 @@ ELO_SCALE = 400.0
 def player_win_streaks(fact: DataFrame, dim_match: DataFrame) -> DataFrame:
     """Longest win and loss streaks and the current streak per player, in time order.
 
-    Runs are found with the difference of two row numbers (gaps and islands); a row
-    with NULL winner breaks a run and belongs to none.
+    Runs come from ``operators.sequences.runs``, which range-partitions each player's
+    games instead of gathering them in one task; a NULL result breaks a run.
     """
     m = dim_match.select(F.col("match_pk").alias("match_fk"), "game_started_timestamp")
     rows = fact.select("player_fk", "match_fk", "winner").join(m, "match_fk", "inner")
-    order = Window.partitionBy("player_fk").orderBy("game_started_timestamp", "match_fk")
-    by_result = Window.partitionBy("player_fk", "winner").orderBy("game_started_timestamp",
-                                                                  "match_fk")
-    rows = rows.select("player_fk", "winner",
-                       F.row_number().over(order).alias("_rn"),
-                       (F.row_number().over(order) - F.row_number().over(by_result))
-                       .alias("_island"))
-    runs = (rows.where(F.col("winner").isNotNull())
-            .groupBy("player_fk", "winner", "_island")
-            .agg(F.count(F.lit(1)).alias("_len"), F.max("_rn").alias("_last")))
-    per_player_runs = runs.groupBy("player_fk").agg(
-        F.max(F.when(F.col("winner"), F.col("_len"))).alias("_lw"),
-        F.max(F.when(~F.col("winner"), F.col("_len"))).alias("_ll"),
-        F.max_by(F.struct("_last", "_len", "winner"), "_last").alias("_final_run"))
-    per_player = rows.groupBy("player_fk").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.max_by("winner", "_rn").alias("_last_winner"),
-        F.max("_rn").alias("_n"))
-    out = per_player.join(per_player_runs, "player_fk", "left")
-    final_len = F.when(F.col("_final_run._last") == F.col("_n"), F.col("_final_run._len"))
-    current = (F.when(F.col("_last_winner").isNull(), F.lit(0))
-               .when(F.col("_last_winner"), final_len)
-               .otherwise(-final_len))
-    return out.select("player_fk", "games",
-                      F.coalesce("_lw", F.lit(0)).cast("long").alias("longest_win_streak"),
-                      F.coalesce("_ll", F.lit(0)).cast("long").alias("longest_loss_streak"),
-                      F.coalesce(current, F.lit(0)).cast("long").alias("current_streak"))
+    found = runs(rows, "player_fk", ["game_started_timestamp", "match_fk"], "winner")
+    per_player = found.groupBy(F.col("key").alias("player_fk")).agg(
+        F.sum("len").alias("games"),
+        F.max(F.when(F.col("value"), F.col("len"))).alias("_lw"),
+        F.max(F.when(~F.col("value"), F.col("len"))).alias("_ll"),
+        F.max(F.when(F.col("last") & F.col("value"), F.col("len"))
+              .when(F.col("last") & ~F.col("value"), -F.col("len"))).alias("_current"))
+    return per_player.select(
+        "player_fk", F.col("games").cast("long").alias("games"),
+        F.coalesce("_lw", F.lit(0)).cast("long").alias("longest_win_streak"),
+        F.coalesce("_ll", F.lit(0)).cast("long").alias("longest_loss_streak"),
+        F.coalesce("_current", F.lit(0)).cast("long").alias("current_streak"))
 
 
 def player_head_to_head(player_matches: DataFrame, dim_match: DataFrame,
