@@ -49,6 +49,9 @@ def fit_log_strengths(results: DataFrame) -> DataFrame:
     model = indexer.fit(entities)
     labels = model.labels
     n = len(labels)
+    spark = results.sparkSession
+    if n == 0:
+        return spark.createDataFrame([], "entity string, theta double")
     idx = model.transform(entities).select("entity", F.col("idx").cast("double").alias("idx"))
     virtual = float(n)
 
@@ -84,7 +87,6 @@ def fit_log_strengths(results: DataFrame) -> DataFrame:
         coef = lr.fit(design).coefficients.toArray()
     # beta and -gamma estimate the same theta; their mean cancels solver asymmetry.
     theta = [float((coef[i] - coef[n + i]) / 2.0) for i in range(n)]
-    spark = results.sparkSession
     return spark.createDataFrame(list(zip(labels, theta)), "entity string, theta double")
 
 

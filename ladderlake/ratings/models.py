@@ -25,6 +25,9 @@ SKILL_BASE = 1500.0
 MAX_ITER = 500
 TOLERANCE = 1e-10
 CALIBRATION_BINS = 10
+HOLDOUT_SCHEMA = ("model string, first_test_week date, train_examples bigint, "
+                  "test_examples bigint, log_loss double, accuracy double, brier_score double, "
+                  "calibration_error double")
 
 
 def civ_strength_ratings(fact: DataFrame, dim_civ: DataFrame) -> DataFrame:
@@ -135,10 +138,13 @@ def win_probability_model(fact: DataFrame, dim_match: DataFrame, dim_civ: DataFr
     """
     examples = cut_lineage(outcome_examples(fact, dim_match, dim_civ))
     civs = _civ_list(examples)
-    model = _fit(examples, civs)
-    coef = model.coefficients.toArray().tolist()
     names = ["rating_diff"] + civs
     spark = fact.sparkSession
+    if examples.limit(1).count() == 0:
+        # with no examples the penalty alone is minimised, at zero
+        return spark.createDataFrame([(n, 0.0) for n in names], "feature string, coefficient double")
+    model = _fit(examples, civs)
+    coef = model.coefficients.toArray().tolist()
     return spark.createDataFrame(list(zip(names, [float(c) for c in coef])),
                                  "feature string, coefficient double")
 
@@ -180,7 +186,8 @@ def match_outcome_holdout_score(fact: DataFrame, dim_match: DataFrame, dim_civ:
     weeks = [r["week"] for r in examples.select("week").distinct().orderBy("week").collect()
              if r["week"] is not None]
     if len(weeks) < 2:
-        raise ValueError("the holdout score needs matches in at least two weeks")
+        # nothing to hold out: no score can be reported
+        return fact.sparkSession.createDataFrame([], HOLDOUT_SCHEMA)
     n_test = max(1, int(round(len(weeks) * holdout_share)))
     cutoff = weeks[-n_test]
     train = examples.where(F.col("week") < F.lit(cutoff))
