@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.models import bronze, gold, silver
 from ladderlake.operators.filters import load_bounds
+from ladderlake.sources.ladder import LadderResponses
 from ladderlake.sources.tables import read_dumps, read_table
 
 DEFAULT_ENV = "dev"
@@ -82,13 +83,17 @@ class Layers:
     def bronze_players(self) -> DataFrame:
         return bronze.bronze_players(self.raw_players)
 
+    @cached_property
+    def ladder(self) -> LadderResponses:
+        return LadderResponses(self.ladder_pages)
+
     @cached_property
     def bronze_leaderboards(self) -> DataFrame:
-        return bronze.bronze_leaderboards(self.ladder_pages)
+        return bronze.bronze_leaderboards(self.ladder)
 
     @cached_property
     def bronze_statgroups(self) -> DataFrame:
-        return bronze.bronze_statgroups(self.ladder_pages)
+        return bronze.bronze_statgroups(self.ladder)
 
     # silver
     @cached_property

@@ -35,7 +35,8 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     rest = [c for c in df.columns if c not in keys and c not in order]
     if tiebreak is not None:
         rest = list(tiebreak) + [c for c in rest if c not in tiebreak]
-    packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias(_PACKED)
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*[F.col(c) if c in keys else F.col(f"{_PACKED}.{c}").alias(c)
-                        for c in df.columns])
+    # written as SQL text: one call into the JVM however many columns there are
+    fields = ", ".join(f"`{c}`" for c in order + rest)
+    out = df.groupBy(*keys).agg(F.expr(f"max(struct({fields}))").alias(_PACKED))
+    return out.selectExpr(*[f"`{c}`" if c in keys else f"{_PACKED}.`{c}` AS `{c}`"
+                            for c in df.columns])

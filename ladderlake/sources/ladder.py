@@ -11,6 +11,8 @@ none. Typed rows come from the same element rows.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,13 +159,14 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     return violations(parse_pages(pages))
 
 
-def validate_pages(pages: DataFrame) -> DataFrame:
+def validate_pages(pages: DataFrame, found: DataFrame | None = None) -> DataFrame:
     """One verdict per response row: ``page_no, fetched_at, start, accepted, reason``.
 
     ``reason`` lists the violations as ``path: problem`` (``<document>`` for the whole
-    body) and is NULL when the response is accepted.
+    body) and is NULL when the response is accepted. ``found`` may pass the
+    violations when they are already planned.
     """
-    found = violations(parse_pages(pages)).select(
+    found = (violations(parse_pages(pages)) if found is None else found).select(
         *RESPONSE_KEY,
         F.concat_ws(": ", F.when(F.col("path") == "", F.lit("<document>"))
                     .otherwise(F.col("path")), F.col("problem")).alias("_text"))
@@ -177,12 +180,12 @@ def validate_pages(pages: DataFrame) -> DataFrame:
 
 def accepted_responses(pages: DataFrame) -> DataFrame:
     """Distinct ``page_no, fetched_at`` of the responses that pass the contract."""
-    return validate_pages(pages).where("accepted").select(*RESPONSE_KEY).distinct()
+    return LadderResponses(pages).accepted
 
 
 def landed_responses(pages: DataFrame) -> DataFrame:
     """``page_no, fetched_at`` of the response each page number lands as: its newest accepted one."""
-    return latest_by_key(accepted_responses(pages), ["page_no"], ["fetched_at"])
+    return LadderResponses(pages).landed
 
 
 def typed_stats(parsed: DataFrame) -> DataFrame:
@@ -219,22 +222,68 @@ def _with_lineage(df: DataFrame) -> DataFrame:
 
 def stats_candidates(pages: DataFrame) -> DataFrame:
     """Typed stats of the landed responses, with ``page_no, rsrc, ldts, source``."""
-    landed = landed_responses(pages)
-    rows = typed_stats(parse_pages(pages)).join(landed, RESPONSE_KEY, "left_semi")
-    return _with_lineage(rows)
+    return LadderResponses(pages).stats_candidates
 
 
 def member_candidates(pages: DataFrame) -> DataFrame:
     """Typed members of the landed responses, with ``page_no, rsrc, ldts, source``."""
-    landed = landed_responses(pages)
-    rows = typed_members(parse_pages(pages)).join(landed, RESPONSE_KEY, "left_semi")
-    return _with_lineage(rows)
+    return LadderResponses(pages).member_candidates
 
 
 def accepted_stats(pages: DataFrame) -> DataFrame:
     """Typed stats of every accepted response, landed or not."""
-    rows = typed_stats(parse_pages(pages))
-    return rows.join(accepted_responses(pages), RESPONSE_KEY, "left_semi")
+    return LadderResponses(pages).accepted_stats
+
+
+class LadderResponses:
+    """Every derived view of one set of ladder responses, each planned once.
+
+    Leaderboards and statgroups both need the verdicts and the landed responses; sharing
+    one instance keeps their plans identical, so Spark also reuses the shuffles.
+    """
+
+    def __init__(self, pages: DataFrame):
+        self.pages = pages
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return parse_pages(self.pages)
+
+    @cached_property
+    def violations(self) -> DataFrame:
+        return violations(self.parsed)
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        return validate_pages(self.pages, self.violations)
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return self.verdicts.where("accepted").select(*RESPONSE_KEY).distinct()
+
+    @cached_property
+    def landed(self) -> DataFrame:
+        return latest_by_key(self.accepted, ["page_no"], ["fetched_at"])
+
+    @cached_property
+    def typed_stats(self) -> DataFrame:
+        return typed_stats(self.parsed)
+
+    @cached_property
+    def typed_members(self) -> DataFrame:
+        return typed_members(self.parsed)
+
+    @cached_property
+    def stats_candidates(self) -> DataFrame:
+        return _with_lineage(self.typed_stats.join(self.landed, RESPONSE_KEY, "left_semi"))
+
+    @cached_property
+    def member_candidates(self) -> DataFrame:
+        return _with_lineage(self.typed_members.join(self.landed, RESPONSE_KEY, "left_semi"))
+
+    @cached_property
+    def accepted_stats(self) -> DataFrame:
+        return self.typed_stats.join(self.accepted, RESPONSE_KEY, "left_semi")
 
 
 def rank_total(body: str = "body") -> Column:
@@ -249,10 +298,10 @@ def landed_documents(pages: DataFrame) -> DataFrame:
     elements in their original order. Each page is bounded by the endpoint's page
     size, so gathering its elements stays small.
     """
-    parsed = parse_pages(pages)
-    landed = landed_responses(pages)
-    stats = typed_stats(parsed).join(landed, RESPONSE_KEY, "left_semi")
-    members = typed_members(parsed).join(landed, RESPONSE_KEY, "left_semi")
+    responses = LadderResponses(pages)
+    parsed, landed = responses.parsed, responses.landed
+    stats = responses.typed_stats.join(landed, RESPONSE_KEY, "left_semi")
+    members = responses.typed_members.join(landed, RESPONSE_KEY, "left_semi")
     groups = group_rows(parsed).join(landed, RESPONSE_KEY, "left_semi").select(
         *RESPONSE_KEY, "gi",
         F.expr(J.long_sql(_v("id"), _t("id"))).alias("id"),

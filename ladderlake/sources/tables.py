@@ -15,6 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.functions import file_date_of
 
+# Declared schemas of the raw inputs. Reading with them skips footer inference on the
+# driver, which matters for folders of many files.
+INPUT_SCHEMAS = {
+    "match_dumps": (
+        "game_id bigint, started_timestamp timestamp_ntz, duration bigint, irl_duration bigint, "
+        "map string, leaderboard string, game_type string, game_speed string, "
+        "starting_age string, mirror boolean, num_players bigint, patch bigint, "
+        "raw_match_type double, replay_enhanced boolean, avg_elo double, team_0_elo double, "
+        "team_1_elo double, rsrc string, ldts timestamp_ntz"),
+    "player_dumps": (
+        "game_id bigint, profile_id double, team bigint, civ string, winner boolean, "
+        "old_rating bigint, new_rating bigint, match_rating_diff double, "
+        "replay_summary_raw string, rsrc string, ldts timestamp_ntz"),
+    "ladder_pages": "page_no bigint, start bigint, fetched_at timestamp_ntz, body string",
+    "dump_catalog": (
+        "fetched_on date, db_dumps array<struct<start_date: date, end_date: date, "
+        "num_matches: bigint, num_players: bigint, matches_url: string, players_url: string, "
+        "match_checksum: string, player_checksum: string>>, total_matches bigint, "
+        "total_players bigint"),
+    "country_codes": "country string, country_code string",
+    "load_control": "environment string, load_start_date date, load_end_date date",
+}
+
 MATCH_COLUMNS = ["game_id", "started_timestamp", "duration", "irl_duration", "map",
                  "leaderboard", "game_type", "game_speed", "starting_age", "mirror",
                  "num_players", "patch", "raw_match_type", "replay_enhanced", "avg_elo",
@@ -28,7 +51,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """An input table read with its declared schema (inferred for other tables)."""
+    reader = spark.read
+    if name in INPUT_SCHEMAS:
+        reader = reader.schema(INPUT_SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 def with_file_date(df: DataFrame) -> DataFrame:
