@@ -18,7 +18,7 @@ from ladderlake.models.layers import DEFAULT_AS_OF, DEFAULT_ENV, Layers
 from ladderlake.operators.filters import load_bounds
 from ladderlake.plans import requests as PL
 from ladderlake.session import new_run_dir
-from ladderlake.sinks import replace_table
+from ladderlake.sinks import replace_table, update_where
 from ladderlake.sources import ingest as IN
 from ladderlake.sources import ladder
 from ladderlake.sources.tables import read_table
@@ -160,12 +160,8 @@ def set_load_window(spark: SparkSession, root: str, env: str = DEFAULT_ENV,
                     to_date: dt.date = dt.date(2024, 1, 28)) -> DataFrame:
     """Update one environment's window in a persisted copy of the control table."""
     control = read_table(spark, root, "load_control")
-    hit = F.col("environment") == F.lit(env)
-    updated = control.select(
-        "environment",
-        F.when(hit, F.lit(from_date)).otherwise(F.col("load_start_date")).alias("load_start_date"),
-        F.when(hit, F.lit(to_date)).otherwise(F.col("load_end_date")).alias("load_end_date"),
-        F.coalesce(hit, F.lit(False)).alias("updated"))
+    updated = update_where(control, F.col("environment") == F.lit(env),
+                           {"load_start_date": F.lit(from_date), "load_end_date": F.lit(to_date)})
     path = os.path.join(new_run_dir(spark, "control"), "load_control")
     replace_table(updated, path)
     return spark.read.parquet(path)

@@ -19,18 +19,25 @@ def _layers(spark, root, env=DEFAULT_ENV, as_of=DEFAULT_AS_OF) -> Layers:
 
 
 # star reports
-def top_players(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return S.top_players(_layers(spark, root).dim_player, k)
+def top_players(spark: SparkSession, root: str, k: int = 10, where=None) -> DataFrame:
+    """The best k ladder players; ``where`` slices the ladder (e.g. by country_name)."""
+    return S.top_players(_layers(spark, root).dim_player, k, where)
 
 
-def counter_picks(spark: SparkSession, root: str, k: int = 3, min_games: int = 1) -> DataFrame:
+def counter_picks(spark: SparkSession, root: str, k: int = 3, min_games: int = 1,
+                  matches_where=None, players_where=None) -> DataFrame:
+    """Best counters per opposing civ; the predicates slice matches and players first."""
     L = _layers(spark, root)
-    return S.counter_picks(L.fact_player_matches, L.dim_match, L.dim_civ, k, min_games)
+    return S.counter_picks(L.fact_player_matches, L.dim_match, L.dim_civ, k, min_games,
+                           matches_where, L.dim_player, players_where)
 
 
-def civ_performance(spark: SparkSession, root: str, grain: str = "week") -> DataFrame:
+def civ_performance(spark: SparkSession, root: str, grain: str = "week", matches_where=None,
+                    players_where=None) -> DataFrame:
+    """Civ games, wins and win rate per period; the predicates slice matches and players."""
     L = _layers(spark, root)
-    return S.civ_performance(L.fact_player_matches, L.dim_civ, L.dim_date, grain)
+    return S.civ_performance(L.fact_player_matches, L.dim_civ, L.dim_date, grain, L.dim_match,
+                             matches_where, L.dim_player, players_where)
 
 
 def civ_matchup_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -30,9 +30,32 @@ def _with_match(fact: DataFrame, dim_match: DataFrame, *cols: str) -> DataFrame:
     return fact.join(m, "match_fk", "inner")
 
 
-def top_players(dim_player: DataFrame, k: int = 10) -> DataFrame:
-    """The best ``k`` ladder players by current rank, ties to the smaller profile id."""
+def sliced(fact: DataFrame, dim_match: DataFrame | None = None,
+           dim_player: DataFrame | None = None, matches_where=None,
+           players_where=None) -> DataFrame:
+    """Fact rows whose match and player satisfy optional predicates on dimension columns.
+
+    ``matches_where`` filters ``dim_match`` (map, patch, avg_elo, game_date...),
+    ``players_where`` filters ``dim_player`` (country_name, current_rating...); each is a
+    ``Column`` or SQL text and is applied as a semi-join, so the fact is never widened.
+    """
+    if matches_where is not None:
+        keep = dim_match.where(matches_where).select(F.col("match_pk").alias("match_fk"))
+        fact = fact.join(keep, "match_fk", "left_semi")
+    if players_where is not None:
+        keep = dim_player.where(players_where).select(F.col("player_pk").alias("player_fk"))
+        fact = fact.join(keep, "player_fk", "left_semi")
+    return fact
+
+
+def top_players(dim_player: DataFrame, k: int = 10, where=None) -> DataFrame:
+    """The best ``k`` ladder players by current rank, ties to the smaller profile id.
+
+    ``where`` optionally slices the ladder first, e.g. ``"country_name = 'Norway'"``.
+    """
     ranked = dim_player.where(F.col("current_rank").isNotNull())
+    if where is not None:
+        ranked = ranked.where(where)
     top = ranked.orderBy("current_rank", "profile_id").limit(k)
     pos = F.row_number().over(Window.orderBy("current_rank", "profile_id")).cast("long")
     return top.select(
@@ -67,11 +90,14 @@ def civ_matchup_matrix(fact: DataFrame, dim_civ: DataFrame) -> DataFrame:
 
 
 def counter_picks(fact: DataFrame, dim_match: DataFrame, dim_civ: DataFrame, k: int = 3,
-                  min_games: int = 1) -> DataFrame:
+                  min_games: int = 1, matches_where=None, dim_player: DataFrame | None = None,
+                  players_where=None) -> DataFrame:
     """For each opposing civ, the ``k`` civs with the best win rate against it.
 
-    Mirror matches are excluded; ties go to more games, then to the civ name.
+    Mirror matches are excluded; ties go to more games, then to the civ name. The
+    optional predicates slice the matches and players first (see ``sliced``).
     """
+    fact = sliced(fact, dim_match, dim_player, matches_where, players_where)
     pairs = civ_pairings(fact, dim_civ, dim_match, exclude_mirror=True)
     totals = (pairs.groupBy("civ", "opponent_civ")
               .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
@@ -85,8 +111,14 @@ def counter_picks(fact: DataFrame, dim_match: DataFrame, dim_civ: DataFrame, k:
 
 
 def civ_performance(fact: DataFrame, dim_civ: DataFrame, dim_date: DataFrame,
-                    grain: str = "week") -> DataFrame:
-    """Games, wins and win rate per civ per day, Sunday-start week or month."""
+                    grain: str = "week", dim_match: DataFrame | None = None,
+                    matches_where=None, dim_player: DataFrame | None = None,
+                    players_where=None) -> DataFrame:
+    """Games, wins and win rate per civ per day, Sunday-start week or month.
+
+    The optional predicates slice the matches and players first (see ``sliced``).
+    """
+    fact = sliced(fact, dim_match, dim_player, matches_where, players_where)
     dates = dim_date.select(F.col("date_pk").alias("date_fk"), "date")
     rows = _with_civ_name(fact, dim_civ).join(F.broadcast(dates), "date_fk", "inner")
     period = {"day": F.col("date"), "week": week_start("date"), "month": month_start("date")}

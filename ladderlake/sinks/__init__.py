@@ -47,6 +47,23 @@ def replace_table(df: DataFrame, path: str, partition: str | None = None) -> Non
     writer.parquet(path)
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a model by name for SQL without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def update_where(df: DataFrame, predicate, assignments: dict, flag: str = "updated") -> DataFrame:
+    """A conditional update that never inserts: matching rows take ``assignments``.
+
+    ``flag`` marks the updated rows, so the number of rows affected is one count away.
+    """
+    hit = F.coalesce(predicate, F.lit(False))
+    cols = [F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments
+            else F.col(c) for c in df.columns]
+    return df.select(*cols, hit.alias(flag))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderlake.functions import file_date_of
 
@@ -73,3 +74,48 @@ def read_dumps(spark: SparkSession, root: str, dataset: str) -> DataFrame:
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Dumps landed partitioned by ``file_date``; a filter on it prunes partitions."""
     return spark.read.option("basePath", path).parquet(path)
+
+
+def relative_path(path: Column, root: str) -> Column:
+    """``path`` without the landing root (and without a ``file:`` scheme), e.g.
+    ``prod/matches/2024-01-07/2024-01-07_matches.parquet``."""
+    prefix = root.rstrip("/") + "/"
+    bare = F.regexp_replace(path, r"^file:(//)?", "")
+    return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)) \
+        .otherwise(bare)
+
+
+def with_file_lineage(df: DataFrame, root: str, source: str) -> DataFrame:
+    """Add ``rsrc`` (the file's path under ``root``), ``ldts`` (its modification time) and
+    ``source``, from Spark's hidden ``_metadata`` column."""
+    return df.select(
+        "*", relative_path(F.col("_metadata.file_path"), root).alias("rsrc"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ldts"),
+        F.lit(source).alias("source"))
+
+
+def read_dated_landing(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Dumps landed as ``{env}/{dataset}/{sunday}/{sunday}_{dataset}.parquet`` files.
+
+    The dated folders are not ``key=value`` partitions, so the files are found
+    recursively and each row gets its lineage and the ``file_date`` of its folder.
+    """
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    lineage = with_file_lineage(df, root, "MATCH_DUMPS")
+    return lineage.withColumn("file_date", F.try_to_date(F.try_element_at(
+        F.split(F.col("rsrc"), "/"), F.lit(-2))))
+
+
+def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Ladder documents landed as JSON, one per page number (``page_no`` partitions)."""
+    return spark.read.option("basePath", path).json(path)
+
+
+def read_csv_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A lookup seed in CSV with a header row; quoted fields may hold commas.
+
+    Only empty fields are NULL, so a code such as ``na`` stays a code.
+    """
+    return (spark.read.schema(schema).option("header", "true").option("quote", '"')
+            .option("escape", '"').option("nullValue", "").option("enforceSchema", "false")
+            .csv(path))

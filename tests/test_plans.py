@@ -53,3 +53,15 @@ def test_scans_read_only_needed_columns(spark):
     df = landing.profile_id_quality_by_week(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<profile_id:double,rsrc:string>" in plan
+
+
+def test_reports_slice_by_dimension_columns(spark):
+    from ladderlake.jobs import reports
+    root = data_dir("sf0.01")
+    whole = reports.civ_performance(spark, root)
+    one_map = reports.civ_performance(spark, root, matches_where="map = 'arid_steppe'")
+    assert one_map.agg({"games": "sum"}).first()[0] < whole.agg({"games": "sum"}).first()[0]
+    top = reports.top_players(spark, root, k=5, where="country_name <> 'Unknown'")
+    assert all(r.country_name != "Unknown" for r in top.collect())
+    picks = reports.counter_picks(spark, root, players_where="current_rating >= 1000")
+    assert picks.count() >= 0
