@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions import json as J
 from ladderlake.operators.dedup import latest_by_key
+from ladderlake.session import cut_lineage
 
 # Declared fields of the ladder contract, in document order, with their JSON kinds:
 # "int" = whole number (integral floats and digit strings allowed), "str" = string,
@@ -247,7 +248,10 @@ class LadderResponses:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_pages(self.pages)
+        # Six branches (four contract checks, typed stats, typed members) read the parsed
+        # responses; a reliable checkpoint parses each body once and lets a lost
+        # executor recover from the checkpoint instead of re-parsing.
+        return cut_lineage(parse_pages(self.pages))
 
     @cached_property
     def violations(self) -> DataFrame:
