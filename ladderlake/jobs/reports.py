@@ -84,6 +84,13 @@ def ladder_rating_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return S.ladder_rating_reconciliation(L.dim_player, history)
 
 
+def ladder_activity_gap(spark: SparkSession, root: str, min_days: int = 7) -> DataFrame:
+    """Ladder players whose last ladder match is far later than their last match in the dumps."""
+    L = _layers(spark, root)
+    history = S.player_match_history(L.fact_player_matches, L.dim_match, L.dim_player)
+    return S.ladder_activity_gap(L.dim_player, history, min_days)
+
+
 def player_win_streaks(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     return P.player_win_streaks(L.fact_player_matches, L.dim_match)

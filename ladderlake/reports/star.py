@@ -217,3 +217,21 @@ def ladder_rating_reconciliation(dim_player: DataFrame, history: DataFrame) -> D
     return joined.select("profile_id", "ladder_rating", "match_rating",
                          (F.col("ladder_rating") - F.col("match_rating")).alias("difference"),
                          "last_game", "last_match_date")
+
+
+def ladder_activity_gap(dim_player: DataFrame, history: DataFrame, min_days: int = 7) -> DataFrame:
+    """Ladder players whose ladder shows a match much later than any in the dumps.
+
+    A gap of ``min_days`` or more between the ladder's last match time and the last
+    ranked match found in the star points at games the weekly dumps are missing.
+    Players with no ranked match in the star are listed with a NULL ``last_game``.
+    """
+    ladder = dim_player.where(F.col("last_match_date").isNotNull()).select(
+        "profile_id", "gaming_name", "last_match_date")
+    played = history.select("profile_id", "last_game", "games")
+    joined = ladder.join(played, "profile_id", "left")
+    gap = F.datediff(F.to_date("last_match_date"), F.to_date("last_game"))
+    return (joined.select("profile_id", "gaming_name", "last_match_date", "last_game",
+                          F.coalesce("games", F.lit(0)).alias("games"),
+                          gap.cast("long").alias("gap_days"))
+            .where(F.col("last_game").isNull() | (F.col("gap_days") >= min_days)))

@@ -174,3 +174,23 @@ def test_upset_rate(layers):
     assert {r.gap_low: (r.matches, r.upsets) for r in got} == {k: (v[0], v[1]) for k, v in out.items()}
     for r in got:
         assert abs(r.expected_rate - out[r.gap_low][2] / out[r.gap_low][0]) < 1e-9
+
+
+def test_ladder_activity_gap(layers):
+    history = star.player_match_history(layers.fact_player_matches, layers.dim_match,
+                                        layers.dim_player).toPandas()
+    ladder = layers.dim_player.toPandas()
+    ladder = ladder[ladder.last_match_date.notna()]
+    last = dict(zip(history.profile_id, history.last_game))
+    want = set()
+    for r in ladder.itertuples():
+        lg = last.get(r.profile_id)
+        if lg is None or pd.isna(lg):
+            want.add((r.profile_id, None))
+            continue
+        gap = (r.last_match_date.date() - lg.date()).days
+        if gap >= 7:
+            want.add((r.profile_id, gap))
+    got = star.ladder_activity_gap(layers.dim_player, star.player_match_history(
+        layers.fact_player_matches, layers.dim_match, layers.dim_player)).collect()
+    assert {(r.profile_id, r.gap_days) for r in got} == want
