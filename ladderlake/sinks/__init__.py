@@ -71,13 +71,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_table_at(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def check_schema(target: StructType, batch: StructType) -> None:
     """Raise ``SchemaChangeError`` unless both have the same column names and types."""
     t = [(f.name, f.dataType.simpleString()) for f in target.fields]
