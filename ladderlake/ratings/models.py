@@ -32,17 +32,13 @@ HOLDOUT_SCHEMA = ("model string, first_test_week date, train_examples bigint, "
 
 def civ_strength_ratings(fact: DataFrame, dim_civ: DataFrame) -> DataFrame:
     """Bradley-Terry strength per civ from head-to-head pairings (self pairings excluded)."""
-    rows = fact.where(F.col("winner").isNotNull())
-    sides = side_counts(rows, "match_fk", "team", "civ_fk")
-    pairs = opposing_pairs(sides, "match_fk", "team", "civ_fk",
+    civ = dim_civ.select(F.col("civ_pk").alias("civ_fk"), "civ_name")
+    rows = fact.where(F.col("winner").isNotNull()).join(civ, "civ_fk", "inner")
+    sides = side_counts(rows, "match_fk", "team", "civ_name")
+    pairs = opposing_pairs(sides, "match_fk", "team", "civ_name",
                            entity_condition=lambda a, b: a != b)
-    names = dim_civ.select("civ_pk", "civ_name")
-    per_pair = (pairs.groupBy("entity", "opponent")
-                .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins")))
-    named = (per_pair.join(names.withColumnRenamed("civ_pk", "entity")
-                           .withColumnRenamed("civ_name", "winner"), "entity")
-             .join(names.withColumnRenamed("civ_pk", "opponent")
-                   .withColumnRenamed("civ_name", "loser"), "opponent"))
+    named = (pairs.groupBy(F.col("entity").alias("winner"), F.col("opponent").alias("loser"))
+             .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins")))
     thetas = centered(fit_log_strengths(named.select("winner", "loser",
                                                      F.col("wins").cast("double").alias("wins"))))
     totals = named.groupBy(F.col("winner").alias("civ_name")).agg(

@@ -67,18 +67,19 @@ def top_players(dim_player: DataFrame, k: int = 10, where=None) -> DataFrame:
 
 def civ_pairings(fact: DataFrame, dim_civ: DataFrame, dim_match: DataFrame | None = None,
                  exclude_mirror: bool = False) -> DataFrame:
-    """Civ-versus-civ pairings per match: ``match_fk, civ, opponent_civ, games, wins``."""
-    rows = fact
+    """Civ-versus-civ pairings per match: ``match_fk, civ, opponent_civ, games, wins``.
+
+    Civ names are attached to the fact rows once, before pairing, so the pairs need
+    no further dimension joins.
+    """
+    rows = _with_civ_name(fact, dim_civ)
     if exclude_mirror:
-        rows = _with_match(fact, dim_match, "mirror").where(~F.coalesce(F.col("mirror"),
+        rows = _with_match(rows, dim_match, "mirror").where(~F.coalesce(F.col("mirror"),
                                                                          F.lit(False)))
-    sides = side_counts(rows, "match_fk", "team", "civ_fk")
-    pairs = opposing_pairs(sides, "match_fk", "team", "civ_fk")
-    names = dim_civ.select("civ_pk", "civ_name")
-    a = names.select(F.col("civ_pk").alias("entity"), F.col("civ_name").alias("civ"))
-    b = names.select(F.col("civ_pk").alias("opponent"), F.col("civ_name").alias("opponent_civ"))
-    return pairs.join(a, "entity").join(b, "opponent").select(
-        "match_fk", "civ", "opponent_civ", "games", "wins")
+    sides = side_counts(rows, "match_fk", "team", "civ_name")
+    pairs = opposing_pairs(sides, "match_fk", "team", "civ_name")
+    return pairs.select("match_fk", F.col("entity").alias("civ"),
+                        F.col("opponent").alias("opponent_civ"), "games", "wins")
 
 
 def civ_matchup_matrix(fact: DataFrame, dim_civ: DataFrame) -> DataFrame:
