@@ -336,6 +336,92 @@ FROM files a JOIN files b
 GROUP BY a.dataset, a.file_date, a.landed_at
 """
 
+PLAYER_RETENTION_COHORTS_SQL = _PRELUDE + """,
+app AS (
+  SELECT p.profile_id, w.started_timestamp, w.week_start
+  FROM bronze_p p JOIN week_m w ON p.game_id = w.game_id WHERE p.profile_id IS NOT NULL
+),
+firsts AS (
+  SELECT profile_id, CAST(min(started_timestamp) AS DATE)
+         - CAST(dayofweek(min(started_timestamp)) AS INTEGER) AS first_week
+  FROM app GROUP BY profile_id
+),
+pw AS (
+  SELECT DISTINCT a.profile_id, a.week_start, f.first_week
+  FROM app a JOIN firsts f USING (profile_id)
+  WHERE a.week_start IS NOT NULL AND f.first_week IS NOT NULL
+),
+last_week AS (SELECT max(week_start) AS lw FROM pw),
+sizes AS (
+  SELECT first_week AS cohort_week, count(DISTINCT profile_id) AS cohort_size FROM pw GROUP BY 1
+),
+offsets AS (
+  SELECT cohort_week, cohort_size,
+         unnest(range(0, CAST((lw - cohort_week) / 7 AS BIGINT) + 1)) AS week_offset
+  FROM sizes, last_week
+),
+act AS (
+  SELECT first_week AS cohort_week, CAST((week_start - first_week) / 7 AS BIGINT) AS week_offset,
+         count(*) AS active
+  FROM pw GROUP BY ALL
+)
+SELECT o.cohort_week, CAST(o.week_offset AS BIGINT) AS week_offset, o.cohort_size,
+       coalesce(a.active, 0) AS active, coalesce(a.active, 0) / o.cohort_size AS retention
+FROM offsets o LEFT JOIN act a USING (cohort_week, week_offset)
+"""
+
+_MATCH_REQUIRED = ["game_id", "started_timestamp", "duration", "irl_duration", "map",
+                   "leaderboard", "game_type", "game_speed", "starting_age", "mirror",
+                   "num_players", "patch", "replay_enhanced", "avg_elo", "team_0_elo",
+                   "team_1_elo", "rsrc", "ldts"]
+_PLAYER_REQUIRED = ["game_id", "team", "civ", "winner", "old_rating", "new_rating",
+                    "match_rating_diff"]
+
+MATCH_ROW_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT game_id, rsrc, TRY_CAST(string_split(rsrc, '/')[3] AS DATE) AS file_date, "
+     f"'{c}' AS field, 'null' AS problem FROM match_dumps WHERE {c} IS NULL"
+     for c in _MATCH_REQUIRED]
+    + ["SELECT game_id, rsrc, TRY_CAST(string_split(rsrc, '/')[3] AS DATE), 'raw_match_type', "
+       "'not_integer' FROM match_dumps WHERE raw_match_type IS NOT NULL "
+       "AND NOT isnan(raw_match_type) AND NOT (isfinite(raw_match_type) "
+       "AND raw_match_type = floor(raw_match_type))"])
+
+PLAYER_ROW_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT game_id, CASE WHEN isnan(profile_id) THEN NULL ELSE profile_id END AS profile_id, "
+    f"rsrc, TRY_CAST(string_split(rsrc, '/')[3] AS DATE) AS file_date, '{c}' AS field, "
+    f"'null' AS problem FROM player_dumps WHERE {c} IS NULL"
+    for c in _PLAYER_REQUIRED)
+
+CATALOG_LANDING_RECONCILIATION_SQL = """
+WITH newest AS (SELECT * FROM dump_catalog ORDER BY fetched_on DESC LIMIT 1),
+listed AS (
+  SELECT d.start_date AS week_start, max(d.num_matches) AS claimed_matches
+  FROM (SELECT unnest(db_dumps) AS d FROM newest) GROUP BY 1
+),
+m AS (
+  SELECT TRY_CAST(string_split(rsrc, '/')[3] AS DATE) AS week_start,
+         count(DISTINCT game_id) AS landed_matches, count(*) AS match_rows
+  FROM match_dumps GROUP BY 1
+),
+p AS (
+  SELECT TRY_CAST(string_split(rsrc, '/')[3] AS DATE) AS week_start,
+         count(*) AS landed_player_rows
+  FROM player_dumps GROUP BY 1
+),
+weeks AS (
+  SELECT week_start FROM listed UNION SELECT week_start FROM m UNION SELECT week_start FROM p
+)
+SELECT w.week_start, l.week_start IS NOT NULL AS listed, l.claimed_matches,
+       coalesce(m.landed_matches, 0) AS landed_matches,
+       coalesce(p.landed_player_rows, 0) AS landed_player_rows,
+       CASE WHEN l.claimed_matches = 0 THEN 'empty'
+            WHEN l.week_start IS NOT NULL AND m.match_rows IS NULL THEN 'not_landed'
+            WHEN l.week_start IS NULL THEN 'unlisted' ELSE 'ok' END AS status
+FROM weeks w LEFT JOIN listed l USING (week_start) LEFT JOIN m USING (week_start)
+     LEFT JOIN p USING (week_start)
+WHERE w.week_start IS NOT NULL
+"""
+
 # Queries stated here, by the name of the job that computes them.
 REFERENCE_SQL = {
     "raw_matches_view": RAW_MATCHES_VIEW_SQL,
@@ -362,4 +448,8 @@ REFERENCE_SQL = {
     "plan_dump_weeks": PLAN_DUMP_WEEKS_SQL,
     "ingest_dump_catalog": INGEST_DUMP_CATALOG_SQL,
     "late_week_audit": LATE_WEEK_AUDIT_SQL,
+    "player_retention_cohorts": PLAYER_RETENTION_COHORTS_SQL,
+    "match_row_violations": MATCH_ROW_VIOLATIONS_SQL,
+    "player_row_violations": PLAYER_ROW_VIOLATIONS_SQL,
+    "catalog_landing_reconciliation": CATALOG_LANDING_RECONCILIATION_SQL,
 }

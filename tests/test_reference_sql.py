@@ -33,6 +33,10 @@ JOBS = {
     "plan_dump_weeks": landing.plan_dump_weeks,
     "ingest_dump_catalog": landing.ingest_dump_catalog,
     "late_week_audit": landing.late_week_audit,
+    "player_retention_cohorts": reports.player_retention_cohorts,
+    "match_row_violations": landing.match_row_violations,
+    "player_row_violations": landing.player_row_violations,
+    "catalog_landing_reconciliation": landing.catalog_landing_reconciliation,
 }
 
 
