@@ -422,6 +422,32 @@ FROM weeks w LEFT JOIN listed l USING (week_start) LEFT JOIN m USING (week_start
 WHERE w.week_start IS NOT NULL
 """
 
+def _ingest_sql(table: str, dataset: str, invalid: str) -> str:
+    return f"""
+WITH w AS (SELECT load_start_date AS s, load_end_date AS e FROM load_control WHERE environment = 'dev'),
+days AS (
+  SELECT CAST(unnest(generate_series(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d, e
+  FROM w WHERE s IS NOT NULL AND e IS NOT NULL
+),
+weeks AS (SELECT d AS week_start FROM days WHERE dayofweek(d) = 0 AND d + 6 <= e),
+r AS (SELECT TRY_CAST(string_split(rsrc, '/')[3] AS DATE) AS fd, {invalid} AS bad FROM {table})
+SELECT weeks.week_start, '{dataset}' AS dataset,
+       CASE WHEN count(r.fd) > 0 THEN 'landed' ELSE 'skipped' END AS status,
+       count(r.fd) AS rows_landed, count(*) FILTER (WHERE r.bad) AS invalid_rows
+FROM weeks LEFT JOIN r ON r.fd = weeks.week_start
+GROUP BY weeks.week_start
+"""
+
+
+INGEST_MATCH_DUMPS_SQL = _ingest_sql(
+    "match_dumps", "matches",
+    "(" + " OR ".join(f"{c} IS NULL" for c in _MATCH_REQUIRED) + ") OR (raw_match_type IS NOT NULL "
+    "AND NOT isnan(raw_match_type) AND NOT (isfinite(raw_match_type) "
+    "AND raw_match_type = floor(raw_match_type)))")
+INGEST_PLAYER_DUMPS_SQL = _ingest_sql(
+    "player_dumps", "players",
+    "(" + " OR ".join(f"{c} IS NULL" for c in _PLAYER_REQUIRED + ["rsrc", "ldts"]) + ")")
+
 # Queries stated here, by the name of the job that computes them.
 REFERENCE_SQL = {
     "raw_matches_view": RAW_MATCHES_VIEW_SQL,
@@ -452,4 +478,6 @@ REFERENCE_SQL = {
     "match_row_violations": MATCH_ROW_VIOLATIONS_SQL,
     "player_row_violations": PLAYER_ROW_VIOLATIONS_SQL,
     "catalog_landing_reconciliation": CATALOG_LANDING_RECONCILIATION_SQL,
+    "ingest_match_dumps": INGEST_MATCH_DUMPS_SQL,
+    "ingest_player_dumps": INGEST_PLAYER_DUMPS_SQL,
 }

@@ -37,6 +37,8 @@ JOBS = {
     "match_row_violations": landing.match_row_violations,
     "player_row_violations": landing.player_row_violations,
     "catalog_landing_reconciliation": landing.catalog_landing_reconciliation,
+    "ingest_match_dumps": landing.ingest_match_dumps,
+    "ingest_player_dumps": landing.ingest_player_dumps,
 }
 
 
