@@ -448,6 +448,32 @@ INGEST_PLAYER_DUMPS_SQL = _ingest_sql(
     "player_dumps", "players",
     "(" + " OR ".join(f"{c} IS NULL" for c in _PLAYER_REQUIRED + ["rsrc", "ldts"]) + ")")
 
+PLAN_LADDER_OFFSETS_SQL = """
+WITH parsed AS (
+  SELECT fetched_at, json_type(body, '$.rankTotal') AS ty,
+         json_extract_string(body, '$.rankTotal') AS txt
+  FROM ladder_pages WHERE json_valid(body)
+),
+totals AS (
+  SELECT fetched_at,
+         CASE WHEN ty IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(txt AS BIGINT)
+              WHEN ty = 'DOUBLE' AND TRY_CAST(txt AS DOUBLE) = floor(TRY_CAST(txt AS DOUBLE))
+                THEN TRY_CAST(TRY_CAST(txt AS DOUBLE) AS BIGINT)
+              WHEN ty = 'VARCHAR' AND regexp_full_match(txt, '-?[0-9]+') THEN TRY_CAST(txt AS BIGINT)
+         END AS t
+  FROM parsed
+),
+newest AS (
+  SELECT coalesce((SELECT t FROM totals WHERE t IS NOT NULL ORDER BY fetched_at DESC, t DESC LIMIT 1), 0) AS t
+),
+planned AS (
+  SELECT unnest(generate_series(1, (greatest(t, 0) + 99) // 100 + 1)) AS page_no FROM newest
+)
+SELECT page_no, (page_no - 1) * 100 + 1 AS start,
+       page_no IN (SELECT page_no FROM ladder_pages) AS fetched
+FROM planned
+"""
+
 # Queries stated here, by the name of the job that computes them.
 REFERENCE_SQL = {
     "raw_matches_view": RAW_MATCHES_VIEW_SQL,
@@ -480,4 +506,5 @@ REFERENCE_SQL = {
     "catalog_landing_reconciliation": CATALOG_LANDING_RECONCILIATION_SQL,
     "ingest_match_dumps": INGEST_MATCH_DUMPS_SQL,
     "ingest_player_dumps": INGEST_PLAYER_DUMPS_SQL,
+    "plan_ladder_offsets": PLAN_LADDER_OFFSETS_SQL,
 }

@@ -39,6 +39,7 @@ JOBS = {
     "catalog_landing_reconciliation": landing.catalog_landing_reconciliation,
     "ingest_match_dumps": landing.ingest_match_dumps,
     "ingest_player_dumps": landing.ingest_player_dumps,
+    "plan_ladder_offsets": landing.plan_ladder_offsets,
 }
 
 
