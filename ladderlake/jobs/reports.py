@@ -14,8 +14,8 @@ from ladderlake.reports import players as P
 from ladderlake.reports import star as S
 
 
-def _layers(spark, root, env=DEFAULT_ENV, as_of=DEFAULT_AS_OF) -> Layers:
-    return Layers(spark, root, env, as_of)
+def _layers(spark, root, env=DEFAULT_ENV, as_of=DEFAULT_AS_OF, materialize=False) -> Layers:
+    return Layers(spark, root, env, as_of, materialize=materialize)
 
 
 # star reports
@@ -176,7 +176,8 @@ def unmapped_countries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return Q.quality_report(_tables(_layers(spark, root, as_of=as_of)), as_of)
+    """All thirty checks; the shared models are materialized once, as thirty checks read them."""
+    return Q.quality_report(_tables(_layers(spark, root, as_of=as_of, materialize=True)), as_of)
 
 
 def one_sided_matches(spark: SparkSession, root: str) -> DataFrame:

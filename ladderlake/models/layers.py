@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.models import bronze, gold, silver
 from ladderlake.operators.filters import load_bounds
+from ladderlake.session import cut_lineage
 from ladderlake.sources.ladder import LadderResponses
 from ladderlake.sources.tables import read_dumps, read_table
 
@@ -27,13 +28,24 @@ class Layers:
 
     def __init__(self, spark: SparkSession, root: str, env: str = DEFAULT_ENV,
                  as_of: dt.date = DEFAULT_AS_OF,
-                 window: tuple[dt.date | None, dt.date | None] | None = None):
-        """``window`` overrides the environment's load window from the control table."""
+                 window: tuple[dt.date | None, dt.date | None] | None = None,
+                 materialize: bool = False):
+        """``window`` overrides the environment's load window from the control table.
+
+        With ``materialize`` the models that feed several others (bronze dumps, silver
+        tables, data-sized dimensions) are checkpointed in ``spark.checkpoint.dir`` when
+        first asked for, and later models are built from the stored result: for jobs
+        that read many models, such as the data checks, each is computed once.
+        """
         self.spark = spark
         self.root = root
         self.env = env
         self.as_of = as_of
         self._window = window
+        self._materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self._materialize else df
 
     # inputs
     @cached_property
@@ -77,11 +89,11 @@ class Layers:
 
     @cached_property
     def bronze_matches(self) -> DataFrame:
-        return bronze.bronze_matches(self.raw_matches)
+        return self._keep(bronze.bronze_matches(self.raw_matches))
 
     @cached_property
     def bronze_players(self) -> DataFrame:
-        return bronze.bronze_players(self.raw_players)
+        return self._keep(bronze.bronze_players(self.raw_players))
 
     @cached_property
     def ladder(self) -> LadderResponses:
@@ -98,21 +110,21 @@ class Layers:
     # silver
     @cached_property
     def silver_matches(self) -> DataFrame:
-        return silver.silver_matches(self.bronze_matches)
+        return self._keep(silver.silver_matches(self.bronze_matches))
 
     @cached_property
     def silver_player_matches(self) -> DataFrame:
-        return silver.silver_player_matches(self.bronze_players)
+        return self._keep(silver.silver_player_matches(self.bronze_players))
 
     @cached_property
     def silver_player_stats(self) -> DataFrame:
-        return silver.silver_player_stats(self.bronze_leaderboards, self.bronze_statgroups,
-                                          self.country_codes)
+        return self._keep(silver.silver_player_stats(self.bronze_leaderboards, self.bronze_statgroups,
+                                          self.country_codes))
 
     # gold
     @cached_property
     def dim_civ(self) -> DataFrame:
-        return gold.dim_civ(self.bronze_players, self.as_of)
+        return self._keep(gold.dim_civ(self.bronze_players, self.as_of))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -120,11 +132,11 @@ class Layers:
 
     @cached_property
     def dim_match(self) -> DataFrame:
-        return gold.dim_match(self.silver_matches, self.as_of)
+        return self._keep(gold.dim_match(self.silver_matches, self.as_of))
 
     @cached_property
     def dim_player(self) -> DataFrame:
-        return gold.dim_player(self.silver_player_stats, self.as_of)
+        return self._keep(gold.dim_player(self.silver_player_stats, self.as_of))
 
     @cached_property
     def fact_player_matches(self) -> DataFrame:
