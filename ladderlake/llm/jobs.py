@@ -8,25 +8,25 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.llm import bpe, link_graph, mixing, secrets
+from ladderlake.llm import bpe, importance, jaccard_join, link_graph, mixing, secret_scan
 from ladderlake.llm.common import WORD, read_table, row_key, uniform
 from ladderlake.session import cut_lineage
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts and a digest of the known shapes, and all spans."""
-    found = secrets.find_spans(read_table(spark, folder, "documents"), "text", "source", "doc_id")
-    known = F.filter("spans", lambda s: s["kind_no"] < secrets.KINDS.index("owned"))
+    found = secret_scan.find_spans(read_table(spark, folder, "documents"), "text", "source", "doc_id")
+    known = F.filter("spans", lambda s: s["kind_no"] < secret_scan.KINDS.index("owned"))
 
     def count(kind: str):
-        no = secrets.KINDS.index(kind)
+        no = secret_scan.KINDS.index(kind)
         return F.size(F.filter("spans", lambda s: s["kind_no"] == no)).cast("long")
 
     return found.select(
         F.col("id").alias("doc_id"), count("assign").alias("n_assign"),
         count("access").alias("n_access"), count("hex").alias("n_hex"),
-        F.sha2(secrets.spans_text(known), 256).alias("base_sha256"),
-        secrets.spans_text(F.col("spans")).alias("spans"), count("owned").alias("n_owned"),
+        F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("spans")).alias("spans"), count("owned").alias("n_owned"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
 
 
@@ -56,11 +56,14 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("size") * F.col("copies")).alias("taken"), "source"))
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document and digests of its token ids and their decoding."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer,
-                       digests=True)
+    coded = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"),
+                       tokenizer_file(), digests=True)
     return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
@@ -72,3 +75,23 @@ URL_RULES = [link_graph.Rule("allow", "org", "/"), link_graph.Rule("block", "exa
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page: by url rules, else by the trust its host gets over links."""
     return link_graph.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def good_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, good) of the labelled documents."""
+    return read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents importance resampling towards good text keeps."""
+    chosen = importance.select(read_table(spark, folder, "documents"), good_labels(spark, folder))
+    return chosen.select(F.col("id").alias("doc_id"), "weight", "noisy", "kept")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links of at least 75% shared five-word shingles connect."""
+    classes = cut_lineage(jaccard_join.jaccard_classes(read_table(spark, folder, "documents")))
+    first = (classes.where("label IS NOT NULL").groupBy("label")
+             .agg(F.min("id").alias("component_id")))
+    return classes.join(first, "label", "left").select(
+        F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -102,9 +102,11 @@ def spans_text(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame, text: str = "text", owner: str = "source", id_col: str = "doc_id",
-           marker: str = "[SECRET]") -> DataFrame:
+           marker: str = "[SECRET]", length: str = "n_chars") -> DataFrame:
     """The same documents with every secret span replaced by ``marker``.
 
+    A column named ``length`` follows the new text.
+
     Only documents with spans are matched to their rows; the others pass unchanged.
     """
     hits = (find_spans(docs, text, owner, id_col).where(F.size("spans") > 0)
@@ -121,6 +123,6 @@ def redact(docs: DataFrame, text: str = "text", owner: str = "source", id_col: s
     clean = F.aggregate("_spans", start, step, lambda acc: F.concat(
         acc["out"], F.col(text).substr(acc["at"] + 1, F.length(text))))
     joined = docs.withColumn("row_key", row_key(id_col, text)).join(hits, "row_key", "left")
-    return joined.select(*[
-        F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean).alias(text)
-        if c == text else F.col(c) for c in docs.columns])
+    joined = joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean))
+    return joined.select(*[F.when(F.col("_spans").isNull(), F.col(c)).otherwise(F.length(text)).alias(c)
+                           if c == length else F.col(c) for c in docs.columns])
