@@ -33,7 +33,7 @@ FINE = 1_000_000
 
 def _features(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of all single words and pairs, and the document each belongs to."""
-    words, starts = word_hashes(data, offsets, WORDS_AND_MARKS)
+    words, starts, *_ = word_hashes(data, offsets, WORDS_AND_MARKS)
     owner = np.repeat(np.arange(len(part)), np.diff(starts))
     same = owner[1:] == owner[:-1]
     pairs = mixed(words[:-1] * np.uint64(3) + words[1:])[same]

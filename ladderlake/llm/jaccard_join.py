@@ -10,8 +10,8 @@ across it are found too. How rare a shingle is comes from a count sketch over al
 a poor estimate costs time, not results.
 
 Equal sets form one class. In each inverted list all classes are first compared with one of
-them; what then already hangs together needs no further comparison, and only classes that
-are still apart are compared pair by pair. So a group of copies costs its size, not its
+them, a few times over; what then hangs together needs no further comparison, and only classes
+that are still apart are compared pair by pair. So a group of copies costs its size, not its
 square, and no link between components is lost.
 
 Defined results: a text that is null or without words has no shingles and links with nothing;
@@ -25,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.llm.common import WORD, row_key
@@ -34,12 +34,14 @@ from ladderlake.llm.wordhash import chunks, mixed, shingles, word_hashes
 from ladderlake.session import cut_lineage
 
 SKETCH_BITS = 18
+#: How often a list's classes are compared with one of them before all pairs still apart are.
+STARS = 3
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
         for part, data, offsets in chunks(batch, "text"):
-            yield part, shingles(*word_hashes(data, offsets), words)
+            yield part, shingles(*word_hashes(data, offsets)[:2], words)
 
 
 def _class_id(tokens: np.ndarray) -> int:
@@ -107,12 +109,14 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
 
     def index(batches):
-        counts = shared.value
+        counts, seen = shared.value, set()
         for _, sets in _sets(batches, words):
             keys, owners, sizes = [], [], []
             for tokens in sets:
-                size = len(tokens)
-                found = []
+                size, own, found = len(tokens), _class_id(tokens) if len(tokens) else 0, []
+                if own in seen:  # copies stand once for each task
+                    continue
+                seen.add(own)
                 if 2 < size <= light:
                     few = _rarest(tokens, counts, _margin(size, percent) + 2)
                     found.append(mixed(np.array([int(a) * 3 + int(b) & (1 << 64) - 1 for a, b in combinations(
@@ -122,47 +126,70 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                 if found:
                     keys += found
                     n = sum(map(len, found))
-                    owners.append(np.full(n, _class_id(tokens), np.int64))
+                    owners.append(np.full(n, own, np.int64))
                     sizes.append(np.full(n, size, np.int32))
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners)),
                      pa.array(np.concatenate(sizes))], names=["key", "class_id", "size"])
 
-    postings = bodies.mapInArrow(index, "key long, class_id long, size int")
+    postings = bodies.mapInArrow(index, "key long, class_id long, size int").repartition("key")
     lists = (postings.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
              .where("low < high").select("key", "low"))
     meeting = cut_lineage(postings.join(lists, "key").distinct())
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        return _linked(pairs, bodies, words, percent)
-
-    first = cut_lineage(meeting.where("class_id != low").select(
-        F.col("low").alias("a"), F.col("class_id").alias("b")).distinct())
-    links = cut_lineage(verify(first))
-    labels = components(links)
-    apart = (meeting.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left")
-             .withColumn("label", F.coalesce("label", "class_id")))
-    mixed_lists = (apart.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h"))
-                   .where("l < h").select("key"))
-    apart = cut_lineage(apart.join(mixed_lists, "key", "left_semi"))
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class_id") < F.col("y.class_id"))
-                   & (F.col("x.label") != F.col("y.label"))
-                   & (F.col("x.size") * 100 >= F.col("y.size") * percent)
-                   & (F.col("y.size") * 100 >= F.col("x.size") * percent))
-            .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    more = cut_lineage(verify(rest))
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    sets = _packed(meeting, bodies, words)
+    labels = sets.select(F.col("class_id").alias("node"), F.col("class_id").alias("label"))
+    for seed in (*range(STARS), None):
+        apart = _apart(meeting, labels)
+        pairs = _all_pairs(apart, percent) if seed is None else _star(apart, seed, percent)
+        links = cut_lineage(_linked(pairs, sets, percent))
+        if not links.isEmpty():
+            joined = components(_relabelled(links, labels))
+            labels = cut_lineage(labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("to")),
+                                             "label", "left")
+                                 .select("node", F.coalesce("to", "label").alias("label")))
     return (measured.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select("row_key", "id", "n_shingles", "class_id",
                     F.coalesce("label", "class_id").alias("label")))
 
 
-def _linked(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those (a, b) pairs of classes whose sets are similar enough.
+def _apart(meeting: DataFrame, labels: DataFrame) -> DataFrame:
+    """The (key, class_id, size, label) rows of lists that hold more than one label."""
+    rows = meeting.join(labels.withColumnRenamed("node", "class_id"), "class_id")
+    lists = rows.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h")
+    return cut_lineage(rows.join(lists.select("key"), "key", "left_semi"))
+
+
+def _near_in_size(x: str, y: str, percent: int) -> Column:
+    return (F.col(x) * 100 >= F.col(y) * percent) & (F.col(y) * 100 >= F.col(x) * percent)
+
+
+def _star(apart: DataFrame, seed: int, percent: int) -> DataFrame:
+    """Pairs of one class of each list with the others: the smallest, then ones drawn by ``seed``."""
+    place = F.xxhash64("class_id", F.lit(seed)) if seed else F.col("size").cast("long")
+    drawn = F.min(F.struct(place.alias("place"), "class_id", "size", "label")).alias("x")
+    return (apart.join(apart.groupBy("key").agg(drawn), "key")
+            .where((F.col("label") != F.col("x.label")) & _near_in_size("size", "x.size", percent))
+            .select(F.col("x.class_id").alias("a"), F.col("class_id").alias("b")).distinct())
+
+
+def _all_pairs(apart: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a list's classes that are still apart."""
+    x, y = apart.alias("x"), apart.alias("y")
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class_id") < F.col("y.class_id"))
+                   & (F.col("x.label") != F.col("y.label")) & _near_in_size("x.size", "y.size", percent))
+            .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct())
+
+
+def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
+    to = lambda c: labels.select(F.col("node").alias(c), F.col("label").alias(f"{c}_label"))
+    return (links.join(to("a"), "a").join(to("b"), "b")
+            .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
+
+
+def _packed(meeting: DataFrame, bodies: DataFrame, words: int) -> DataFrame:
+    """(class_id, tokens) of the classes in shared lists.
 
     Sets travel as sorted 32-bit hashes; two sets of a thousand shingles differ in their
     overlap from the full hashes once in thousands of pairs, by one.
@@ -175,6 +202,13 @@ def _linked(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> Da
                  pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())],
                 names=["class_id", "tokens"])
 
+    needed = meeting.select("class_id").distinct()
+    return cut_lineage(bodies.mapInArrow(pack, "class_id long, tokens binary")
+                       .join(needed, "class_id", "left_semi").dropDuplicates(["class_id"]))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those (a, b) pairs of classes whose sets are similar enough."""
     def compare(batches):
         for batch in batches:
             keep, last, left = [], None, None
@@ -187,9 +221,6 @@ def _linked(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> Da
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(bodies.mapInArrow(pack, "class_id long, tokens binary")
-                       .join(needed, "class_id", "left_semi").dropDuplicates(["class_id"]))
     side = lambda node, name: sets.select(F.col("class_id").alias(node), F.col("tokens").alias(name))
     return pairs.join(side("b", "y"), "b").join(side("a", "x"), "a").mapInArrow(compare, "a long, b long")
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.llm import bpe, importance, jaccard_join, link_graph, mixing, secret_scan
+from ladderlake.llm import binary_index, bpe, importance, jaccard_join, link_graph, mixing, secret_scan, segmentation
 from ladderlake.llm.common import WORD, read_table, row_key, uniform
 from ladderlake.session import cut_lineage
 
@@ -95,3 +95,22 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
              .agg(F.min("id").alias("component_id")))
     return classes.join(first, "label", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    found = binary_index.nearest(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those outside a held-out quarter."""
+    import sentencepiece
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = sentencepiece.SentencePieceProcessor(model_file=model)
+    keys = segmentation.vocabulary_keys([vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())])
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    langs, chances = segmentation.train(docs.where("NOT held_out AND lang IS NOT NULL AND text IS NOT NULL"), keys)
+    return segmentation.identify(docs.select("doc_id", "held_out", "text"), langs, chances, keys)

@@ -25,8 +25,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_letters = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-_letters[65:91] = _letters[97:123]
+LETTERS = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+LETTERS[65:91] = LETTERS[97:123]
 #: Kinds of bytes: words between white space, or words apart from punctuation.
 WORDS = np.ones(256, np.uint8)
 WORDS[SPACES] = 0
@@ -59,10 +59,11 @@ def chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, n
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, and where each text's words start among them.
+                kinds: np.ndarray = WORDS, longest: int | None = None) -> tuple[np.ndarray, ...]:
+    """A hash per word, where each text's words start among them, and the words' bounds.
 
-    ``kinds`` gives each byte's kind: 0 stands between words, and a change of kind ends one.
+    ``kinds`` gives each byte's kind: 0 stands between words, and a change of kind ends one. Words
+    longer than ``longest`` bytes are cut.
     """
     kind = kinds[data]
     cut = np.ones(len(data) + 1, bool)
@@ -72,10 +73,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     begin, end = bounds[:-1], bounds[1:]
     words = kind[begin] != 0
     begin, end = begin[words], end[words]
+    if longest and len(begin):
+        pieces = -(-(end - begin) // longest)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begin = np.repeat(begin, pieces) + nth * longest
+        end = np.minimum(begin + longest, np.repeat(end, pieces))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_letters[data] * powers(BASE, len(data)), out=sums[1:])
+    np.cumsum(LETTERS[data] * powers(BASE, len(data)), out=sums[1:])
     words = mixed((sums[end] - sums[begin]) * powers(INVERSE, len(data))[begin])
-    return words, np.searchsorted(begin, offsets)
+    return words, np.searchsorted(begin, offsets), begin, end
 
 
 def shingles(words: np.ndarray, starts: np.ndarray, size: int) -> list[np.ndarray]:
