@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.llm import binary_index, bpe, importance, jaccard_join, link_graph, mixing, secret_scan, segmentation
+from ladderlake.llm import binary_index, bpe, importance, jaccard_join, link_graph, mixing, repeats, secret_scan, segmentation
 from ladderlake.llm.common import WORD, read_table, row_key, uniform
 from ladderlake.session import cut_lineage
 
@@ -114,3 +114,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     langs, chances = segmentation.train(docs.where("NOT held_out AND lang IS NOT NULL AND text IS NOT NULL"), keys)
     return segmentation.identify(docs.select("doc_id", "held_out", "text"), langs, chances, keys)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once passages that stand earlier in the corpus are removed."""
+    return (repeats.remove_repeats(read_table(spark, folder, "documents"))
+            .withColumnRenamed("id", "doc_id").drop("kept"))
