@@ -19,9 +19,9 @@ def components(edges: DataFrame) -> DataFrame:
     left = cut_lineage(edges.where("a != b").select("a", "b").union(edges.where("a != b").select("b", "a"))
                        .distinct())
     labels = left.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
-    seed = 0
+    seed = 0  # as text, it leaves the generated code of all rounds the same
     while not left.isEmpty():
-        place = lambda c: F.xxhash64(c, F.lit(seed)) if seed else F.col(c)
+        place = lambda c: F.xxhash64(c, F.lit(str(seed))) if seed else F.col(c)
         order = lambda c: F.struct(place(c).alias("place"), F.col(c).alias("node"))
         joins = (left.groupBy("a").agg(F.min(order("b")).alias("first"))
                  .select("a", F.least(F.col("first"), order("a"))["node"].alias("into")))

@@ -10,7 +10,7 @@ across it are found too. How rare a shingle is comes from a count sketch over al
 a poor estimate costs time, not results.
 
 Equal sets form one class. In each inverted list all classes are first compared with one of
-them, a few times over; what then hangs together needs no further comparison, and only classes
+them; what then hangs together needs no further comparison, and only classes
 that are still apart are compared pair by pair. So a group of copies costs its size, not its
 square, and no link between components is lost.
 
@@ -34,8 +34,8 @@ from ladderlake.llm.wordhash import chunks, mixed, shingles, word_hashes
 from ladderlake.session import cut_lineage
 
 SKETCH_BITS = 18
-#: How often a list's classes are compared with one of them before all pairs still apart are.
-STARS = 3
+#: How often the classes of a list are compared with one of them before all pairs still apart are.
+STARS = 1
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -111,7 +111,7 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     def index(batches):
         counts, seen = shared.value, set()
         for _, sets in _sets(batches, words):
-            keys, owners, sizes = [], [], []
+            keys, owners, sizes, rooms = [], [], [], []
             for tokens in sets:
                 size, own, found = len(tokens), _class_id(tokens) if len(tokens) else 0, []
                 if own in seen:  # copies stand once for each task
@@ -121,19 +121,24 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                     few = _rarest(tokens, counts, _margin(size, percent) + 2)
                     found.append(mixed(np.array([int(a) * 3 + int(b) & (1 << 64) - 1 for a, b in combinations(
                         few.tolist(), 2)], np.uint64)))
-                if size * 100 > light * percent and size > 2:
+                single = size * 100 > light * percent and size > 2
+                if single:
                     found.append(_rarest(tokens, counts, _margin(size, percent) + 1))
                 if found:
                     keys += found
                     n = sum(map(len, found))
                     owners.append(np.full(n, own, np.int64))
                     sizes.append(np.full(n, size, np.int32))
+                    rooms.append(np.full(n, size, np.int32))
+                    if alone := len(found[-1]) * single:  # what the set holds from each shingle on
+                        rooms[-1][n - alone:] -= np.arange(alone, dtype=np.int32)
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners)),
-                     pa.array(np.concatenate(sizes))], names=["key", "class_id", "size"])
+                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(rooms))],
+                    names=["key", "class_id", "size", "room"])
 
-    postings = bodies.mapInArrow(index, "key long, class_id long, size int").repartition("key")
+    postings = bodies.mapInArrow(index, "key long, class_id long, size int, room int").repartition("key")
     lists = (postings.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
              .where("low < high").select("key", "low"))
     meeting = cut_lineage(postings.join(lists, "key").distinct())
@@ -155,22 +160,28 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 
 def _apart(meeting: DataFrame, labels: DataFrame) -> DataFrame:
-    """The (key, class_id, size, label) rows of lists that hold more than one label."""
+    """The (key, class_id, size, room, label) rows of lists that hold more than one label."""
     rows = meeting.join(labels.withColumnRenamed("node", "class_id"), "class_id")
     lists = rows.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h")
     return cut_lineage(rows.join(lists.select("key"), "key", "left_semi"))
 
 
-def _near_in_size(x: str, y: str, percent: int) -> Column:
-    return (F.col(x) * 100 >= F.col(y) * percent) & (F.col(y) * 100 >= F.col(x) * percent)
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether two classes that meet in a list can be similar.
+
+    If the shingle is the rarest that they share, they share no more than either holds from
+    there on. Similar classes pass in the list of that shingle at least.
+    """
+    most = F.least(F.col(f"{x}room"), F.col(f"{y}room"))
+    return most * (100 + percent) >= (F.col(f"{x}size") + F.col(f"{y}size")) * percent
 
 
 def _star(apart: DataFrame, seed: int, percent: int) -> DataFrame:
     """Pairs of one class of each list with the others: the smallest, then ones drawn by ``seed``."""
-    place = F.xxhash64("class_id", F.lit(seed)) if seed else F.col("size").cast("long")
-    drawn = F.min(F.struct(place.alias("place"), "class_id", "size", "label")).alias("x")
+    place = F.xxhash64("class_id", F.lit(str(seed))) if seed else F.col("size").cast("long")
+    drawn = F.min(F.struct(place.alias("place"), "class_id", "size", "room", "label")).alias("x")
     return (apart.join(apart.groupBy("key").agg(drawn), "key")
-            .where((F.col("label") != F.col("x.label")) & _near_in_size("size", "x.size", percent))
+            .where((F.col("label") != F.col("x.label")) & _may_link("", "x.", percent))
             .select(F.col("x.class_id").alias("a"), F.col("class_id").alias("b")).distinct())
 
 
@@ -178,7 +189,7 @@ def _all_pairs(apart: DataFrame, percent: int) -> DataFrame:
     """All pairs of a list's classes that are still apart."""
     x, y = apart.alias("x"), apart.alias("y")
     return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class_id") < F.col("y.class_id"))
-                   & (F.col("x.label") != F.col("y.label")) & _near_in_size("x.size", "y.size", percent))
+                   & (F.col("x.label") != F.col("y.label")) & _may_link("x.", "y.", percent))
             .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct())
 
 

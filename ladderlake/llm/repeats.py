@@ -95,8 +95,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     place = F.struct("id", "row_key", "start")
     segments = docs.mapInArrow(cut, f"id {kind}, row_key long, start long, length long, segment long, anchor long")
-    firsts = cut_lineage(segments.groupBy("anchor", "segment", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    again = firsts.where("first != last").select("segment", "length", "first")
+    firsts = cut_lineage(segments.groupBy("anchor", "segment", "length").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    again = firsts.where("n > 1").select("segment", "length", "first")
     whole = segments.join(again, ["segment", "length"]).where(place != F.col("first")).select("id", "row_key", "start", "length")
 
     shared = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
