@@ -18,12 +18,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ladderlake.models import gold, silver
 from ladderlake.models.layers import DEFAULT_AS_OF, DEFAULT_ENV, Layers
 from ladderlake.operators.filters import above_watermark, high_watermark
 from ladderlake.quality.report import checks_report
-from ladderlake.sinks import merge_upsert, replace_table, table_exists
+from ladderlake.sinks import merge_upsert, read_stored, replace_table, table_exists
 
 STAR_TABLES = ["bronze_matches", "bronze_players", "bronze_leaderboards", "bronze_statgroups",
                "silver_matches", "silver_player_matches", "silver_player_stats", "dim_civ",
@@ -36,11 +37,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.schemas: dict[str, StructType] = {}  # of the tables that this run writes
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def read(self, name: str) -> DataFrame:
+        if name in self.schemas:
+            return read_stored(self.spark, self.path(name), self.schemas[name])
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
@@ -53,6 +57,7 @@ class Warehouse:
 def _watermarked(wh: Warehouse, batch: DataFrame, name: str,
                  null_key: str | None = None) -> DataFrame:
     """The part of ``batch`` above the stored table's greatest ``file_date``."""
+    wh.schemas[name] = batch.schema
     if not wh.exists(name):
         return batch
     return above_watermark(batch, high_watermark(wh.read(name)), "file_date", null_key)
@@ -72,7 +77,9 @@ def refresh_star(spark: SparkSession, root: str, warehouse: str, env: str = DEFA
     wh = Warehouse(spark, warehouse)
 
     # bronze: replaced on every run
+    wh.schemas["bronze_matches"] = L.bronze_matches.schema
     replace_table(L.bronze_matches, wh.path("bronze_matches"), "file_date")
+    wh.schemas["bronze_players"] = L.bronze_players.schema
     replace_table(L.bronze_players, wh.path("bronze_players"), "file_date")
     replace_table(L.bronze_leaderboards, wh.path("bronze_leaderboards"))
     replace_table(L.bronze_statgroups, wh.path("bronze_statgroups"))

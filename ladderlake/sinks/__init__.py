@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +72,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``. A partitioned table without rows has no file to tell its schema;
+    it is then empty with ``schema``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def check_schema(target: StructType, batch: StructType) -> None:
     """Raise ``SchemaChangeError`` unless both have the same column names and types."""
     t = [(f.name, f.dataType.simpleString()) for f in target.fields]
@@ -90,7 +102,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
     if not table_exists(spark, path):
         replace_table(batch, path, partition)
         return
-    target = spark.read.parquet(path)
+    target = read_stored(spark, path, batch.schema)
     check_schema(target.schema, batch.schema)
     batch = batch.select(*target.columns)
     if batch.limit(1).count() == 0:
@@ -111,7 +123,8 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
                       matched.select(partition).union(batch.select(partition)).distinct().collect()]
     touched = spark.createDataFrame([(v,) for v in touched_values],
                                     target.select(partition).schema)
-    kept = (target.join(F.broadcast(touched), partition, "left_semi")
+    kept = (target.join(F.broadcast(touched.withColumnRenamed(partition, "_touched")),
+                        F.col(partition).eqNullSafe(F.col("_touched")), "left_semi")
             .join(keys.select(key), key, "left_anti"))
     merged = kept.unionByName(batch)
     merged.write.partitionBy(partition).parquet(staging)
@@ -122,6 +135,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
         if value in present:
             continue
         # Every row of this partition moved to a later partition: leave it empty.
-        part_path = os.path.join(path, f"{partition}={value}")
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        part_path = os.path.join(path, f"{partition}={folder}")
         spark.createDataFrame([], target.drop(partition).schema).write.mode(
             "overwrite").parquet(part_path)

@@ -44,7 +44,7 @@ def ingest_dumps(dumps: DataFrame, weeks: DataFrame, landing: str, dataset: str,
     chosen = dumps.join(F.broadcast(weeks.select(F.col("week_start").alias("file_date"))),
                         "file_date", "left_semi")
     land_partitioned(chosen.select(*source_cols, "file_date"), landing, "file_date")
-    landed = dumps.sparkSession.read.parquet(landing)
+    landed = dumps.sparkSession.read.schema(chosen.schema).parquet(landing)  # may hold no file yet
     counts = (landed.join(F.broadcast(weeks.select(F.col("week_start").alias("file_date"))),
                           "file_date", "left_semi")
               .groupBy("file_date")

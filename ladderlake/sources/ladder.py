@@ -173,22 +173,12 @@ def validate_pages(pages: DataFrame, found: DataFrame | None = None) -> DataFram
                     .otherwise(F.col("path")), F.col("problem")).alias("_text"))
     per_response = found.groupBy(*RESPONSE_KEY).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.array_join(F.slice(F.array_sort(F.collect_set("_text")), 1, 20), "; ").alias("reason"))
+        F.array_join(F.array_sort(F.collect_set("_text")), "; ").alias("reason"))
     verdict = pages.select(*RESPONSE_KEY, "start").join(per_response, RESPONSE_KEY, "left")
     return verdict.select(*RESPONSE_KEY, "start", F.col("_n").isNull().alias("accepted"),
                           "reason")
 
 
-def accepted_responses(pages: DataFrame) -> DataFrame:
-    """Distinct ``page_no, fetched_at`` of the responses that pass the contract."""
-    return LadderResponses(pages).accepted
-
-
-def landed_responses(pages: DataFrame) -> DataFrame:
-    """``page_no, fetched_at`` of the response each page number lands as: its newest accepted one."""
-    return LadderResponses(pages).landed
-
-
 def typed_stats(parsed: DataFrame) -> DataFrame:
     """Typed ``leaderboardStats`` elements with ``page_no, fetched_at, si``."""
     return stat_rows(parsed).select(
@@ -221,16 +211,6 @@ def _with_lineage(df: DataFrame) -> DataFrame:
             .withColumn("source", F.lit(LADDER_SOURCE)))
 
 
-def stats_candidates(pages: DataFrame) -> DataFrame:
-    """Typed stats of the landed responses, with ``page_no, rsrc, ldts, source``."""
-    return LadderResponses(pages).stats_candidates
-
-
-def member_candidates(pages: DataFrame) -> DataFrame:
-    """Typed members of the landed responses, with ``page_no, rsrc, ldts, source``."""
-    return LadderResponses(pages).member_candidates
-
-
 def accepted_stats(pages: DataFrame) -> DataFrame:
     """Typed stats of every accepted response, landed or not."""
     return LadderResponses(pages).accepted_stats

@@ -19,13 +19,13 @@ def one(spark, expr, schema, value):
 
 
 def test_surrogate_keys_match_known_hashes(spark):
-    df = spark.createDataFrame([(1, 10, "AOESTATS", "franks")], "g long, p long, s string, c string")
+    df = spark.createDataFrame([(1, 10, "MATCH_DUMPS", "franks")], "g long, p long, s string, c string")
     row = df.select(surrogate_key("g", "p").alias("fact"), surrogate_key("g", "s").alias("match"),
-                    surrogate_key(F.lit(10).cast("long"), F.lit("RELIC_LINK_API")).alias("player"),
+                    surrogate_key(F.lit(10).cast("long"), F.lit("LADDER_API")).alias("player"),
                     surrogate_key("c").alias("civ")).collect()[0]
     assert row["fact"] == "3138dc3380290b0b7c55d5fe7a2979b5"
-    assert row["match"] == "5430bdca3d8750c6eaad38a00ab847d5"
-    assert row["player"] == "7fc034db96df60692519567c0f630201"
+    assert row["match"] == "00982d3b40bdf4bf3652c1fb37f46025"
+    assert row["player"] == "8e6440179ed7d6510a11a83dc3e8ec0b"
     assert row["civ"] == "90c649c67e8b48681108548b1579d2e9"
 
 

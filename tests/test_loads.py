@@ -10,6 +10,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from ladderlake.jobs import landing, pipeline
 from ladderlake.models.pipeline import Warehouse, refresh_star, stored_checks
 from ladderlake.sinks import DuplicateKeyError, SchemaChangeError, merge_upsert
 from ladderlake.sources.tables import read_dumps
@@ -39,6 +40,22 @@ def test_upsert_replaces_moves_and_keeps_null_keys(spark):
     assert rows(out.where(F.col("file_date") == F.lit(D2)), "k", "v") == [(3, "c2")]
 
 
+def test_upsert_keeps_rows_without_a_partition_value(spark):
+    root = tempfile.mkdtemp(prefix="upsert-")
+    path, staging = os.path.join(root, "t"), os.path.join(root, "staging")
+    schema = "k long, v string, file_date date"
+    merge_upsert(spark, spark.createDataFrame([(1, "a", None), (2, "b", D1)], schema), path, "k", staging, "file_date")
+    merge_upsert(spark, spark.createDataFrame([(3, "c", None)], schema), path, "k", staging, "file_date")
+    assert rows(spark.read.parquet(path), "k", "v") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_an_empty_window_loads_nothing(spark):
+    tables = data_dir("sf0.001")
+    assert landing.ingest_match_dumps(spark, tables, env="test").count() == 0
+    counts = {r["table_name"]: r["rows"] for r in pipeline.refresh_star(spark, tables, env="test").collect()}
+    assert counts["fact_player_matches"] == counts["silver_matches"] == 0
+
+
 def test_upsert_leaves_emptied_partition_empty(spark):
     root = tempfile.mkdtemp(prefix="upsert-")
     path, staging = os.path.join(root, "t"), os.path.join(root, "staging")
