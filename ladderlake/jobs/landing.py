@@ -7,9 +7,10 @@ session's shared work folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlake.audits import landing as AU
@@ -21,7 +22,9 @@ from ladderlake.session import new_run_dir
 from ladderlake.sinks import replace_table, update_where
 from ladderlake.sources import ingest as IN
 from ladderlake.sources import ladder
-from ladderlake.sources.tables import read_table
+from ladderlake.sources.tables import INPUT_SCHEMAS, read_landing, read_table
+
+log = logging.getLogger(__name__)
 
 
 def _L(spark, root, env=DEFAULT_ENV) -> Layers:
@@ -130,15 +133,25 @@ def plan_ladder_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ingest
-def _ingest_dumps(spark, root, env, dataset, table, invalid) -> DataFrame:
+def _ingest_dumps(spark, root, env, dataset, table, invalid, landing=None) -> DataFrame:
     start, end = load_bounds(read_table(spark, root, "load_control"), env)
     weeks = IN.window_weeks(spark, start, end)
-    landing = os.path.join(new_run_dir(spark, "landing"), env, dataset)
+    landing = landing or os.path.join(new_run_dir(spark, "landing"), env, dataset)
     return IN.ingest_dumps(read_table(spark, root, table), weeks, landing, dataset, invalid)
 
 
-def ingest_match_dumps(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> DataFrame:
-    return _ingest_dumps(spark, root, env, "matches", "match_dumps", AU.match_row_invalid())
+def ingest_match_dumps(spark: SparkSession, root: str, env: str = DEFAULT_ENV,
+                       landing: str | None = None) -> DataFrame:
+    """Land the window's weekly match dumps under ``landing`` (a fresh folder by default)."""
+    return _ingest_dumps(spark, root, env, "matches", "match_dumps", AU.match_row_invalid(), landing)
+
+
+def read_match_landing(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Land an environment's match dumps and read them back, each row with its week and file."""
+    landing = os.path.join(new_run_dir(spark, "landing"), env, "matches")
+    ingest_match_dumps(spark, root, env, landing)
+    return read_landing(spark, landing, f"{INPUT_SCHEMAS['match_dumps']}, file_date date").select(
+        "*", F.col("_metadata.file_path").alias("landing_file"))
 
 
 def ingest_player_dumps(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> DataFrame:
@@ -158,15 +171,15 @@ def ingest_dump_catalog(spark: SparkSession, root: str) -> DataFrame:
 def set_load_window(spark: SparkSession, root: str, env: str = DEFAULT_ENV,
                     from_date: dt.date = dt.date(2024, 1, 7),
                     to_date: dt.date = dt.date(2024, 1, 28)) -> DataFrame:
-    """Update one environment's window in a persisted copy of the control table."""
+    """Update one environment's window in a persisted copy of the control table.
+
+    The number of rows updated is logged.
+    """
     control = read_table(spark, root, "load_control")
     updated = update_where(control, F.col("environment") == F.lit(env),
                            {"load_start_date": F.lit(from_date), "load_end_date": F.lit(to_date)})
     path = os.path.join(new_run_dir(spark, "control"), "load_control")
-    replace_table(updated, path)
+    seen = Observation("load_window")
+    replace_table(updated.observe(seen, F.count_if("updated").alias("rows")), path)
+    log.info("load window of %s: %d rows updated", env, seen.get["rows"])
     return spark.read.parquet(path)
-
-
-def updated_rows(control: DataFrame) -> int:
-    """The number of rows an update marked as changed (the update's side output)."""
-    return control.where("updated").count()

@@ -8,6 +8,9 @@ borders can continue a piece of an earlier partition, and a key has at most one
 segment per partition, so resolving continuations needs windows over the per-segment
 summaries alone - a table bounded by the number of partitions per key. Pieces that
 belong together are then combined with an ordinary (map-side combined) aggregation.
+
+The pieces are stored once before anything is built on them: range borders are sampled, so
+computing them again could cut the keys elsewhere.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderlake.session import cut_lineage
+
 _SEGMENT = "_segment"
 
 
@@ -70,8 +75,8 @@ def runs(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
     final row.
     """
     rows = df.select(F.col(key).cast("string").alias("key"), *order, F.col(value).alias("value"))
-    local = range_segments(rows, "key", order).select("key", "value", _SEGMENT).mapInPandas(
-        _local_runs, RUN_SCHEMA)
+    local = cut_lineage(range_segments(rows, "key", order).select("key", "value", _SEGMENT)
+                        .mapInPandas(_local_runs, RUN_SCHEMA))
     # per key segment: its first and last run, whether it is one run, and its run count
     seg = local.groupBy("key", _SEGMENT).agg(
         F.max("run_idx").alias("_last_idx"),
@@ -154,9 +159,9 @@ def sessions(df: DataFrame, key: str, start: str, end: str, tiebreak: str, winne
     rows = df.select(F.col(key).cast("string").alias("key"), F.col(start).alias("start"),
                      F.col(end).alias("end"), F.col(tiebreak).alias("_tb"),
                      F.col(winner).alias("winner"))
-    local = (range_segments(rows, "key", ["start", "_tb"])
-             .select("key", "start", "end", "winner", _SEGMENT)
-             .mapInPandas(_local_sessions(gap_us), SESSION_SCHEMA))
+    local = cut_lineage(range_segments(rows, "key", ["start", "_tb"])
+                        .select("key", "start", "end", "winner", _SEGMENT)
+                        .mapInPandas(_local_sessions(gap_us), SESSION_SCHEMA))
     seg = local.groupBy("key", _SEGMENT).agg(F.max("end").alias("_seg_end"))
     order_w = Window.partitionBy("key").orderBy(_SEGMENT)
     seg = seg.withColumn("_carry", F.max("_seg_end").over(

@@ -13,36 +13,43 @@ written twice, once from each side: ``(first=winner, second=loser, label 1)`` an
 ``gamma = -beta`` and ``beta`` is the Bradley-Terry ``theta``. The virtual opponent is
 the extra index ``n``, which one-hot encoding with ``dropLast`` maps to no feature.
 
-MLlib runs the fit as distributed aggregations over the (aggregated) games: Newton
-steps by iteratively reweighted least squares while the design is narrow enough for
-its normal equations (up to 4,096 features), L-BFGS beyond that.
+MLlib runs the fit by L-BFGS, as distributed aggregations over the (aggregated) games. A
+fit that has not converged raises ``NotConvergedError``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.session import cut_lineage
 
-MAX_ITER = 200
-TOLERANCE = 1e-9
-# Widest design MLlib's normal-equation solver accepts; IRLS is used up to this width.
-IRLS_MAX_FEATURES = 4096
-IRLS_MAX_ITER = 50
-IRLS_TOLERANCE = 1e-10
+MAX_ITER = 1000
+TOLERANCE = 1e-12
 
 
-def fit_log_strengths(results: DataFrame) -> DataFrame:
+class NotConvergedError(RuntimeError):
+    """A fit stopped before it reached its optimum."""
+
+
+def fitted(estimator: LogisticRegression, examples: DataFrame) -> LogisticRegressionModel:
+    """The estimator's model of ``examples``, which must have converged."""
+    model = estimator.fit(examples)
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        raise NotConvergedError(f"no optimum after {estimator.getMaxIter()} iterations")
+    return model
+
+
+def fit_log_strengths(results: DataFrame, max_iter: int = MAX_ITER) -> DataFrame:
     """``entity, theta`` from ``winner, loser, wins`` (wins of ``winner`` over ``loser``).
 
-    Entities are strings; ``wins`` may be fractional weights. ``theta`` is the
-    natural log of the strength, the virtual opponent being 0.
+    Entities are strings; ``wins`` may be fractional weights, and one that stands in rows
+    without wins alone is fitted too. ``theta`` is the natural log of the strength, the
+    virtual opponent being 0.
     """
-    results = cut_lineage(results.where(F.col("wins") > 0))
+    results = cut_lineage(results)
     entities = (results.select(F.col("winner").alias("entity"))
                 .union(results.select(F.col("loser").alias("entity"))).distinct())
     indexer = StringIndexer(inputCol="entity", outputCol="idx", stringOrderType="alphabetAsc")
@@ -57,7 +64,7 @@ def fit_log_strengths(results: DataFrame) -> DataFrame:
 
     a = idx.select(F.col("entity").alias("winner"), F.col("idx").alias("wi"))
     b = idx.select(F.col("entity").alias("loser"), F.col("idx").alias("li"))
-    games = results.join(a, "winner").join(b, "loser").select("wi", "li", "wins")
+    games = results.where(F.col("wins") > 0).join(a, "winner").join(b, "loser").select("wi", "li", "wins")
     half = F.col("wins") / 2.0
     real = games.select(F.col("wi").alias("first"), F.col("li").alias("second"),
                         F.lit(1.0).alias("label"), half.alias("w")).union(
@@ -75,16 +82,10 @@ def fit_log_strengths(results: DataFrame) -> DataFrame:
     encoded = OneHotEncoder(inputCols=["first", "second"], outputCols=["f1", "f2"],
                             dropLast=True).fit(examples).transform(examples)
     design = VectorAssembler(inputCols=["f1", "f2"], outputCol="features").transform(encoded)
-    if 2 * n <= IRLS_MAX_FEATURES:
-        glm = GeneralizedLinearRegression(featuresCol="features", labelCol="label", weightCol="w",
-                                          family="binomial", link="logit", fitIntercept=False,
-                                          regParam=0.0, maxIter=IRLS_MAX_ITER, tol=IRLS_TOLERANCE)
-        coef = glm.fit(design).coefficients.toArray()
-    else:
-        lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
-                                fitIntercept=False, regParam=0.0, standardization=False,
-                                maxIter=MAX_ITER, tol=TOLERANCE)
-        coef = lr.fit(design).coefficients.toArray()
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
+                            fitIntercept=False, regParam=0.0, standardization=False,
+                            maxIter=max_iter, tol=TOLERANCE)
+    coef = fitted(lr, design).coefficients.toArray()
     # beta and -gamma estimate the same theta; their mean cancels solver asymmetry.
     theta = [float((coef[i] - coef[n + i]) / 2.0) for i in range(n)]
     return spark.createDataFrame(list(zip(labels, theta)), "entity string, theta double")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions import week_start
 from ladderlake.operators.pairs import opposing_pairs, side_counts
-from ladderlake.ratings.bradley_terry import centered, fit_log_strengths
+from ladderlake.ratings.bradley_terry import centered, fit_log_strengths, fitted
 from ladderlake.session import cut_lineage
 
 ELO_SCALE = 400.0
@@ -117,7 +117,7 @@ def _fit(examples: DataFrame, civs: list[str]):
     lr = LogisticRegression(featuresCol="features", labelCol="y", fitIntercept=False,
                             regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                             standardization=False, maxIter=MAX_ITER, tol=TOLERANCE)
-    return lr.fit(_design(examples, civs))
+    return fitted(lr, _design(examples, civs))
 
 
 def _civ_list(examples: DataFrame) -> list[str]:

@@ -4,10 +4,9 @@
   standard deviation, well inside a 5% bound.
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``) with
   accuracy 10,000, i.e. a rank error of at most 0.01% of the group size.
-* The most active players are found with a map-side combined count per player and a
-  per-partition top-k merge (``orderBy(...).limit(k)`` plans as a take-ordered
-  operator), so no task ever holds more than ``k`` candidates plus its own counts;
-  the counts it reports are exact, which is inside any error bound.
+* The most active players come from Spark's frequent-items sketch (``approx_top_k``), which
+  tracks a fixed number of players per task and merges; with ``TRACKED_PLAYERS`` of them,
+  counts are off by less than 0.05% of all rows.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from ladderlake.reports.activity import latest_match_per_game
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
-DURATION_QUANTILES = [0.5, 0.9, 0.99]
+TRACKED_PLAYERS = 10_000
+DURATION_QUANTILES =[0.5, 0.9, 0.99]
 DECILES = [d / 10 for d in range(1, 10)]
 
 
@@ -56,7 +56,8 @@ def approx_rating_quantiles(dim_player: DataFrame) -> DataFrame:
 
 
 def approx_top_active_players(bronze_players: DataFrame, k: int = 20) -> DataFrame:
-    counts = (bronze_players.where(F.col("profile_id").isNotNull())
-              .groupBy("profile_id").agg(F.count(F.lit(1)).alias("appearances")))
-    top = counts.orderBy(F.desc("appearances"), F.asc("profile_id")).limit(k)
-    return top.select("profile_id", F.col("appearances").cast("double").alias("count_estimate"))
+    top = bronze_players.where(F.col("profile_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(profile_id, {int(k)}, {TRACKED_PLAYERS})").alias("top"))
+    return (top.select(F.inline("top"))
+            .select(F.col("item").alias("profile_id"), F.col("count").cast("double").alias("count_estimate"))
+            .orderBy(F.desc("count_estimate"), "profile_id"))

@@ -71,9 +71,13 @@ def read_dumps(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return with_file_date(read_table(spark, root, dataset))
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Dumps landed partitioned by ``file_date``; a filter on it prunes partitions."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_landing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Dumps landed partitioned by ``file_date``; a filter on it prunes partitions.
+
+    A landing without rows has no file, so only a given ``schema`` tells its columns.
+    """
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema else reader).parquet(path)
 
 
 def relative_path(path: Column, root: str) -> Column:
