@@ -175,6 +175,14 @@ def test_fingerprints_agree_as_often_as_the_weights_overlap(spark):
     assert abs(np.mean([p == q for p, q in zip(rows[0], rows[1])]) - exact) < 0.2
 
 
+def test_texts_that_share_only_a_common_line_stay_apart(spark):
+    line = "one two three four five six seven eight nine ten eleven twelve"
+    texts = [f"{line} {' '.join(f'own{i}x{j}' for j in range(3))}" for i in range(60)] + [f"{line} last", f"{line} end"]
+    labels = {r.id: r.label for r in jaccard_join.jaccard_classes(table(spark, texts)).collect()}
+    assert len({labels[i] for i in range(60)}) == 60
+    assert labels[60] == labels[61]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.RandomState(1)
     x = rng.normal(size=(400, 16)) * rng.uniform(0.5, 2, size=(400, 1))
