@@ -6,9 +6,10 @@ smallest hash inside it. Equal strings have equal anchors at equal offsets. Stri
 anchor overlap and form a segment of under ``2 * LEAST`` bytes.
 
 Segments that repeat whole are settled by their hash. Where different segments share an
-anchor, a suffix array over one copy of each is scanned with a stack for its intervals of
-common prefixes; an interval whose occurrences differ in the byte before them is a maximal
-repeat, reported with all its occurrences. All but the first of them go.
+anchor, one copy of each is compared with those that also share ``LEAST - CLASS + 1`` bytes around
+it, as all strings with the anchor at neighbouring offsets do. There a suffix array is scanned with
+a stack for its intervals of common prefixes; an interval whose occurrences differ in the byte
+before them is a maximal repeat, reported with all its occurrences. All but the first of them go.
 
 Defined results: a null text is an empty one; exactly repeated rows count as one document and
 share its result; an empty table gives an empty result.
@@ -17,11 +18,16 @@ share its result; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ladderlake.llm.common import row_key
 from ladderlake.llm.wordhash import BASE, INVERSE, chunks, mixed, powers
@@ -29,6 +35,10 @@ from ladderlake.session import cut_lineage
 
 LEAST = 100
 GRAM = 36
+#: So many neighbouring offsets of the anchor are compared together.
+CLASS = 13
+#: Equal segments in about so many bytes of text are put together before they are shuffled.
+SLAB = 32_000_000
 _values = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -59,7 +69,7 @@ def maximal_repeats(strings: list[bytes], least: int) -> list[tuple[int, list[tu
 
 
 def _segments(data: np.ndarray):
-    """(start, length, segment hash, anchor hash) arrays of one text's segments."""
+    """(start, length, segment hash, anchor hash, anchor's offset) arrays of one text's segments."""
     n = len(data)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_values[data] * powers(BASE, n), out=sums[1:])
@@ -75,47 +85,110 @@ def _segments(data: np.ndarray):
         width += step
     start = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
     end = np.append(start[1:], len(low)) - 1 + LEAST
-    return start, end - start, part(start, end) ^ mixed((end - start).astype(np.uint64)), grams[low[start]]
+    return start, end - start, part(start, end) ^ mixed((end - start).astype(np.uint64)), grams[low[start]], low[start] - start
+
+
+def _slab(docs: pa.Table, owner: np.ndarray, segments: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per distinct segment of some documents: its first place, and all others as a list."""
+    start, length, own, anchor, offset = segments
+    rank = np.empty(len(docs), np.int64)
+    rank[pc.sort_indices(docs, [("id", "ascending"), ("row_key", "ascending")], null_placement="at_start")] = np.arange(len(docs))
+    order = np.lexsort((start, rank[owner], own))
+    heads = np.concatenate([[True], own[order][1:] != own[order][:-1]])
+    first, rest = order[heads], order[~heads]
+    counts = np.diff(np.append(np.flatnonzero(heads), len(order))) - 1
+    others = pa.ListArray.from_arrays(
+        pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
+        pa.StructArray.from_arrays([docs["row_key"].combine_chunks().take(pa.array(owner[rest])), pa.array(start[rest])], ["row_key", "start"]))
+    held = docs.take(pa.array(owner[first])).combine_chunks()
+    return pa.RecordBatch.from_arrays(
+        [held["id"].combine_chunks(), held["row_key"].combine_chunks(), pa.array(start[first]),
+         pa.array(length[first]), pa.array(offset[first]), pa.array(own[first].view(np.int64)),
+         pa.array(anchor[first].view(np.int64)), others],
+        names=["id", "row_key", "start", "length", "offset", "segment", "anchor", "others"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    docs, owners, found, held, size = [], [], [], 0, 0
+    for batch in batches:
+        for part, data, offsets in chunks(batch, "text"):
+            for i in np.flatnonzero(np.diff(offsets) >= LEAST).tolist():
+                found.append(_segments(data[offsets[i]:offsets[i + 1]]))
+                owners.append(np.full(len(found[-1][0]), held + i))
+            docs.append(part.select(["id", "row_key"]))
+            held, size = held + len(part), size + len(data)
+            if found and size >= SLAB:
+                yield _slab(pa.Table.from_batches(docs), np.concatenate(owners), [np.concatenate(c) for c in zip(*found)])
+                docs, owners, found, held, size = [], [], [], 0, 0
+    if found:
+        yield _slab(pa.Table.from_batches(docs), np.concatenate(owners), [np.concatenate(c) for c in zip(*found)])
+
+
+def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of segments, keyed by the core that all strings of one class of offsets hold."""
+    seen = set()  # repeated rows stand once
+    for batch in batches:
+        out = []
+        for row_key, at, text, parts in zip(*(batch.column(c) for c in ("row_key", "id", "text", "parts"))):
+            if row_key.as_py() in seen:
+                continue
+            seen.add(row_key.as_py())
+            body = text.as_py().encode()
+            for p in parts.as_py():
+                begin, last, gram = p["start"], p["start"] + p["length"] - LEAST, p["start"] + p["offset"]
+                for lowest in range(0, LEAST - GRAM + 1, CLASS):
+                    a, b = max(begin, gram - lowest - CLASS + 1), min(last, gram - lowest)
+                    if a <= b:
+                        core = body[gram - lowest:gram - lowest - CLASS + 1 + LEAST]
+                        key = hashlib.blake2b(core, digest_size=8, salt=bytes([lowest])).digest()
+                        out.append((at.as_py(), row_key.as_py(), a, int.from_bytes(key, "little", signed=True), body[a:b + LEAST]))
+        columns = list(zip(*out)) or [[]] * 5
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, [batch.schema.field("id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary()])],
+            names=["id", "row_key", "start", "core", "string"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches that repeat among the strings of one core; rows come sorted by core and place."""
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("core", "row_key", "start", "string"))))
+    out = []
+    for _, group in groupby(rows, itemgetter(0)):
+        group = list(dict.fromkeys(group))
+        if len(group) > 1:
+            for length, places in maximal_repeats([r[3] for r in group], LEAST):
+                out += [(group[i][1], group[i][2] + offset, length) for i, offset in sorted(places)[1:]]
+        if len(out) > 10_000:
+            yield _spans(out)
+            out = []
+    yield _spans(out)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, row_key, start, length) stretches to remove from (id, row_key, text) documents."""
-    def cut(batches):
-        for batch in batches:
-            for part, data, offsets in chunks(batch, "text"):
-                rows = [(i, _segments(data[a:b])) for i, (a, b) in enumerate(zip(offsets, offsets[1:])) if b - a >= LEAST]
-                if rows:
-                    owner = np.repeat([i for i, _ in rows], [len(r[0]) for _, r in rows])
-                    start, length, own, anchor = (np.concatenate(c) for c in zip(*(r for _, r in rows)))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(pa.array(owner)), part.column("row_key").take(pa.array(owner)),
-                         pa.array(start), pa.array(length), pa.array(own.view(np.int64)), pa.array(anchor.view(np.int64))],
-                        names=["id", "row_key", "start", "length", "segment", "anchor"])
+def _spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row_key", "start", "length"])
 
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(row_key, start, length) stretches to remove from (id, row_key, text) documents."""
     kind = docs.schema["id"].dataType.simpleString()
     place = F.struct("id", "row_key", "start")
-    segments = docs.mapInArrow(cut, f"id {kind}, row_key long, start long, length long, segment long, anchor long")
-    firsts = cut_lineage(segments.groupBy("anchor", "segment", "length").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    again = firsts.where("n > 1").select("segment", "length", "first")
-    whole = segments.join(again, ["segment", "length"]).where(place != F.col("first")).select("id", "row_key", "start", "length")
-
-    shared = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    needed = (firsts.join(shared, "anchor", "left_semi").groupBy("first.row_key")
-              .agg(F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "length")).alias("parts")))
-    body = F.encode("text", "UTF-8")
-    strings = (docs.dropDuplicates(["row_key"]).join(needed, "row_key").select("id", "row_key", body.alias("body"), F.explode("parts").alias("p"))
-               .select("id", "row_key", "p.anchor", "p.start",
-                       F.expr("substring(body, cast(p.start AS int) + 1, cast(p.length AS int))").alias("string")))
-
-    def compare(group: pa.Table) -> pa.Table:
-        rows = sorted(group.to_pylist(), key=lambda r: (r["id"] is not None, r["id"], r["row_key"], r["start"]))
-        out = []
-        for length, places in maximal_repeats([r["string"] for r in rows], LEAST):
-            for i, offset in sorted(places)[1:]:
-                out.append({"id": rows[i]["id"], "row_key": rows[i]["row_key"], "start": rows[i]["start"] + offset, "length": length})
-        return pa.Table.from_pylist(out, group.select(["id", "row_key", "start"]).schema.append(pa.field("length", pa.int64())))
-
-    partial = strings.groupBy("anchor").applyInArrow(compare, f"id {kind}, row_key long, start long, length long")
+    anchor, segment = Window.partitionBy("anchor"), Window.partitionBy("anchor", "segment")
+    segments = docs.mapInArrow(_cut, f"id {kind}, row_key long, start long, length long, offset long, segment long, "
+                                     "anchor long, others array<struct<row_key: long, start: long>>")
+    again = cut_lineage(
+        segments.withColumn("n", F.count("*").over(anchor))
+        .withColumn("mixed", F.min("segment").over(anchor) < F.max("segment").over(anchor))
+        .where("n > 1 OR size(others) > 0")
+        .withColumn("is_first", place == F.min(place).over(segment)).drop("n", "anchor", "segment"))
+    own = F.when(~F.col("is_first"), F.array(F.struct("row_key", "start"))).otherwise(F.expr("slice(others, 1, 0)"))
+    whole = again.select("length", F.explode(F.concat("others", own)).alias("p")).select("p.row_key", "p.start", "length")
+
+    needed = (again.where("mixed AND is_first").groupBy("row_key")
+              .agg(F.collect_list(F.struct("start", "length", "offset")).alias("parts")))
+    partial = (docs.repartition("row_key").join(needed, "row_key")
+               .mapInArrow(_cores, f"id {kind}, row_key long, start long, core long, string binary")
+               .repartition("core").sortWithinPartitions("core", "id", "row_key", "start")
+               .mapInArrow(_compare, "row_key long, start long, length long"))
     return whole.union(partial)
 
 
@@ -145,5 +218,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
                 names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return keyed.join(spans, "row_key", "left").mapInArrow(
+    return keyed.repartition("row_key").join(spans, "row_key", "left").mapInArrow(
         remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
