@@ -100,6 +100,8 @@ def _slab(docs: pa.Table, owner: np.ndarray, segments: list[np.ndarray]) -> pa.R
     others = pa.ListArray.from_arrays(
         pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
         pa.StructArray.from_arrays([docs["row_key"].combine_chunks().take(pa.array(owner[rest])), pa.array(start[rest])], ["row_key", "start"]))
+    by_document = np.argsort(first)  # neighbours share their document, which packs well
+    first, others = first[by_document], others.take(pa.array(by_document))
     held = docs.take(pa.array(owner[first])).combine_chunks()
     return pa.RecordBatch.from_arrays(
         [held["id"].combine_chunks(), held["row_key"].combine_chunks(), pa.array(start[first]),
