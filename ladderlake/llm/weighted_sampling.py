@@ -29,15 +29,14 @@ def _race(sample: int) -> str:
 
     ``r`` and ``c`` are Gamma(2, 1), ``b`` is uniform; ln(time) = ln c - r (level - b + 1).
     """
-    unit = lambda source, shift: f"((shiftrightunsigned({source}, {shift}) & 1048575) + 0.5D) / 1048576D"
-    one, two = f"xxhash64(word, turn, {2 * sample})", f"xxhash64(word, turn, {2 * sample + 1})"
-    r = f"(-ln({unit(one, 0)} * {unit(one, 20)}))"
-    c = f"(-ln({unit(two, 0)} * {unit(two, 20)}))"
-    b = f"{unit(two, 40)}"
+    unit = lambda shift, bits: (f"((shiftrightunsigned(xxhash64(word, turn, {sample}), {shift}) & {2**bits - 1}) + 0.5D)"
+                                f" * {2.0**-bits!r}D")
+    r = f"(-ln({unit(0, 12)} * {unit(12, 12)}))"
+    c = f"(-ln({unit(24, 14)} * {unit(38, 14)}))"
+    b = unit(52, 12)
     level = f"floor(log_weight / {r} + {b})"
     time = f"(ln({c}) - {r} * ({level} - {b} + 1D))"
-    return (f"shiftleft(cast({time} * 1000000D AS long), 24)"
-            f" | (xxhash64(word, {level}) & 16777215L)")
+    return f"shiftleft(cast({time} * 1000000D AS long), 24) | ((word ^ {level}) & 16777215L)"
 
 
 def fingerprints(texts: DataFrame, key: str, text: str) -> DataFrame:
