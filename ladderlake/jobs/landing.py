@@ -164,8 +164,13 @@ def ingest_ladder_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_dump_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Land the fetched catalogs and return their entries; empty dumps are logged as a warning."""
     landing = os.path.join(new_run_dir(spark, "landing"), "catalog")
-    return IN.ingest_dump_catalog(read_table(spark, root, "dump_catalog"), landing)
+    entries = IN.ingest_dump_catalog(read_table(spark, root, "dump_catalog"), landing)
+    empty = entries.where("is_empty").count()
+    if empty:
+        log.warning("%d entries of the dump catalog list a week without matches", empty)
+    return entries
 
 
 def set_load_window(spark: SparkSession, root: str, env: str = DEFAULT_ENV,

@@ -4,7 +4,9 @@ Each layer is written to the warehouse folder and read back before the next laye
 built from it, so every layer's lineage starts at stored files (an executor lost in
 gold never recomputes bronze). History tables are upserted by key and partitioned by
 ``file_date``; their batches carry only file dates above the table's high-water mark.
-The declared data checks run after each layer and are stored next to the tables.
+Before anything is written, stored tables are compared with the models: a changed column
+or type stops the load. Each table's declared data checks run right after it is written and
+are stored next to the tables.
 
 Running the load again on the same input changes nothing, except that rows whose key
 is NULL are inserted again (a NULL key never matches an existing row).
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +26,40 @@ from pyspark.sql.types import StructType
 from ladderlake.models import gold, silver
 from ladderlake.models.layers import DEFAULT_AS_OF, DEFAULT_ENV, Layers
 from ladderlake.operators.filters import above_watermark, high_watermark
+from ladderlake.operators.joins import broadcast_if_small
 from ladderlake.quality.report import checks_report
-from ladderlake.sinks import merge_upsert, read_stored, replace_table, table_exists
+from ladderlake.sinks import check_schema, merge_upsert, read_stored, replace_table, table_exists
 
-STAR_TABLES = ["bronze_matches", "bronze_players", "bronze_leaderboards", "bronze_statgroups",
-               "silver_matches", "silver_player_matches", "silver_player_stats", "dim_civ",
-               "dim_date", "dim_match", "dim_player", "fact_player_matches"]
+
+@dataclass(frozen=True)
+class Load:
+    """How a table takes a batch: replaced whole, or upserted where it has a ``key``.
+
+    With ``newer_only`` a batch is cut to file dates above the stored ones; with
+    ``null_keys`` it also keeps its rows without a key.
+    """
+
+    partition: str | None = None
+    key: str | None = None
+    newer_only: bool = False
+    null_keys: bool = False
+
+
+LOADS = {
+    "bronze_matches": Load("file_date"),
+    "bronze_players": Load("file_date"),
+    "bronze_leaderboards": Load(),
+    "bronze_statgroups": Load(),
+    "silver_matches": Load("file_date", "game_id", newer_only=True),
+    "silver_player_matches": Load("file_date", "id", newer_only=True),
+    "silver_player_stats": Load(),
+    "dim_civ": Load(key="civ_pk"),
+    "dim_date": Load(key="date_pk"),
+    "dim_match": Load("file_date", "match_pk", newer_only=True, null_keys=True),
+    "dim_player": Load(),
+    "fact_player_matches": Load("file_date", "fact_pk", newer_only=True, null_keys=True),
+}
+STAR_TABLES = list(LOADS)
 
 
 class Warehouse:
@@ -54,19 +85,21 @@ class Warehouse:
         return os.path.join(self.root, "_staging")
 
 
-def _watermarked(wh: Warehouse, batch: DataFrame, name: str,
-                 null_key: str | None = None) -> DataFrame:
-    """The part of ``batch`` above the stored table's greatest ``file_date``."""
-    wh.schemas[name] = batch.schema
-    if not wh.exists(name):
-        return batch
-    return above_watermark(batch, high_watermark(wh.read(name)), "file_date", null_key)
-
-
-def _run_checks(wh: Warehouse, layer: str, names: list[str], as_of: dt.date) -> None:
-    report = checks_report({n: wh.read(n) for n in names}, as_of)
-    if report is not None:
-        replace_table(report, wh.path(os.path.join("_checks", f"layer={layer}")))
+def load_table(wh: Warehouse, name: str, model: DataFrame, as_of: dt.date) -> None:
+    """Write ``model`` into its table, then run and store the table's checks."""
+    how = LOADS[name]
+    wh.schemas[name] = model.schema
+    if wh.exists(name):
+        check_schema(wh.read(name).schema, model.schema)
+        if how.newer_only:
+            model = above_watermark(model, high_watermark(wh.read(name)), "file_date",
+                                    how.key if how.null_keys else None)
+    if how.key:
+        merge_upsert(wh.spark, model, wh.path(name), how.key, wh.staging(), how.partition)
+    else:
+        replace_table(model, wh.path(name), how.partition)
+    replace_table(checks_report({name: wh.read(name)}, as_of),
+                  wh.path(os.path.join("_checks", f"loaded={name}")))
 
 
 def refresh_star(spark: SparkSession, root: str, warehouse: str, env: str = DEFAULT_ENV,
@@ -75,44 +108,27 @@ def refresh_star(spark: SparkSession, root: str, warehouse: str, env: str = DEFA
     """Load raw tables under ``root`` into ``warehouse``; return ``table_name, rows``."""
     L = Layers(spark, root, env, as_of, window)
     wh = Warehouse(spark, warehouse)
-
-    # bronze: replaced on every run
-    wh.schemas["bronze_matches"] = L.bronze_matches.schema
-    replace_table(L.bronze_matches, wh.path("bronze_matches"), "file_date")
-    wh.schemas["bronze_players"] = L.bronze_players.schema
-    replace_table(L.bronze_players, wh.path("bronze_players"), "file_date")
-    replace_table(L.bronze_leaderboards, wh.path("bronze_leaderboards"))
-    replace_table(L.bronze_statgroups, wh.path("bronze_statgroups"))
-    _run_checks(wh, "bronze", STAR_TABLES[:4], as_of)
-
-    # silver: history tables upserted above their high-water mark
-    matches = _watermarked(wh, silver.silver_matches(wh.read("bronze_matches")), "silver_matches")
-    merge_upsert(spark, matches, wh.path("silver_matches"), "game_id", wh.staging(), "file_date")
-    players = _watermarked(wh, silver.silver_player_matches(wh.read("bronze_players")),
-                           "silver_player_matches")
-    merge_upsert(spark, players, wh.path("silver_player_matches"), "id", wh.staging(),
-                 "file_date")
-    replace_table(silver.silver_player_stats(wh.read("bronze_leaderboards"),
-                                             wh.read("bronze_statgroups"), L.country_codes),
-                  wh.path("silver_player_stats"))
-    _run_checks(wh, "silver", STAR_TABLES[:7], as_of)
-
-    # gold
-    merge_upsert(spark, gold.dim_civ(wh.read("bronze_players"), as_of), wh.path("dim_civ"),
-                 "civ_pk", wh.staging())
-    merge_upsert(spark, gold.dim_date(gold.date_spine(spark)), wh.path("dim_date"), "date_pk",
-                 wh.staging())
-    dim_match = _watermarked(wh, gold.dim_match(wh.read("silver_matches"), as_of), "dim_match",
-                             null_key="match_pk")
-    merge_upsert(spark, dim_match, wh.path("dim_match"), "match_pk", wh.staging(), "file_date")
-    replace_table(gold.dim_player(wh.read("silver_player_stats"), as_of), wh.path("dim_player"))
-    fact = gold.fact_player_matches(wh.read("silver_player_matches"), wh.read("dim_civ"),
-                                    wh.read("dim_match"), wh.read("dim_player"),
-                                    wh.read("dim_date"), as_of)
-    fact = _watermarked(wh, fact, "fact_player_matches", null_key="fact_pk")
-    merge_upsert(spark, fact, wh.path("fact_player_matches"), "fact_pk", wh.staging(),
-                 "file_date")
-    _run_checks(wh, "gold", STAR_TABLES, as_of)
+    for name in STAR_TABLES:
+        if wh.exists(name):
+            wh.schemas[name] = L.table(name).schema
+            check_schema(wh.read(name).schema, wh.schemas[name])
+
+    def load(name: str, model: DataFrame) -> None:
+        load_table(wh, name, model, as_of)
+
+    for name in ("bronze_matches", "bronze_players", "bronze_leaderboards", "bronze_statgroups"):
+        load(name, L.table(name))
+    load("silver_matches", silver.silver_matches(wh.read("bronze_matches")))
+    load("silver_player_matches", silver.silver_player_matches(wh.read("bronze_players")))
+    load("silver_player_stats", silver.silver_player_stats(
+        wh.read("bronze_leaderboards"), wh.read("bronze_statgroups"), L.country_codes))
+    load("dim_civ", gold.dim_civ(wh.read("bronze_players"), as_of))
+    load("dim_date", gold.dim_date(gold.date_spine(spark)))
+    load("dim_match", gold.dim_match(wh.read("silver_matches"), as_of))
+    load("dim_player", gold.dim_player(wh.read("silver_player_stats"), as_of))
+    load("fact_player_matches", gold.fact_player_matches(
+        wh.read("silver_player_matches"), broadcast_if_small(wh.read("dim_civ")), wh.read("dim_match"),
+        wh.read("dim_player"), wh.read("dim_date"), as_of))
     return table_counts(wh)
 
 
@@ -124,5 +140,5 @@ def table_counts(wh: Warehouse) -> DataFrame:
 
 
 def stored_checks(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The data checks recorded by the last load, one row per check and layer."""
+    """The data checks recorded by the last load, one row per check; ``loaded`` names the table."""
     return spark.read.parquet(os.path.join(warehouse, "_checks"))

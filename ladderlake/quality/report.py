@@ -78,7 +78,7 @@ def date_threshold_results(tables: Mapping[str, DataFrame], as_of: dt.date) -> D
         F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
         F.lit(DATE_LOWER).alias("lower_bound"), F.lit(upper).alias("upper_bound"), "violations",
         threshold_status(F.col("violations"), DATE_ERROR_LIMIT).alias("status"))
-        for t, c in DATE_COLUMNS])
+        for t, c in DATE_COLUMNS if t in tables])
 
 
 def freshness_results(tables: Mapping[str, DataFrame], as_of: dt.date,
@@ -104,7 +104,7 @@ def quality_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame
 
 
 def checks_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame | None:
-    """The declared checks whose tables are present (e.g. after one layer is loaded).
+    """The declared checks whose tables are present (e.g. after one table is loaded).
 
     None when no declared check applies to the given tables.
     """
@@ -131,7 +131,7 @@ def checks_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame
         rows.append(dur.select(F.lit("silver_matches").alias("table_name"), "column_name",
                                F.lit("within_threshold").alias("check_name"),
                                F.col("violations").alias("failures"), "status"))
-    if "silver_matches" in tables and "silver_player_stats" in tables:
+    if any(t in tables for t, _ in DATE_COLUMNS):
         dates = date_threshold_results(tables, as_of)
         rows.append(dates.select("table_name", "column_name",
                                  F.lit("within_threshold").alias("check_name"),

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ladderlake.session import cut_lineage
+
 
 class SchemaChangeError(ValueError):
     """A batch's columns or types differ from the table it is written into."""
@@ -104,7 +106,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
         return
     target = read_stored(spark, path, batch.schema)
     check_schema(target.schema, batch.schema)
-    batch = batch.select(*target.columns)
+    batch = cut_lineage(batch.select(*target.columns))  # read several times below
     if batch.limit(1).count() == 0:
         return
     keys = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

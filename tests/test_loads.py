@@ -10,10 +10,10 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from ladderlake.jobs import landing, pipeline
-from ladderlake.models.pipeline import Warehouse, refresh_star, stored_checks
+from ladderlake.jobs import landing, models, pipeline
+from ladderlake.models.pipeline import STAR_TABLES, Warehouse, refresh_star, stored_checks
 from ladderlake.sinks import DuplicateKeyError, SchemaChangeError, merge_upsert
-from ladderlake.sources.tables import read_dumps
+from ladderlake.sources.tables import INPUT_SCHEMAS, read_dumps
 from ladderlake.streaming import files as ST
 
 D1, D2, D3 = dt.date(2024, 1, 7), dt.date(2024, 1, 14), dt.date(2024, 1, 21)
@@ -97,12 +97,39 @@ def test_first_load_matches_the_models(spark, loaded):
         assert layers.table(name).count() == n, name
 
 
-def test_checks_are_stored_after_each_layer(spark, loaded):
+def test_checks_are_stored_for_each_table(spark, loaded):
     _, warehouse, _ = loaded
     checks = stored_checks(spark, warehouse)
-    assert {r.layer for r in checks.select("layer").distinct().collect()} == {
-        "bronze", "silver", "gold"}
-    assert checks.where("layer = 'gold'").count() == 30
+    assert {r.loaded for r in checks.select("loaded").distinct().collect()} == set(STAR_TABLES)
+    assert checks.count() == 30
+
+
+def test_a_model_job_stores_its_table_and_checks(spark, small, tmp_path):
+    for job, key in ((models.dim_civ, "civ_pk"), (models.silver_matches, "game_id")):
+        stored = str(tmp_path / job.__name__)
+        first = rows(job(spark, small, warehouse=stored), *sorted(job(spark, small).columns))
+        assert first and key in job(spark, small).columns
+        again = job(spark, small, warehouse=stored)
+        assert rows(again, *sorted(again.columns)) == first
+        checks = stored_checks(spark, stored)
+        assert {r.table_name for r in checks.collect()} == {job.__name__}
+
+
+def test_empty_dumps_are_warned_about(spark, tmp_path, caplog):
+    for n, warnings in ((5, 0), (0, 1)):
+        folder = tmp_path / str(n)
+        spark.createDataFrame([(D1, [(D1, D2, n, 0, "m", "p", "c", "c")], n, 0)], INPUT_SCHEMAS["dump_catalog"]).write.parquet(
+            str(folder / "dump_catalog.parquet"))
+        landing.ingest_dump_catalog(spark, str(folder))
+        assert len(caplog.records) == warnings
+
+
+def test_a_changed_schema_stops_the_load_before_writing(spark, small, tmp_path):
+    stored = str(tmp_path / "warehouse")
+    spark.createDataFrame([("x", 1)], "civ_pk string, other int").write.parquet(f"{stored}/dim_civ")
+    with pytest.raises(SchemaChangeError):
+        refresh_star(spark, small, stored)
+    assert [p.name for p in (tmp_path / "warehouse").iterdir()] == ["dim_civ"]
 
 
 def test_rerun_changes_nothing_but_null_keys(spark, loaded):
