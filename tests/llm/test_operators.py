@@ -95,6 +95,25 @@ def test_repeated_passages_go_once(spark):
         assert rows[i].n_removed == sum(gone)
 
 
+def test_removal_equals_a_plain_scan_where_contexts_overlap(spark):
+    draw = random.Random(5)  # made-up letters around shared lines just under and over the limit
+    letters = lambda n: "".join(draw.choices("abcdefgh é", k=n))
+    lines = [letters(n) for n in (80, 95, 130)]
+    texts = [letters(draw.randrange(60)) + draw.choice(lines) + draw.choice(["", "same end of a line"]) + letters(30)
+             for _ in range(80)] + ["ab" * 150, "", None]
+    seen, expected = set(), {}
+    for i, value in enumerate(texts):
+        body = (value or "").encode()
+        gone = [False] * len(body)
+        for at in range(len(body) - 99):
+            if body[at:at + 100] in seen:
+                gone[at:at + 100] = [True] * 100
+            seen.add(body[at:at + 100])
+        expected[i] = bytes(b for b, g in zip(body, gone) if not g)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == expected
+
+
 def test_maximal_repeats_hold_all_occurrences():
     found = repeats.maximal_repeats([b"xabcdy", b"zabcdw", b"qabcv"], 3)
     assert sorted((n, sorted(p)) for n, p in found) == [(3, [(0, 1), (1, 1), (2, 1)]), (4, [(0, 1), (1, 1)])]
