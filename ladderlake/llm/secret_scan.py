@@ -1,10 +1,10 @@
 """Secret scanning with corpus-wide ownership frequency.
 
 Known shapes (assigned passwords and tokens, access key ids, long hexadecimal strings) are
-found per document. Beyond them, any long token that mixes letters and digits is a
-candidate; how many documents and owners share its hash over the whole corpus tells a
-widely copied example (documentation keys, test fixtures) from a credential that one owner
-holds. Only the latter are reported as ``owned`` spans.
+found per document. Beyond them, any long token that mixes letters and digits and looks random
+is a candidate; how many documents and owners share its hash over the whole corpus tells a
+widely copied example (documentation keys, test fixtures) from a credential, which few hold,
+even if its document was copied a few times. Only the latter are reported as ``owned`` spans.
 
 Everything is DataFrame functions: the scan stays in the JVM, candidates are counted with
 map-side combining, and no text is shuffled.
@@ -29,6 +29,13 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: A long token that holds at least one letter and one digit.
 CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Pairs of letters that make up most of ordinary words, but a fifth of random letters.
+COMMON_PAIRS = (r"(?i)(?=a[cdilmnrstu]|b[elo]|c[aehilot]|d[eio]|e[acdefilmnoprstuxz]|f[io]|g[ae]|h[aeiot]|"
+                r"i[acefmnost]|ja|ke|l[aeiloy]|m[aei]|n[acdegilost]|o[bdfimnrstu]|p[aefr]|qu|r[aeiorst]|"
+                r"s[cehistu]|t[aehiorstz]|u[elnrstx]|v[aei]|w[hi]|zu)")
+#: A value that more owners or more documents hold is a widely copied example.
+MAX_OWNERS = 5
+MAX_DOCUMENTS = 100
 
 KINDS = ["assign", "access", "hex", "owned"]
 SPANS = "array<struct<start: int, kind_no: int, end: int, value: string>>"
@@ -59,13 +66,22 @@ def _located(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
+def looks_random(value: Column) -> Column:
+    """Whether a token is no slug, path or number: few of its letters stand as they do in words."""
+    count = lambda pattern: F.regexp_count(value, F.lit(pattern))
+    common = count(COMMON_PAIRS)
+    varied = (count("[A-Za-z]") >= 3) & (F.size(F.array_distinct(F.split(value, ""))) >= 6)
+    return varied & ((common * 2 <= count("(?=[A-Za-z]{2})"))
+                     | ((count("[0-9](?=[A-Za-z])") >= 3) & (common * 4 <= F.length(value))))
+
+
 def find_spans(docs: DataFrame, text: str, owner: str, id_col: str,
-               max_owners: int = 1) -> DataFrame:
+               max_owners: int = MAX_OWNERS, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(row_key, id, spans) per document: known shapes plus owner-specific candidates.
 
     ``spans`` is sorted by start, then kind. ``live`` marks values that at most
-    ``max_owners`` owners hold. A candidate is kept only if it is live and no known shape of
-    the document overlaps it; known shapes always stay.
+    ``max_owners`` owners and ``max_documents`` documents hold. A candidate is kept only if it is
+    live, looks random and no known shape of the document overlaps it; known shapes always stay.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     secret = F.when(F.col("s.kind_no") == 0, F.regexp_extract("s.value", ASSIGN, 2)).otherwise(F.col("s.value"))
@@ -77,15 +93,16 @@ def find_spans(docs: DataFrame, text: str, owner: str, id_col: str,
         F.concat(assigned, _located(body, ACCESS, "access"),
                  _located(body, HEX, "hex")).alias("known"),
         _located(body, CANDIDATE, "owned").alias("candidates"))
-    spans = F.concat("known", F.filter("candidates", lambda c: ~F.exists(
+    spans = F.concat("known", F.filter("candidates", lambda c: looks_random(c["value"]) & ~F.exists(
         "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))))
     found = cut_lineage(found.select("row_key", "id", "owner", spans.alias("spans")))
 
     each = cut_lineage(found.select("row_key", "owner", F.explode("spans").alias("s"))
                        .select("row_key", "owner", "s.start", "s.kind_no", "s.end",
                                F.sha2(secret, 256).alias("hash")).distinct())
-    live = (each.groupBy("hash", "owner").agg(F.count("*").alias("uses"))
-            .groupBy("hash").agg((F.count("*") <= max_owners).alias("live")))
+    live = each.groupBy("hash").agg(
+        ((F.count_distinct(F.struct("owner")) <= max_owners)
+         & (F.count_distinct("row_key") <= max_documents)).alias("live"))
     kept = (each.join(live, "hash").where((F.col("kind_no") < KINDS.index("owned")) | F.col("live"))
             .groupBy("row_key")
             .agg(F.array_sort(F.collect_set(F.struct("start", "kind_no", "end", "live"))).alias("spans")))

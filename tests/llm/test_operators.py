@@ -142,13 +142,24 @@ def test_secrets_spread_over_owners_are_no_live_finds(spark):
     # made up for the test: no real credentials
     shared, own = "Zx81Kq" * 4, "Pw93Lm" * 4
     texts = [f"see {shared}", f"use {shared}", f"é {own}", "password = hunter2hunter2", "AKIA" + "A1" * 8, "token: abc", None]
-    rows = {r.id: r for r in secret_scan.find_spans(table(spark, texts), "text", "source", "doc_id")
+    docs = table(spark, texts + [f"copy {shared}"] * 8, [f"s{i}" for i in range(15)])
+    rows = {r.id: r for r in secret_scan.find_spans(docs, "text", "source", "doc_id")
             .withColumn("shown", secret_scan.spans_text(F.col("spans"))).collect()}
     assert [rows[i].shown for i in range(7)] == ["", "", "owned:2:26", "assign:0:25", "access:0:20", "", ""]
-    clean = {r.doc_id: r.text for r in secret_scan.redact(table(spark, texts)).collect()}
+    clean = {r.doc_id: r.text for r in secret_scan.redact(docs).collect()}
     assert clean[2] == "é [SECRET]" and clean[3] == "[SECRET]" and clean[0] == texts[0] and clean[6] is None
 
 
+def test_a_copied_credential_stays_secret_and_a_common_example_does_not(spark):
+    # made up for the test: no real credentials
+    copied, example = "q7Rk2vX9mW4tLz8Pb3Hd", "Jx5Gw8Nq2Zk7Vf4Tc9Yb"
+    plain = ["covid-19-vaccination-rates", "docs/chapter2/introduction-to-rivers", "order-2024-000123456789"]
+    texts = [f"use {copied}", f"use {copied}", *plain, *[f"{i} {example}" for i in range(150)]]
+    docs = table(spark, texts, ["a", "b"] + ["hot"] * (len(texts) - 2))
+    clean = {r.doc_id: r.text for r in secret_scan.redact(docs).collect()}
+    assert clean == dict(enumerate(["use [SECRET]"] * 2 + texts[2:]))
+
+
 def test_mix_reaches_source_targets(spark):
     rng = random.Random(2)
     texts = [" ".join(words(rng, rng.randrange(1, 40))) for _ in range(300)] + [None, ""]
