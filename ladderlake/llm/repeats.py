@@ -96,7 +96,10 @@ def _slab(docs: pa.Table, owner: np.ndarray, segments: list[np.ndarray]) -> pa.R
     order = np.lexsort((start, rank[owner], own))
     heads = np.concatenate([[True], own[order][1:] != own[order][:-1]])
     first, rest = order[heads], order[~heads]
-    counts = np.diff(np.append(np.flatnonzero(heads), len(order))) - 1
+    keys, group = docs["row_key"].to_numpy(), np.cumsum(heads)[~heads] - 1
+    apart = (keys[owner[rest]] != keys[owner[first[group]]]) | (start[rest] != start[first[group]])
+    rest, group = rest[apart], group[apart]  # a repeated row's first place is the same place
+    counts = np.bincount(group, minlength=len(first))
     others = pa.ListArray.from_arrays(
         pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
         pa.StructArray.from_arrays([docs["row_key"].combine_chunks().take(pa.array(owner[rest])), pa.array(start[rest])], ["row_key", "start"]))

@@ -114,6 +114,13 @@ def test_removal_equals_a_plain_scan_where_contexts_overlap(spark):
     assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_rows_that_repeat_exactly_count_as_one_document(spark):
+    text = " ".join(words(random.Random(6), 40))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, f"{text} end")], "doc_id long, text string").coalesce(1)
+    rows = sorted((r.id, bytes(r.kept).decode()) for r in repeats.remove_repeats(docs).collect())
+    assert rows == [(1, text), (1, text), (2, " end")]
+
+
 def test_maximal_repeats_hold_all_occurrences():
     found = repeats.maximal_repeats([b"xabcdy", b"zabcdw", b"qabcv"], 3)
     assert sorted((n, sorted(p)) for n, p in found) == [(3, [(0, 1), (1, 1), (2, 1)]), (4, [(0, 1), (1, 1)])]
