@@ -10,6 +10,8 @@ anchor, one copy of each is compared with those that also share ``LEAST - CLASS
 it, as all strings with the anchor at neighbouring offsets do. There a suffix array is scanned with
 a stack for its intervals of common prefixes; an interval whose occurrences differ in the byte
 before them is a maximal repeat, reported with all its occurrences. All but the first of them go.
+Where very many segments share an anchor, they are dealt into parts that are scanned apart; the
+first places of each string in the parts then meet, and all but the first of these go too.
 
 Defined results: a null text is an empty one; exactly repeated rows count as one document and
 share its result; an empty table gives an empty result.
@@ -37,6 +39,8 @@ LEAST = 100
 GRAM = 36
 #: So many neighbouring offsets of the anchor are compared together.
 CLASS = 13
+#: About so many segments with one anchor are compared in one scan.
+PART = 20_000
 #: Equal segments in about so many bytes of text are put together before they are shuffled.
 SLAB = 32_000_000
 _values = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -130,7 +134,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of segments, keyed by the core that all strings of one class of offsets hold."""
+    """Parts of segments, keyed by the core that all strings of one class of offsets hold.
+
+    Those of anchors with several ``deals`` are dealt into parts 1 to ``deals``, others are in part 0.
+    """
     seen = set()  # repeated rows stand once
     for batch in batches:
         out = []
@@ -146,35 +153,57 @@ def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if a <= b:
                         core = body[gram - lowest:gram - lowest - CLASS + 1 + LEAST]
                         key = hashlib.blake2b(core, digest_size=8, salt=bytes([lowest])).digest()
-                        out.append((at.as_py(), row_key.as_py(), a, int.from_bytes(key, "little", signed=True), body[a:b + LEAST]))
-        columns = list(zip(*out)) or [[]] * 5
+                        part = 1 + hash((row_key.as_py(), a)) % p["deals"] if p["deals"] > 1 else 0
+                        out.append((at.as_py(), row_key.as_py(), a, part, int.from_bytes(key, "little", signed=True), body[a:b + LEAST]))
+        columns = list(zip(*out)) or [[]] * 6
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, [batch.schema.field("id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary()])],
-            names=["id", "row_key", "start", "core", "string"])
+            [pa.array(c, k) for c, k in zip(columns, [batch.schema.field("id").type, pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()])],
+            names=["id", "row_key", "start", "part", "core", "string"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches that repeat among the strings of one core; rows come sorted by core and place."""
-    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("core", "row_key", "start", "string"))))
+    """Stretches that repeat among the strings of one core and part; rows come sorted by these and place.
+
+    If the core has other parts, also the first place of each string in this one, with its hash.
+    """
+    kind = pa.null()
+
+    def rows():
+        nonlocal kind
+        for batch in batches:
+            kind = batch.schema.field("id").type
+            yield from zip(*(batch.column(c).to_pylist() for c in ("core", "part", "row_key", "start", "string", "id")))
+
     out = []
-    for _, group in groupby(rows, itemgetter(0)):
-        group = list(dict.fromkeys(group))
+    for (_, part), group in groupby(rows(), itemgetter(0, 1)):
+        group = list({r[2:4]: r for r in group}.values())
         if len(group) > 1:
-            for length, places in maximal_repeats([r[3] for r in group], LEAST):
-                out += [(group[i][1], group[i][2] + offset, length) for i, offset in sorted(places)[1:]]
+            for length, places in maximal_repeats([r[4] for r in group], LEAST):
+                out += [(group[i][2], group[i][3] + offset, length, None, None) for i, offset in sorted(places)[1:]]
+        if part:
+            firsts = {}
+            for _, _, row_key, start, string, at in group:
+                for i in range(len(string) - LEAST + 1):
+                    firsts.setdefault(string[i:i + LEAST], (row_key, start + i, LEAST, at))
+            out += [(*place, hashlib.blake2b(string, digest_size=16).digest()) for string, place in firsts.items()]
         if len(out) > 10_000:
-            yield _spans(out)
+            yield _spans(out, kind)
             out = []
-    yield _spans(out)
+    if out:
+        yield _spans(out, kind)
+
 
+def _spans(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64(), pa.int64(), pa.int64(), kind, pa.binary()])],
+        names=["row_key", "start", "length", "id", "string"])
 
-def _spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[]] * 3
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row_key", "start", "length"])
 
+def repeated_spans(docs: DataFrame, most: int = PART) -> DataFrame:
+    """(row_key, start, length) stretches to remove from (id, row_key, text) documents.
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(row_key, start, length) stretches to remove from (id, row_key, text) documents."""
+    About ``most`` segments with one anchor are compared in one scan.
+    """
     kind = docs.schema["id"].dataType.simpleString()
     place = F.struct("id", "row_key", "start")
     anchor, segment = Window.partitionBy("anchor"), Window.partitionBy("anchor", "segment")
@@ -184,24 +213,31 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         segments.withColumn("n", F.count("*").over(anchor))
         .withColumn("mixed", F.min("segment").over(anchor) < F.max("segment").over(anchor))
         .where("n > 1 OR size(others) > 0")
-        .withColumn("is_first", place == F.min(place).over(segment)).drop("n", "anchor", "segment"))
+        .withColumn("is_first", place == F.min(place).over(segment))
+        .withColumn("deals", F.ceil(F.col("n") / most)).drop("n", "anchor", "segment"))
     own = F.when(~F.col("is_first"), F.array(F.struct("row_key", "start"))).otherwise(F.expr("slice(others, 1, 0)"))
     whole = again.select("length", F.explode(F.concat("others", own)).alias("p")).select("p.row_key", "p.start", "length")
 
     needed = (again.where("mixed AND is_first").groupBy("row_key")
-              .agg(F.collect_list(F.struct("start", "length", "offset")).alias("parts")))
-    partial = (docs.repartition("row_key").join(needed, "row_key")
-               .mapInArrow(_cores, f"id {kind}, row_key long, start long, core long, string binary")
-               .repartition("core").sortWithinPartitions("core", "id", "row_key", "start")
-               .mapInArrow(_compare, "row_key long, start long, length long"))
-    return whole.union(partial)
+              .agg(F.collect_list(F.struct("start", "length", "offset", "deals")).alias("parts")))
+    compared = cut_lineage(
+        docs.repartition("row_key").join(needed, "row_key")
+        .mapInArrow(_cores, f"id {kind}, row_key long, start long, part long, core long, string binary")
+        .repartition("core", "part").sortWithinPartitions("core", "part", "id", "row_key", "start")
+        .mapInArrow(_compare, f"row_key long, start long, length long, id {kind}, string binary"))
+    partial = compared.where("string IS NULL").select("row_key", "start", "length")
+    firsts = (compared.where("string IS NOT NULL").groupBy("string")  # one row per part at most
+              .agg(F.min(place).alias("first"), F.collect_list(place).alias("places")))
+    across = (firsts.select(F.explode(F.filter("places", lambda p: p != F.col("first"))).alias("p"))
+              .select("p.row_key", "p.start", F.lit(LEAST).cast("long").alias("length")))
+    return whole.union(partial).union(across)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", most: int = PART) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) per document; ``kept`` is what stays."""
     keyed = docs.select(F.col(id_col).alias("id"), row_key(id_col, text).alias("row_key"),
                         F.coalesce(text, F.lit("")).alias("text"))
-    spans = (repeated_spans(keyed).groupBy("row_key")
+    spans = (repeated_spans(keyed, most).groupBy("row_key")
              .agg(F.collect_set(F.struct("start", "length")).alias("spans")))
 
     def remove(batches):

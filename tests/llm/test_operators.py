@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,7 +97,8 @@ def test_repeated_passages_go_once(spark):
         assert rows[i].n_removed == sum(gone)
 
 
-def test_removal_equals_a_plain_scan_where_contexts_overlap(spark):
+@pytest.mark.parametrize("most", [repeats.PART, 7])
+def test_removal_equals_a_plain_scan_where_contexts_overlap(spark, most):
     draw = random.Random(5)  # made-up letters around shared lines just under and over the limit
     letters = lambda n: "".join(draw.choices("abcdefgh é", k=n))
     lines = [letters(n) for n in (80, 95, 130)]
@@ -111,7 +114,16 @@ def test_removal_equals_a_plain_scan_where_contexts_overlap(spark):
             seen.add(body[at:at + 100])
         expected[i] = bytes(b for b, g in zip(body, gone) if not g)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == expected
+    assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(docs, most=most).collect()} == expected
+
+
+def test_strings_around_a_very_common_line_are_dealt_into_parts():
+    line = "".join(random.Random(7).choices("abcdefgh", k=110))
+    segment = [{"start": 0, "length": 112, "offset": 40, "deals": 8}]
+    docs = pa.RecordBatch.from_pylist([{"row_key": i, "id": i, "text": f"{i}{line}", "parts": segment} for i in range(10, 90)])
+    rows = [r for batch in repeats._cores(iter([docs])) for r in batch.to_pylist()]
+    assert max(Counter(r["core"] for r in rows).values()) == 80
+    assert max(Counter((r["core"], r["part"]) for r in rows).values()) <= 30
 
 
 def test_rows_that_repeat_exactly_count_as_one_document(spark):
