@@ -6,8 +6,8 @@ the positions of a word adds up; all distinct words of a chunk of texts go throu
 together. Piece probabilities come from counts of every place in the training texts where a
 piece fits, over all training documents.
 
-Long runs without white space are scored in stretches of ``LONGEST`` bytes, so whole texts
-count and no product underflows.
+Long runs without white space are scored in stretches of ``LONGEST`` bytes, or of the longest
+piece if that is longer, so whole texts count and no product underflows.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0; equal scores
 go to the first language by code point; without training texts everything is ``und``.
@@ -16,6 +16,8 @@ go to the first language by code point; without training texts everything is ``u
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +27,31 @@ from pyspark.sql import functions as F
 from ladderlake.llm.wordhash import (BASE, INVERSE, LETTERS, WORDS, chunks, powers, word_hashes)
 
 LONGEST = 24
-PIECE = 6
+#: The weight of an empty word: far from both ends of the range of floats, as products only shrink.
+START = 2.0**1000
 FLOOR = 0.1  # counts added to each piece
 LETTER = re.compile(r"[^\W\d_]")
 
 
-def vocabulary_keys(pieces: list[str]) -> np.ndarray:
-    """Sorted hashes of the distinct lower-case pieces of up to ``PIECE`` bytes, and of all bytes."""
+@dataclass(frozen=True)
+class PieceKeys:
+    """Sorted hashes of a vocabulary's pieces, and the lengths in bytes that pieces have."""
+
+    hashes: np.ndarray
+    sizes: list[int]
+
+    @property
+    def stretch(self) -> int:
+        """Words are cut into stretches of so many bytes, which hold every piece."""
+        return max(LONGEST, self.sizes[-1])
+
+
+def vocabulary_keys(pieces: list[str]) -> PieceKeys:
+    """Keys of the distinct lower-case pieces, and of all bytes."""
     texts = {p.replace("▁", "").lower().encode() for p in pieces} | {bytes([b]) for b in range(256)}
-    keys = {sum(int(LETTERS[b]) * pow(BASE, i, 2**64) for i, b in enumerate(t)) % 2**64
-            for t in texts if 0 < len(t) <= PIECE}
-    return np.array(sorted(keys), np.uint64)
+    texts.discard(b"")
+    keys = {sum(int(LETTERS[b]) * pow(BASE, i, 2**64) for i, b in enumerate(t)) % 2**64 for t in texts}
+    return PieceKeys(np.array(sorted(keys), np.uint64), sorted({len(t) for t in texts}))
 
 
 class PieceIndex:
@@ -67,46 +83,46 @@ class PieceIndex:
         return out
 
 
-def _distinct(data: np.ndarray, offsets: np.ndarray):
+def _distinct(data: np.ndarray, offsets: np.ndarray, stretch: int):
     """Distinct words of a chunk as a byte matrix with lengths, longest first, and each text's
     words among them."""
-    words, starts, begin, end = word_hashes(data, offsets, WORDS, LONGEST)
+    words, starts, begin, end = word_hashes(data, offsets, WORDS, stretch)
     _, first, which = np.unique(words, return_index=True, return_inverse=True)
     order = np.argsort(begin[first] - end[first], kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     first = first[order]
-    places = np.minimum(begin[first] + np.arange(LONGEST)[:, None], max(len(data) - 1, 0))
+    places = np.minimum(begin[first] + np.arange(stretch)[:, None], max(len(data) - 1, 0))
     return data[places], (end - begin)[first], place[which], starts
 
 
-def _fits(letters: np.ndarray, lengths: np.ndarray, index: PieceIndex):
+def _fits(letters: np.ndarray, lengths: np.ndarray, index: PieceIndex, sizes: list[int]):
     """(end, size, pieces) for every end and size: the piece that fits there in each word that
     is long enough, which are the first ones."""
-    values = LETTERS[letters] * powers(BASE, LONGEST)[:, None]
+    values = LETTERS[letters] * powers(BASE, len(letters))[:, None]
     sums = np.concatenate([np.zeros((1, letters.shape[1]), np.uint64), np.cumsum(values, axis=0, dtype=np.uint64)])
-    back = powers(INVERSE, LONGEST)
+    back = powers(INVERSE, len(letters))
     for end in range(1, int(lengths.max(initial=0)) + 1):
         n = int(np.searchsorted(-lengths, -end, "right"))
-        for size in range(1, min(end, PIECE) + 1):
+        for size in sizes[:bisect_right(sizes, end)]:
             yield end, size, index.find((sums[end, :n] - sums[end - size, :n]) * back[end - size])
 
 
-def train(texts: DataFrame, keys: np.ndarray) -> tuple[list[str], np.ndarray]:
+def train(texts: DataFrame, keys: PieceKeys) -> tuple[list[str], np.ndarray]:
     """Languages and their piece probabilities from (text, lang) rows."""
     def count(batches):
-        index, totals = PieceIndex(keys), {}
+        index, totals = PieceIndex(keys.hashes), {}
         for batch in batches:
             for part, data, offsets in chunks(batch, "text"):
-                letters, lengths, which, starts = _distinct(data, offsets)
+                letters, lengths, which, starts = _distinct(data, offsets, keys.stretch)
                 names, own_lang = np.unique(np.array(part.column("lang").to_pylist(), str), return_inverse=True)
                 own_lang = np.repeat(own_lang, np.diff(starts))
-                fits = list(_fits(letters, lengths, index))
+                fits = list(_fits(letters, lengths, index, keys.sizes))
                 for i, lang in enumerate(names.tolist() if len(lengths) else []):
                     uses = np.bincount(which[own_lang == i], minlength=len(lengths))
-                    own = totals.setdefault(lang, np.zeros(len(keys)))
+                    own = totals.setdefault(lang, np.zeros(len(keys.hashes)))
                     own += np.bincount(np.concatenate([pieces for _, _, pieces in fits]), np.concatenate(
-                        [uses[:len(pieces)] for _, _, pieces in fits]), minlength=len(keys) + 1)[:-1]
+                        [uses[:len(pieces)] for _, _, pieces in fits]), minlength=len(keys.hashes) + 1)[:-1]
         for lang, own in totals.items():
             held = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(held), pa.string()), pa.array(held),
@@ -115,27 +131,27 @@ def train(texts: DataFrame, keys: np.ndarray) -> tuple[list[str], np.ndarray]:
     table = (texts.select("text", "lang").mapInArrow(count, "lang string, piece long, n double")
              .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())  # languages x vocabulary
     langs = sorted(table["lang"].unique())
-    counts = np.full((len(langs), len(keys)), FLOOR)
+    counts = np.full((len(langs), len(keys.hashes)), FLOOR)
     counts[np.searchsorted(langs, table["lang"]) if langs else [], table["piece"]] += table["n"]
     return langs, counts / counts.sum(axis=1, keepdims=True)
 
 
-def identify(docs: DataFrame, langs: list[str], chances: np.ndarray, keys: np.ndarray, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, langs: list[str], chances: np.ndarray, keys: PieceKeys, text: str = "text") -> DataFrame:
     """The documents' other columns with ``lang_pred`` and ``score``, its posterior probability."""
     shared = docs.sparkSession.sparkContext.broadcast((langs, np.vstack([chances.T, np.zeros(len(langs))]), keys))
     kept = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
 
     def run(batches):
         langs, chances, keys = shared.value
-        index = PieceIndex(keys)
+        index = PieceIndex(keys.hashes)
         for batch in batches:
             for part, data, offsets in chunks(batch, text):
-                letters, lengths, which, starts = _distinct(data, offsets)
-                ways = np.zeros((LONGEST + 1, len(lengths), len(langs)))
-                ways[0] = 1
-                for end, size, pieces in _fits(letters, lengths, index):
+                letters, lengths, which, starts = _distinct(data, offsets, keys.stretch)
+                ways = np.zeros((keys.stretch + 1, len(lengths), len(langs)))
+                ways[0] = START
+                for end, size, pieces in _fits(letters, lengths, index, keys.sizes):
                     ways[end, :len(pieces)] += ways[end - size, :len(pieces)] * chances[pieces]
-                logs = np.log(ways[lengths, np.arange(len(lengths))])
+                logs = np.log(ways[lengths, np.arange(len(lengths))]) - np.log(START)
                 owner = np.repeat(np.arange(len(part)), np.diff(starts))
                 total = np.column_stack([np.bincount(owner, logs[which, i], minlength=len(part))
                                          for i in range(len(langs))]) if langs else np.zeros((len(part), 1))

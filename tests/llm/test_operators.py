@@ -267,6 +267,33 @@ def test_languages_of_unseen_texts(spark):
     assert rows == {0: "en", 1: "de", 2: "und", 3: "und", 4: "en"}
 
 
+def test_scores_sum_all_segmentations_over_the_whole_vocabulary(spark):
+    # made-up words, with pieces of up to 30 bytes
+    long = "abcdefghijklmnopqrstuvwxyzabcd"
+    pieces = {"ab", "abcde", "government", "governments", long, *map(chr, range(128))}
+    known = {"x": f"government abcde {long}", "y": "govern ment abcdef governed mental"}
+    text = f"governments {long}"
+
+    def chance(lang):
+        fits = Counter(w[i:j] for w in known[lang].split() for i in range(len(w)) for j in range(i + 1, len(w) + 1))
+        own = {p: fits[p] + 0.1 for p in {p.lower() for p in pieces}}
+        total = sum(own.values()) + 0.1 * 128  # the bytes beyond ASCII
+        product = 1.0
+        for word in text.split():
+            ways = [1.0]
+            for end in range(1, len(word) + 1):
+                ways.append(sum(ways[i] * own.get(word[i:end], 0) / total for i in range(end)))
+            product *= ways[-1]
+        return product
+
+    keys = segmentation.vocabulary_keys(sorted(pieces))
+    langs, chances = segmentation.train(spark.createDataFrame([(t, k) for k, t in known.items()], "text string, lang string"), keys)
+    row = segmentation.identify(table(spark, [text]).drop("lang"), langs, chances, keys).first()
+    x, y = chance("x"), chance("y")
+    assert (row.lang_pred, row.score) == ("x", pytest.approx(x / (x + y), rel=1e-9))
+    assert 1 - row.score == pytest.approx(y / (x + y), rel=1e-3)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, good boolean")
