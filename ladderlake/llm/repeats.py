@@ -218,19 +218,24 @@ def repeated_spans(docs: DataFrame, most: int = PART) -> DataFrame:
     own = F.when(~F.col("is_first"), F.array(F.struct("row_key", "start"))).otherwise(F.expr("slice(others, 1, 0)"))
     whole = again.select("length", F.explode(F.concat("others", own)).alias("p")).select("p.row_key", "p.start", "length")
 
-    needed = (again.where("mixed AND is_first").groupBy("row_key")
-              .agg(F.collect_list(F.struct("start", "length", "offset", "deals")).alias("parts")))
-    compared = cut_lineage(
-        docs.repartition("row_key").join(needed, "row_key")
-        .mapInArrow(_cores, f"id {kind}, row_key long, start long, part long, core long, string binary")
-        .repartition("core", "part").sortWithinPartitions("core", "part", "id", "row_key", "start")
-        .mapInArrow(_compare, f"row_key long, start long, length long, id {kind}, string binary"))
-    partial = compared.where("string IS NULL").select("row_key", "start", "length")
-    firsts = (compared.where("string IS NOT NULL").groupBy("string")  # one row per part at most
+    def compared(segments: DataFrame) -> DataFrame:
+        needed = segments.groupBy("row_key").agg(F.collect_list(F.struct("start", "length", "offset", "deals")).alias("parts"))
+        return (docs.repartition("row_key").join(needed, "row_key")
+                .mapInArrow(_cores, f"id {kind}, row_key long, start long, part long, core long, string binary")
+                .repartition("core", "part").sortWithinPartitions("core", "part", "id", "row_key", "start")
+                .mapInArrow(_compare, f"row_key long, start long, length long, id {kind}, string binary"))
+
+    differing = again.where("mixed AND is_first")
+    spans = whole.union(compared(differing.where("deals = 1")).select("row_key", "start", "length"))
+    dealt = differing.where("deals > 1")
+    if dealt.isEmpty():
+        return spans
+    found = cut_lineage(compared(dealt))
+    firsts = (found.where("string IS NOT NULL").groupBy("string")  # one row per part at most
               .agg(F.min(place).alias("first"), F.collect_list(place).alias("places")))
     across = (firsts.select(F.explode(F.filter("places", lambda p: p != F.col("first"))).alias("p"))
               .select("p.row_key", "p.start", F.lit(LEAST).cast("long").alias("length")))
-    return whole.union(partial).union(across)
+    return spans.union(found.where("string IS NULL").select("row_key", "start", "length")).union(across)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", most: int = PART) -> DataFrame:
