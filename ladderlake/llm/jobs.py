@@ -8,7 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.llm import binary_index, bpe, importance, jaccard_join, link_graph, mixing, repeats, secret_scan, segmentation
+from ladderlake.llm import (alignment, binary_index, bpe, importance, jaccard_join, link_graph, mixing, repeats,
+                            secret_scan, segmentation, simhash)
 from ladderlake.llm.common import WORD, read_table, row_key, uniform
 from ladderlake.session import cut_lineage
 
@@ -120,3 +121,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document once passages that stand earlier in the corpus are removed."""
     return (repeats.remove_repeats(read_table(spark, folder, "documents"))
             .withColumnRenamed("id", "doc_id").drop("kept"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links between fingerprints with at most four differing bits connect."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align(read_table(spark, folder, "documents"), *files).withColumnRenamed("id", "doc_id")
