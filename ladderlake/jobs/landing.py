@@ -10,7 +10,7 @@ import datetime as dt
 import logging
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlake.audits import landing as AU
@@ -19,7 +19,7 @@ from ladderlake.models.layers import DEFAULT_AS_OF, DEFAULT_ENV, Layers
 from ladderlake.operators.filters import load_bounds
 from ladderlake.plans import requests as PL
 from ladderlake.session import new_run_dir
-from ladderlake.sinks import replace_table, update_where
+from ladderlake.sinks import store_window
 from ladderlake.sources import ingest as IN
 from ladderlake.sources import ladder
 from ladderlake.sources.tables import INPUT_SCHEMAS, read_landing, read_table
@@ -180,11 +180,7 @@ def set_load_window(spark: SparkSession, root: str, env: str = DEFAULT_ENV,
 
     The number of rows updated is logged.
     """
-    control = read_table(spark, root, "load_control")
-    updated = update_where(control, F.col("environment") == F.lit(env),
-                           {"load_start_date": F.lit(from_date), "load_end_date": F.lit(to_date)})
     path = os.path.join(new_run_dir(spark, "control"), "load_control")
-    seen = Observation("load_window")
-    replace_table(updated.observe(seen, F.count_if("updated").alias("rows")), path)
-    log.info("load window of %s: %d rows updated", env, seen.get["rows"])
+    rows = store_window(read_table(spark, root, "load_control"), env, from_date, to_date, path)
+    log.info("load window of %s: %d rows updated", env, rows)
     return spark.read.parquet(path)

@@ -80,14 +80,13 @@ def bronze_players(raw: DataFrame) -> DataFrame:
                       *LINEAGE)
 
 
-def bronze_leaderboards(pages: DataFrame | ladder.LadderResponses) -> DataFrame:
+def bronze_leaderboards(pages: DataFrame | ladder.LadderResponses | ladder.LandedPages) -> DataFrame:
     """Newest typed standing per ``statgroup_id`` from the landed ladder pages.
 
     Ties on landing time go to the larger page number, then to the larger values of
     the remaining columns.
     """
-    responses = pages if isinstance(pages, ladder.LadderResponses) else ladder.LadderResponses(pages)
-    cands = responses.stats_candidates
+    cands = ladder.typed_pages(pages).stats_candidates
     cols = LEADERBOARD_COLUMNS + ["rsrc", "ldts", "source"]
     tiebreak = [c for c in cols if c not in ("statgroup_id", "ldts")]
     newest = latest_by_key(cands.select(*cols, "page_no"), ["statgroup_id"],
@@ -95,10 +94,9 @@ def bronze_leaderboards(pages: DataFrame | ladder.LadderResponses) -> DataFrame:
     return newest.select(*cols)
 
 
-def bronze_statgroups(pages: DataFrame | ladder.LadderResponses) -> DataFrame:
+def bronze_statgroups(pages: DataFrame | ladder.LadderResponses | ladder.LandedPages) -> DataFrame:
     """Newest typed member row per ``profile_id`` (NULL ids form one group)."""
-    responses = pages if isinstance(pages, ladder.LadderResponses) else ladder.LadderResponses(pages)
-    cands = responses.member_candidates
+    cands = ladder.typed_pages(pages).member_candidates
     cols = STATGROUP_COLUMNS + ["rsrc", "ldts", "source"]
     tiebreak = [c for c in cols if c not in ("profile_id", "ldts")]
     newest = latest_by_key(cands.select(*cols, "page_no"), ["profile_id"],

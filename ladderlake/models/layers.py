@@ -9,6 +9,7 @@ prunes columns and pushes filters through it.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderlake.models import bronze, gold, silver
 from ladderlake.operators.filters import load_bounds
 from ladderlake.session import cut_lineage
-from ladderlake.sources.ladder import LadderResponses
-from ladderlake.sources.tables import read_dumps, read_table
+from ladderlake.sources.ladder import LadderResponses, LandedPages
+from ladderlake.sources.tables import INPUT_SCHEMAS, files_of_window, read_dumps, read_landing, read_table
 
 DEFAULT_ENV = "dev"
 DEFAULT_AS_OF = dt.date(2024, 4, 22)
@@ -78,14 +79,17 @@ class Layers:
             return self._window
         return load_bounds(self.load_control, self.env)
 
+    def _of_window(self, dumps: DataFrame) -> DataFrame:
+        return files_of_window(dumps, *self.bounds)
+
     # raw views and bronze
     @cached_property
     def raw_matches(self) -> DataFrame:
-        return bronze.raw_matches(self.match_dumps, *self.bounds)
+        return bronze.raw_matches(self._of_window(self.match_dumps), *self.bounds)
 
     @cached_property
     def raw_players(self) -> DataFrame:
-        return bronze.raw_players(self.player_dumps, *self.bounds)
+        return bronze.raw_players(self._of_window(self.player_dumps), *self.bounds)
 
     @cached_property
     def bronze_matches(self) -> DataFrame:
@@ -147,3 +151,39 @@ class Layers:
     def table(self, name: str) -> DataFrame:
         """A model by its table name, e.g. ``layers.table('dim_match')``."""
         return getattr(self, name)
+
+
+class LandedLayers(Layers):
+    """The same models, built from landed dumps and pages and a stored control table.
+
+    ``landing`` holds the folders ``matches``, ``players`` and ``ladder``; only the country lookup is
+    read from ``root``. The dumps' weeks are folders, so a load window opens no other files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, landing: str, control: DataFrame,
+                 env: str = DEFAULT_ENV, as_of: dt.date = DEFAULT_AS_OF):
+        super().__init__(spark, root, env, as_of)
+        self.landing = landing
+        self.control = control
+
+    def _landed(self, dataset: str, table: str) -> DataFrame:
+        return read_landing(self.spark, os.path.join(self.landing, dataset), f"{INPUT_SCHEMAS[table]}, file_date date")
+
+    def _of_window(self, dumps: DataFrame) -> DataFrame:
+        return dumps
+
+    @cached_property
+    def match_dumps(self) -> DataFrame:
+        return self._landed("matches", "match_dumps")
+
+    @cached_property
+    def player_dumps(self) -> DataFrame:
+        return self._landed("players", "player_dumps")
+
+    @cached_property
+    def ladder(self) -> LandedPages:
+        return LandedPages(self.spark, os.path.join(self.landing, "ladder"))
+
+    @cached_property
+    def load_control(self) -> DataFrame:
+        return self.control

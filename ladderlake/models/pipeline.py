@@ -106,7 +106,12 @@ def refresh_star(spark: SparkSession, root: str, warehouse: str, env: str = DEFA
                  as_of: dt.date = DEFAULT_AS_OF,
                  window: tuple[dt.date | None, dt.date | None] | None = None) -> DataFrame:
     """Load raw tables under ``root`` into ``warehouse``; return ``table_name, rows``."""
-    L = Layers(spark, root, env, as_of, window)
+    return table_counts(load_star(Layers(spark, root, env, as_of, window), warehouse))
+
+
+def load_star(L: Layers, warehouse: str) -> Warehouse:
+    """Write every table of the star, each from the stored tables that it builds on."""
+    spark, as_of = L.spark, L.as_of
     wh = Warehouse(spark, warehouse)
     for name in STAR_TABLES:
         if wh.exists(name):
@@ -129,7 +134,7 @@ def refresh_star(spark: SparkSession, root: str, warehouse: str, env: str = DEFA
     load("fact_player_matches", gold.fact_player_matches(
         wh.read("silver_player_matches"), broadcast_if_small(wh.read("dim_civ")), wh.read("dim_match"),
         wh.read("dim_player"), wh.read("dim_date"), as_of))
-    return table_counts(wh)
+    return wh
 
 
 def table_counts(wh: Warehouse) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions import week_start
@@ -126,6 +126,13 @@ def _civ_list(examples: DataFrame) -> list[str]:
     return [r["c"] for r in rows]
 
 
+def _chance(coefficients: list[float], civs: list[str]) -> Column:
+    """The model's chance that team 0 wins; a civ that it never saw has no advantage."""
+    advantage = F.create_map(*[F.lit(v) for pair in zip(civs, coefficients[1:]) for v in pair])
+    of = lambda civ: F.coalesce(F.try_element_at(advantage, F.col(civ)), F.lit(0.0))
+    return 1.0 / (1.0 + F.exp(-(F.lit(coefficients[0]) * F.col("x") + of("civ_0") - of("civ_1"))))
+
+
 def win_probability_model(fact: DataFrame, dim_match: DataFrame, dim_civ: DataFrame) -> DataFrame:
     """Coefficients of ``P(team 0 wins) = sigmoid(b x + sum_c a_c z_c)``, L2 weight 1/2, no intercept.
 
@@ -189,9 +196,7 @@ def match_outcome_holdout_score(fact: DataFrame, dim_match: DataFrame, dim_civ:
     train = examples.where(F.col("week") < F.lit(cutoff))
     test = examples.where(F.col("week") >= F.lit(cutoff))
     civs = _civ_list(train)
-    model = _fit(train, civs)
-    pred = model.transform(_design(test, civs)).select(
-        "y", "x", vector_to_array("probability").getItem(1).alias("p_model"))
+    pred = test.withColumn("p_model", _chance(_fit(train, civs).coefficients.toArray().tolist(), civs))
     pred = pred.withColumn("p_elo", 1.0 / (1.0 + F.pow(F.lit(10.0), -F.col("x"))))
     n_train = train.count()
     out = _scores(pred, "p_model", "logistic").unionByName(_scores(pred, "p_elo", "rating_only"))

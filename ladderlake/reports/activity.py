@@ -109,18 +109,54 @@ def weekly_rating_trend(bronze_matches: DataFrame, bronze_players: DataFrame) ->
                  F.avg(F.when(change > 0, 1.0).otherwise(0.0)).alias("gain_share")))
 
 
-def team_game_civ_performance(bronze_matches: DataFrame, bronze_players: DataFrame) -> DataFrame:
-    """Civ games, wins and win rate on every leaderboard except ranked 1v1."""
+def team_game_rows(bronze_matches: DataFrame, bronze_players: DataFrame) -> DataFrame:
+    """The decided player rows of every leaderboard except ranked 1v1."""
     games = latest_match_per_game(bronze_matches).where(
         F.col("leaderboard").isNotNull() & (F.col("leaderboard") != F.lit(RANKED_1V1)))
     players = bronze_players.where(F.col("profile_id").isNotNull()
                                    & F.col("winner").isNotNull())
-    rows = players.join(games.select("game_id", "leaderboard"), "game_id", "inner")
+    return players.join(games.select("game_id", "leaderboard"), "game_id", "inner")
+
+
+def team_game_civ_performance(bronze_matches: DataFrame, bronze_players: DataFrame) -> DataFrame:
+    """Civ games, wins and win rate on every leaderboard except ranked 1v1."""
+    rows = team_game_rows(bronze_matches, bronze_players)
     return (rows.groupBy("leaderboard", "civ")
             .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("winner")).alias("wins"))
             .withColumn("win_rate", safe_ratio("wins", "games")))
 
 
+def team_civ_pairs(bronze_matches: DataFrame, bronze_players: DataFrame) -> DataFrame:
+    """Games and wins of every two civs on one team, against what both achieve on their own.
+
+    Rows are counted per team and civ first. Two civs' pairs are the product of their counts, less
+    those that pair a player with their own repeated rows.
+    """
+    rows = team_game_rows(bronze_matches, bronze_players).where("civ IS NOT NULL AND team IS NOT NULL")
+    team = ["leaderboard", "game_id", "team"]
+
+    def paired(*apart: str) -> DataFrame:
+        """Ordered pairs of rows per two civs that share a team, and ``apart`` too where it is given."""
+        sides = rows.groupBy(*team, *apart, "civ").agg(F.count(F.lit(1)).alias("n"), F.count_if("winner").alias("w"))
+        other = sides.select(*team, *apart, F.col("civ").alias("civ_b"), F.col("n").alias("n_b"), F.col("w").alias("w_b"))
+        return (sides.join(other, [*team, *apart]).where("civ <= civ_b")
+                .groupBy("leaderboard", F.col("civ").alias("civ_a"), "civ_b")
+                .agg(F.sum(F.col("n") * F.col("n_b")).alias("games"), F.sum(F.col("w") * F.col("w_b")).alias("wins")))
+
+    own = paired("profile_id").select("leaderboard", "civ_a", "civ_b", F.col("games").alias("own_games"),
+                                      F.col("wins").alias("own_wins"))
+    once = F.when(F.col("civ_a") == F.col("civ_b"), 2).otherwise(1)  # equal civs meet in both orders
+    left = lambda c: ((F.col(c) - F.coalesce(f"own_{c}", F.lit(0))) / once).cast("long").alias(c)
+    pairs = (paired().join(own, ["leaderboard", "civ_a", "civ_b"], "left")
+             .select("leaderboard", "civ_a", "civ_b", left("games"), left("wins")).where("games > 0"))
+    alone = team_game_civ_performance(bronze_matches, bronze_players)
+    of = lambda c: alone.select("leaderboard", F.col("civ").alias(c), F.col("win_rate").alias(f"{c}_rate"))
+    rate = safe_ratio("wins", "games")
+    return (pairs.join(of("civ_a"), ["leaderboard", "civ_a"]).join(of("civ_b"), ["leaderboard", "civ_b"])
+            .select("leaderboard", "civ_a", "civ_b", "games", "wins", rate.alias("win_rate"),
+                    (rate - (F.col("civ_a_rate") + F.col("civ_b_rate")) / 2).alias("synergy")))
+
+
 def civ_pick_rates(bronze_matches: DataFrame, bronze_players: DataFrame) -> DataFrame:
     """Civ picks per leaderboard and Sunday-start week, with each civ's share of the week."""
     games = latest_match_per_game(bronze_matches).select(

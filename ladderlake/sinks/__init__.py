@@ -8,10 +8,11 @@ is not atomic across partitions; plain Parquet has no transaction log.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,6 +68,15 @@ def update_where(df: DataFrame, predicate, assignments: dict, flag: str = "updat
     return df.select(*cols, hit.alias(flag))
 
 
+def store_window(control: DataFrame, env: str, start: dt.date, end: dt.date, path: str) -> int:
+    """Store the control table at ``path`` with a new load window for ``env``; return the rows updated."""
+    updated = update_where(control, F.col("environment") == F.lit(env),
+                           {"load_start_date": F.lit(start), "load_end_date": F.lit(end)})
+    seen = Observation("load_window")
+    replace_table(updated.observe(seen, F.count_if("updated").alias("rows")), path)
+    return seen.get["rows"]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

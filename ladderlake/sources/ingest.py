@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ladderlake.plans.requests import whole_weeks
 from ladderlake.sinks import land_json, land_partitioned
 from ladderlake.sources import ladder
-from ladderlake.sources.tables import with_file_date
+from ladderlake.sources.tables import read_landing, with_file_date
 
 CATALOG_FIELDS = ["start_date", "end_date", "num_matches", "num_players", "matches_url",
                   "players_url", "match_checksum", "player_checksum"]
@@ -57,19 +58,66 @@ def ingest_dumps(dumps: DataFrame, weeks: DataFrame, landing: str, dataset: str,
         F.coalesce("invalid_rows", F.lit(0)).cast("long").alias("invalid_rows"))
 
 
+def whole_ids(c: str) -> Column:
+    """Whether a floating id can be stored as an integer without loss."""
+    return F.col(c).isNull() | (~F.isnan(c) & (F.col(c) == F.floor(c)) & (F.abs(c) <= 2.0 ** 53))
+
+
+def land_by_id_type(dumps: DataFrame, landing: str, id_col: str) -> None:
+    """Land weekly dumps, storing ``id_col`` as integers in the weeks whose ids are all whole."""
+    weeks = dumps.groupBy("file_date").agg(F.bool_and(whole_ids(id_col)).alias("_whole"))
+    marked = dumps.join(F.broadcast(weeks), "file_date")  # one row per week
+    for whole, kind in ((True, "long"), (False, "double")):
+        rows = marked.where(F.col("_whole") == whole).withColumn(id_col, F.col(id_col).cast(kind))
+        land_partitioned(rows.select(*dumps.columns), landing, "file_date")
+
+
+def read_mixed_landing(spark: SparkSession, landing: str, schema: str, id_col: str) -> DataFrame:
+    """A landing whose weeks store ``id_col`` as integers or floats, as one table of floats.
+
+    ``stored_type`` tells which. Weeks are grouped by the type in their files, and each group is read with its own.
+    """
+    weeks = [r[0] for r in read_landing(spark, landing, f"{schema}, file_date date")
+             .select("file_date").distinct().collect()]
+    paths = {"integer": [], "float": []}
+    for week in weeks:
+        folder = f"{landing}/file_date={week}"
+        stored = spark.read.parquet(folder).schema[id_col].dataType.simpleString()
+        paths["integer" if stored == "bigint" else "float"].append(folder)
+    columns = spark.createDataFrame([], f"{schema}, file_date date")
+    out = columns.withColumn("stored_type", F.lit(""))
+    for kind, folders in paths.items():
+        if folders:
+            own = StructType([StructField(f.name, LongType() if f.name == id_col and kind == "integer" else f.dataType)
+                              for f in columns.schema])
+            rows = spark.read.schema(own).option("basePath", landing).parquet(*folders)
+            out = out.unionByName(rows.withColumn(id_col, F.col(id_col).cast("double"))
+                                  .withColumn("stored_type", F.lit(kind)))
+    return out
+
+
 def ingest_ladder_pages(pages: DataFrame, landing: str) -> DataFrame:
-    """Land each page number's newest accepted response as JSON; return every verdict."""
-    docs = ladder.landed_documents(pages)
-    land_json(docs.select("page_no", "fetched_at", "document.*"), landing, "page_no")
-    return ladder.validate_pages(pages).select("page_no", "fetched_at", "accepted", "reason")
+    """Land each page number's newest accepted response as JSON; return every verdict.
 
+    Documents hold the declared fields only; when each was fetched is kept beside them.
+    """
+    responses = ladder.LadderResponses(pages)
+    docs = ladder.landed_documents(responses)
+    land_json(docs.select("page_no", "document.*"), landing, "page_no")
+    land_partitioned(responses.landed.select("page_no", "fetched_at"), ladder.fetch_times_path(landing), "page_no")
+    return responses.verdicts.select("page_no", "fetched_at", "accepted", "reason")
 
-def flatten_catalog(catalog: DataFrame) -> DataFrame:
-    """One row per listed weekly dump, with ``is_empty``; a catalog with an incomplete entry gives none."""
+
+def accepted_catalogs(catalog: DataFrame) -> DataFrame:
+    """The fetched catalogs of which no entry lacks a required field."""
     incomplete = F.exists("db_dumps", lambda d: F.greatest(
         *[d[c].isNull() for c in CATALOG_REQUIRED]))
-    valid = catalog.where(~F.coalesce(incomplete, F.lit(False)))
-    rows = valid.select("fetched_on", F.inline("db_dumps"))
+    return catalog.where(~F.coalesce(incomplete, F.lit(False)))
+
+
+def flatten_catalog(catalog: DataFrame) -> DataFrame:
+    """One row per listed weekly dump, with ``is_empty``; a catalog with an incomplete entry gives none."""
+    rows = accepted_catalogs(catalog).select("fetched_on", F.inline("db_dumps"))
     return rows.select("fetched_on", *CATALOG_FIELDS,
                        (F.col("num_matches") == 0).alias("is_empty"))
 

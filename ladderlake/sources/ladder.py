@@ -11,9 +11,10 @@ none. Typed rows come from the same element rows.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlake.functions import json as J
@@ -275,14 +276,50 @@ def rank_total(body: str = "body") -> Column:
     return F.expr(J.long_sql(J.field_sql(f"try_parse_json({body})", "rankTotal")))
 
 
-def landed_documents(pages: DataFrame) -> DataFrame:
+def fetch_times_path(landing: str) -> str:
+    """Where a landing of pages keeps the fetch time of each document."""
+    return os.path.join(landing, "_fetched")
+
+
+def _declared(fields, **others: str) -> str:
+    kinds = {"int": "bigint", "num": "bigint", "str": "string"}
+    return ", ".join(f"`{n}`: {others.get(n) or kinds[k]}" for n, k, _ in fields)
+
+
+class LandedPages:
+    """The typed elements of ladder pages landed as JSON, like those of ``LadderResponses``."""
+
+    def __init__(self, spark: SparkSession, landing: str):
+        groups = _declared(GROUP_FIELDS, members=f"array<struct<{_declared(MEMBER_FIELDS)}>>")
+        schema = (f"statGroups array<struct<{groups}>>, leaderboardStats array<struct<{_declared(STAT_FIELDS)}>>, "
+                  "page_no bigint")
+        documents = spark.read.schema(schema).option("basePath", landing).json(landing)
+        times = spark.read.schema("fetched_at timestamp_ntz, page_no bigint").parquet(fetch_times_path(landing))
+        self.documents = documents.join(times, "page_no")
+
+    @cached_property
+    def stats_candidates(self) -> DataFrame:
+        return _with_lineage(self.documents.select(*RESPONSE_KEY, F.inline("leaderboardStats")))
+
+    @cached_property
+    def member_candidates(self) -> DataFrame:
+        groups = self.documents.select(*RESPONSE_KEY, F.inline("statGroups"))
+        return _with_lineage(groups.select(*RESPONSE_KEY, "id", F.col("name").alias("group_name"), "type",
+                                           F.inline("members")))
+
+
+def typed_pages(pages: DataFrame | LadderResponses | LandedPages) -> LadderResponses | LandedPages:
+    """Responses as fetched are validated and typed; others already are."""
+    return LadderResponses(pages) if isinstance(pages, DataFrame) else pages
+
+
+def landed_documents(responses: LadderResponses) -> DataFrame:
     """The conformed document of each landed page: ``page_no, fetched_at, document``.
 
     A document holds only the declared fields, absent optional ones as NULL, with
     elements in their original order. Each page is bounded by the endpoint's page
     size, so gathering its elements stays small.
     """
-    responses = LadderResponses(pages)
     parsed, landed = responses.parsed, responses.landed
     stats = responses.typed_stats.join(landed, RESPONSE_KEY, "left_semi")
     members = responses.typed_members.join(landed, RESPONSE_KEY, "left_semi")

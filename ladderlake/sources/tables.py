@@ -9,12 +9,14 @@ so a load window prunes whole weeks before any file is opened.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlake.functions import file_date_of
+from ladderlake.operators.filters import window_predicate
 
 # Declared schemas of the raw inputs. Reading with them skips footer inference on the
 # driver, which matters for folders of many files.
@@ -71,6 +73,18 @@ def read_dumps(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return with_file_date(read_table(spark, root, dataset))
 
 
+def files_of_window(dumps: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Dumps cut to the range of ``rsrc`` that holds the window's files.
+
+    File names stand in the order of their weeks, so two bounds are enough. Unlike a date taken
+    from the name, they reach the Parquet scan, which then skips the row groups of other weeks.
+    """
+    names = dumps.where(window_predicate("file_date", start, end)).agg(F.min("rsrc"), F.max("rsrc")).first()
+    if names[0] is None:
+        return dumps.where(F.lit(False))
+    return dumps.where(F.col("rsrc").between(*names))
+
+
 def read_landing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Dumps landed partitioned by ``file_date``; a filter on it prunes partitions.
 
@@ -110,11 +124,6 @@ def read_dated_landing(spark: SparkSession, root: str, schema: str) -> DataFrame
         F.split(F.col("rsrc"), "/"), F.lit(-2))))
 
 
-def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Ladder documents landed as JSON, one per page number (``page_no`` partitions)."""
-    return spark.read.option("basePath", path).json(path)
-
-
 def read_csv_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A lookup seed in CSV with a header row; quoted fields may hold commas.
 

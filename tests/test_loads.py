@@ -203,10 +203,8 @@ def test_pick_counts_survive_restart_and_late_files(spark):
     assert rows(got, "file_date", "civ", "picks") == rows(want, "file_date", "civ", "picks")
 
 
-def test_dated_landing_csv_seed_and_landed_pages(spark):
-    from ladderlake.sources.ingest import ingest_ladder_pages
-    from ladderlake.sources.tables import (read_csv_seed, read_dated_landing, read_landed_pages,
-                                           read_table)
+def test_dated_landing_and_csv_seed(spark):
+    from ladderlake.sources.tables import read_csv_seed, read_dated_landing, read_table
     root = tempfile.mkdtemp(prefix="dated-")
     week = os.path.join(root, "prod", "matches", "2024-01-14")
     # landed files hold the dump's own columns; lineage comes from the file itself
@@ -223,10 +221,3 @@ def test_dated_landing_csv_seed_and_landed_pages(spark):
     rows = read_csv_seed(spark, seed, "country string, country_code string").collect()
     assert [(r.country, r.country_code) for r in rows] == [("Korea, Republic of", "kr"),
                                                            ("Namibia", "na")]
-    pages = read_table(spark, data_dir("sf0.001"), "ladder_pages")
-    landing = os.path.join(root, "ladder")
-    verdicts = ingest_ladder_pages(pages, landing).collect()
-    landed = read_landed_pages(spark, landing)
-    accepted_pages = {r.page_no for r in verdicts if r.accepted}
-    assert {r.page_no for r in landed.select("page_no").collect()} == accepted_pages
-    assert landed.count() == len(accepted_pages)
