@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.models import history, project
+from ladderlake.models import history, project, views
 from ladderlake.models.layers import DEFAULT_AS_OF, DEFAULT_ENV, Layers
+from ladderlake.models.pipeline import Warehouse, load_table
 from ladderlake.operators.filters import load_bounds
 from ladderlake.ratings import glicko, patches
-from ladderlake.reports import activity
+from ladderlake.reports import activity, star
 from ladderlake.session import new_run_dir
+from ladderlake.sinks import land_partitioned, merge_upsert, replace_table, store_window
 from ladderlake.sources import ingest
 from ladderlake.sources.ladder import LadderResponses
 from ladderlake.sources.tables import INPUT_SCHEMAS, read_dumps, read_table
@@ -75,6 +77,34 @@ def team_civ_pairs(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> Da
     return activity.team_civ_pairs(layers.bronze_matches, layers.bronze_players)
 
 
+def fill_civ_traits(spark: SparkSession, root: str, env: str = DEFAULT_ENV, as_of: dt.date = DEFAULT_AS_OF,
+                    warehouse: str | None = None) -> DataFrame:
+    """Store the civ dimension, then update it with each civ's strengths and weaknesses."""
+    layers = Layers(spark, root, env, as_of)
+    wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
+    load_table(wh, "dim_civ", layers.dim_civ, as_of)
+    filled = star.civ_traits(layers.fact_player_matches, wh.read("dim_civ"))
+    merge_upsert(spark, filled, wh.path("dim_civ"), "civ_pk", wh.staging())
+    return spark.read.parquet(wh.path("dim_civ"))
+
+
+def publish_raw_views(spark: SparkSession, root: str, env: str = DEFAULT_ENV,
+                      from_date: dt.date = dt.date(2024, 1, 7), to_date: dt.date = dt.date(2024, 1, 28)) -> DataFrame:
+    """Land all raw data, publish it by name, and count the views' rows before and after the load window changes."""
+    run = new_run_dir(spark, "views")
+    landing, control = os.path.join(run, "landing"), os.path.join(run, "control")
+    for dataset, table in (("matches", "match_dumps"), ("players", "player_dumps")):
+        land_partitioned(read_dumps(spark, root, table), os.path.join(landing, dataset), "file_date")
+    ingest.ingest_ladder_pages(read_table(spark, root, "ladder_pages"), os.path.join(landing, "ladder"))
+    windows = read_table(spark, root, "load_control")
+    replace_table(windows, control)
+    names = views.publish(spark, landing, control, env)
+    count = lambda: [spark.table(name).count() for name in names]
+    before = count()
+    store_window(windows, env, from_date, to_date, control)
+    return spark.createDataFrame(list(zip(names, before, count())), "view_name string, rows_before bigint, rows_after bigint")
+
+
 def read_player_landing(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> DataFrame:
     """Land the window's player dumps, each week with its own id type, and read them back as one table."""
     landing = os.path.join(new_run_dir(spark, "landing"), env, "players")

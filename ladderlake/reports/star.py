@@ -90,6 +90,25 @@ def civ_matchup_matrix(fact: DataFrame, dim_civ: DataFrame) -> DataFrame:
             .withColumn("win_rate", safe_ratio("wins", "games")))
 
 
+def civ_traits(fact: DataFrame, dim_civ: DataFrame, z: float = 1.96) -> DataFrame:
+    """``dim_civ`` with the civs that each one reliably beats or loses to, by name.
+
+    An opponent counts where the share of decided games won lies beyond one half by more than ``z``
+    standard errors, so one civ's strength is always the other's weakness.
+    """
+    sides = side_counts(_with_civ_name(fact, dim_civ), "match_fk", "team", "civ_name")
+    pairs = opposing_pairs(sides, "match_fk", "team", "civ_name", entity_condition=lambda a, b: a != b)
+    side = lambda civ, other, sign: F.struct(F.col(civ).alias("civ_name"), F.col(other).alias("other"),
+                                             (F.col("beat") * sign).alias("lead"))
+    leads = (pairs.select("beat", F.explode(F.array(side("entity", "opponent", 1), side("opponent", "entity", -1))).alias("s"))
+             .groupBy("s.civ_name", "s.other").agg(F.sum("s.lead").alias("lead"), F.sum("beat").alias("games")))
+    clear = F.lit(z) * F.sqrt("games")
+    names = lambda which: F.array_join(F.array_sort(F.collect_list(F.when(which, F.col("other")))), ", ")
+    traits = leads.groupBy("civ_name").agg(names(F.col("lead") > clear).alias("strong"), names(-F.col("lead") > clear).alias("weak"))
+    filled = {"civ_strengths": F.coalesce("strong", F.lit("")), "civ_weaknesses": F.coalesce("weak", F.lit(""))}
+    return dim_civ.join(traits, "civ_name", "left").select(*[filled.get(c, F.col(c)).alias(c) for c in dim_civ.columns])
+
+
 def counter_picks(fact: DataFrame, dim_match: DataFrame, dim_civ: DataFrame, k: int = 3,
                   min_games: int = 1, matches_where=None, dim_player: DataFrame | None = None,
                   players_where=None) -> DataFrame:

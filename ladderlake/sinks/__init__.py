@@ -77,13 +77,23 @@ def store_window(control: DataFrame, env: str, start: dt.date, end: dt.date, pat
     return seen.get["rows"]
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
+def _remove_staged(spark: SparkSession, staging: str) -> None:
+    """Remove the folder that an upsert has just staged its rows in."""
+    fs, hadoop_path = _file_system(spark, staging)
+    fs.delete(hadoop_path, True)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``. A partitioned table without rows has no file to tell its schema;
     it is then empty with ``schema``."""
@@ -129,6 +139,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
         merged = target.join(keys.select(key), key, "left_anti").unionByName(batch)
         merged.write.parquet(staging)
         spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").parquet(path)
+        _remove_staged(spark, staging)
         return
     # The touched partitions are few (one per week); list them before anything is rewritten.
     touched_values = [r[partition] for r in
@@ -143,6 +154,7 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
     staged = spark.read.schema(merged.schema).option("basePath", staging).parquet(staging)
     present = {r[partition] for r in staged.select(partition).distinct().collect()}
     land_partitioned(staged.select(*target.columns), path, partition)
+    _remove_staged(spark, staging)
     for value in touched_values:
         if value in present:
             continue

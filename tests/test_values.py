@@ -152,3 +152,16 @@ def test_rank_movement_between_fetches(spark):
                (1, 1, T1, page([], [stat(5, 7, 1450, wins=6, losses=2)])), (2, 101, T1, page([], [stat(5, 8, 1440, wins=5, losses=2)]))]
     pages = spark.createDataFrame(fetches, "page_no long, start long, fetched_at timestamp_ntz, body string")
     assert rows(players.ladder_rank_movement(pages)) == [(5, T0, T1, 9, 7, 1400, 1450, 3, 1)]
+
+
+@pytest.mark.parametrize("wins, traits", [((9, 1), ("oak", "")), ((8, 2), ("", "")), ((0, 4), ("", "oak"))])
+def test_traits_need_a_clear_lead(spark, wins, traits):
+    """Of ten games, nine wins lie beyond 1.96 standard errors, eight do not; four losses in a row do."""
+    fact = [(f"m{i}", team, civ, (team == "0") == (i < wins[0])) for i in range(sum(wins)) for team, civ in (("0", "ca"), ("1", "co"))]
+    fact += [("x", "0", "ca", True), ("x", "1", "ca", False), ("y", "0", "ca", True), ("y", "1", "co", None)]  # neither counts
+    civs = spark.createDataFrame([("ca", "ash", "", ""), ("co", "oak", "", ""), ("ce", "elm", "", "")],
+                                 "civ_pk string, civ_name string, civ_weaknesses string, civ_strengths string")
+    found = rows(star.civ_traits(spark.createDataFrame(fact, "match_fk string, team string, civ_fk string, winner boolean"), civs))
+    strong, weak = traits
+    turned = {"oak": "ash", "": ""}
+    assert found == [("ca", "ash", weak, strong), ("ce", "elm", "", ""), ("co", "oak", turned[strong], turned[weak])]
