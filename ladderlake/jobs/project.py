@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.models import history, project, views
+from ladderlake.models import gold, history, project, views
 from ladderlake.models.layers import DEFAULT_AS_OF, DEFAULT_ENV, Layers
 from ladderlake.models.pipeline import Warehouse, load_table
+from ladderlake.operators.dedup import latest_by_key
 from ladderlake.operators.filters import load_bounds
 from ladderlake.ratings import glicko, patches
 from ladderlake.reports import activity, star
-from ladderlake.session import new_run_dir
+from ladderlake.session import cut_lineage, new_run_dir
 from ladderlake.sinks import land_partitioned, merge_upsert, replace_table, store_window
 from ladderlake.sources import ingest
 from ladderlake.sources.ladder import LadderResponses
@@ -50,6 +52,41 @@ def backfill_late_weeks(spark: SparkSession, root: str, env: str = DEFAULT_ENV,
     return out
 
 
+#: The weekly histories and the star tables that are built from them.
+HISTORIES = {"silver_matches": "game_id", "silver_player_matches": "id"}
+BUILT_ON_HISTORIES = ["dim_match", "fact_player_matches"]
+
+
+def withdraw_week(spark: SparkSession, root: str, env: str = DEFAULT_ENV, week: dt.date = dt.date(2024, 3, 10),
+                  as_of: dt.date = DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Take a faulty week back out of both histories and of the star built on them.
+
+    Returns each table's rows per file date before and after.
+    """
+    store = store or new_run_dir(spark, "withdrawn")
+    layers = Layers(spark, root, env, as_of, materialize=True)
+    path = lambda name: os.path.join(store, name)
+    stored = lambda name: spark.read.parquet(path(name))
+
+    def per_week(column: str) -> DataFrame:
+        """Builds and stores the star tables from the histories, and counts all four."""
+        replace_table(gold.dim_match(stored("silver_matches"), as_of), path("dim_match"), "file_date")
+        replace_table(gold.fact_player_matches(stored("silver_player_matches"), layers.dim_civ, stored("dim_match"),
+                                               layers.dim_player, layers.dim_date, as_of), path("fact_player_matches"), "file_date")
+        counts = [stored(name).groupBy("file_date").agg(F.count(F.lit(1)).alias(column))
+                  .select(F.lit(name).alias("table_name"), "*") for name in [*HISTORIES, *BUILT_ON_HISTORIES]]
+        return cut_lineage(reduce(DataFrame.unionByName, counts))
+
+    for name, key in HISTORIES.items():
+        replace_table(latest_by_key(layers.table(name), [key], ["file_date"]), path(name), "file_date")
+    before = per_week("rows_before")
+    for name, key in HISTORIES.items():
+        history.withdraw_week(spark, layers.table(name), path(name), key, week, path("_staging"))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return before.join(per_week("rows_after"), ["table_name", "file_date"], "full").select(
+        "table_name", "file_date", count("rows_before"), count("rows_after"))
+
+
 def stream_ladder_standings(spark: SparkSession, root: str) -> DataFrame:
     """The current standing of every ladder group, kept by a stream of page responses."""
     run = new_run_dir(spark, "stream-ladder")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from ladderlake.models.silver import UNKNOWN_COUNTRY
 from ladderlake.operators.dedup import latest_by_key
 from ladderlake.operators.joins import lookup_with_default
 from ladderlake.session import cut_lineage
-from ladderlake.sinks import merge_upsert, replace_table
+from ladderlake.sinks import empty_partition, merge_upsert, replace_table
 from ladderlake.sources.ladder import LADDER_SOURCE, RESPONSE_KEY, LadderResponses
 
 #: What makes a new version of a player when it changes.
@@ -98,3 +99,15 @@ def backfill(spark: SparkSession, rows: DataFrame, dumps: DataFrame, key: str, p
     count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     return weeks.join(before, "file_date", "left").join(after, "file_date", "left").select(
         "file_date", "landed_at", "skipped", count("rows_before"), count("rows_after"))
+
+
+def withdraw_week(spark: SparkSession, rows: DataFrame, path: str, key: str, week: dt.date, staging: str) -> None:
+    """Take a week out of the history at ``path``, as if it had never landed.
+
+    Keys whose row came from that week go back to their row of the latest other week in ``rows``, all
+    weekly rows that the history was built from, or vanish. Withdrawing a week again changes nothing.
+    """
+    held = spark.read.parquet(path).where(F.col("file_date") == F.lit(week)).select(key)
+    others = rows.where(F.col("file_date") != F.lit(week)).join(held, key, "left_semi")
+    merge_upsert(spark, latest_by_key(others, [key], ["file_date"]), path, key, staging, "file_date")
+    empty_partition(spark, path, "file_date", week)  # what is left there has no other week

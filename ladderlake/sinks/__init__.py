@@ -156,10 +156,12 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
     land_partitioned(staged.select(*target.columns), path, partition)
     _remove_staged(spark, staging)
     for value in touched_values:
-        if value in present:
-            continue
-        # Every row of this partition moved to a later partition: leave it empty.
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        part_path = os.path.join(path, f"{partition}={folder}")
-        spark.createDataFrame([], target.drop(partition).schema).write.mode(
-            "overwrite").parquet(part_path)
+        if value not in present:  # every row of this partition moved to another one
+            empty_partition(spark, path, partition, value)
+
+
+def empty_partition(spark: SparkSession, path: str, partition: str, value) -> None:
+    """Leave one partition of the table at ``path`` without rows."""
+    columns = spark.read.parquet(path).drop(partition).schema
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    spark.createDataFrame([], columns).write.mode("overwrite").parquet(os.path.join(path, f"{partition}={folder}"))

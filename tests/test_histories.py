@@ -206,3 +206,17 @@ def test_pairs_of_civs_on_one_team(spark):
     assert {tuple(r)[:3] for r in found} == set(expected)
     for r in found:
         assert tuple(r)[3:] == pytest.approx(expected[tuple(r)[:3]])
+
+
+@pytest.mark.parametrize("week", range(5))
+def test_a_withdrawn_week_leaves_no_trace(spark, tmp_path, week):
+    rng = random.Random(week)
+    rows = [(rng.randrange(20), f"{w} {i}", WEEKS[w]) for w in range(5) for i in range(8)]
+    table = spark.createDataFrame(rows, "k long, v string, file_date date")
+    path, staging = str(tmp_path / "history"), str(tmp_path / "staging")
+    latest = lambda df: history.latest_by_key(df, ["k"], ["file_date"])
+    history.replace_table(latest(table), path, "file_date")
+    without = sorted(latest(table.where(table.file_date != WEEKS[week])).collect())
+    for _ in range(2):
+        history.withdraw_week(spark, table, path, "k", WEEKS[week], staging)
+        assert sorted(spark.read.parquet(path).select("k", "v", "file_date").collect()) == without
