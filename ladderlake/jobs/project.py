@@ -25,7 +25,7 @@ from ladderlake.sinks import land_partitioned, merge_upsert, replace_table, stor
 from ladderlake.sources import ingest
 from ladderlake.sources.ladder import LadderResponses
 from ladderlake.sources.tables import INPUT_SCHEMAS, read_dumps, read_table
-from ladderlake.streaming import ladder
+from ladderlake.streaming import ladder, results
 
 
 def end_to_end_refresh(spark: SparkSession, root: str, env: str = DEFAULT_ENV, as_of: dt.date = DEFAULT_AS_OF,
@@ -96,6 +96,16 @@ def stream_ladder_standings(spark: SparkSession, root: str) -> DataFrame:
     return ladder.current_standings(spark, published)
 
 
+def stream_game_results(spark: SparkSession, root: str) -> DataFrame:
+    """The result of every decided ranked 1v1 game, kept by a stream of match and player files."""
+    run = new_run_dir(spark, "stream-results")
+    landing, published = os.path.join(run, "landing"), os.path.join(run, "published")
+    for dataset, table in (("matches", "match_dumps"), ("players", "player_dumps")):
+        land_partitioned(read_dumps(spark, root, table), os.path.join(landing, dataset), "file_date")
+    results.stream_results(spark, landing, published, os.path.join(run, "checkpoint"))
+    return results.current_results(spark, published)
+
+
 def weekly_player_ratings(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> DataFrame:
     """Rating and deviation of every ranked 1v1 player after each week with a game."""
     layers = Layers(spark, root, env)

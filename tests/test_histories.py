@@ -16,7 +16,9 @@ from ladderlake.ratings import glicko, patches
 from ladderlake.ratings.bradley_terry import centered, fit_log_strengths
 from ladderlake.reports.activity import team_civ_pairs
 from ladderlake.sources.ladder import LadderResponses
+from ladderlake.sources.tables import INPUT_SCHEMAS
 from ladderlake.streaming import ladder as live
+from ladderlake.streaming import results
 
 PAGES = "page_no long, start long, fetched_at timestamp_ntz, body string"
 DAYS = [T0 + dt.timedelta(days=d) for d in range(6)]
@@ -220,3 +222,28 @@ def test_a_withdrawn_week_leaves_no_trace(spark, tmp_path, week):
     for _ in range(2):
         history.withdraw_week(spark, table, path, "k", WEEKS[week], staging)
         assert sorted(spark.read.parquet(path).select("k", "v", "file_date").collect()) == without
+
+
+@pytest.mark.parametrize("files_at_once", [None, 1])
+def test_streamed_results_follow_corrections(spark, tmp_path, files_at_once):
+    """Files of invented games: the second run corrects game 1, decides game 2 and puts game 3 in doubt."""
+    match = lambda g, board, map_, day: {"game_id": g, "leaderboard": board, "map": map_, "ldts": DAYS[day], "rsrc": "r",
+                                         "started_timestamp": T0, "patch": 7}
+    player = lambda g, p, team, won, civ="ash": {"game_id": g, "profile_id": p, "team": team, "winner": won, "civ": civ}
+    pair = lambda g: [player(g, 10.0, 0, True), player(g, 11.0, 1, False, None)]
+    runs = [([match(1, "random_map", "old", 0), match(3, "random_map", "arid", 0), match(4, "team", "arid", 0)],
+             [*pair(1), *pair(1), player(2, 10.0, 0, True), *pair(3), *pair(4), *pair(5)]),
+            ([match(1, "random_map", "new", 2), match(1, "team", "newest", 3), match(2, "random_map", None, 1)],
+             [player(2, 12.0, 1, False), player(3, 13.0, 1, False), *pair(1)])]
+    landing, published, checkpoint = (str(tmp_path / n) for n in ("landing", "published", "checkpoint"))
+    found = []
+    for files in runs:
+        for dataset, table, rows in zip(("matches", "players"), ("match_dumps", "player_dumps"), files):
+            names = spark.createDataFrame([], INPUT_SCHEMAS[table]).columns
+            spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], INPUT_SCHEMAS[table]).repartition(2).write.mode(
+                "append").parquet(f"{landing}/{dataset}")
+        results.stream_results(spark, landing, published, checkpoint, files_at_once)
+        found.append({r.game_id: (r.map, r.winner_id, r.winner_civ, r.loser_id, r.loser_civ)
+                      for r in results.current_results(spark, published).collect()})
+    assert found == [{1: ("old", 10, "ash", 11, None), 3: ("arid", 10, "ash", 11, None)},
+                     {1: ("new", 10, "ash", 11, None), 2: (None, 10, "ash", 12, "ash")}]
