@@ -25,6 +25,14 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*parts)
 
 
+def boxed(docs: DataFrame, **own: Column) -> DataFrame:
+    """The rows as one column ``row`` beside an operator's own columns, so that no names can clash.
+
+    ``select("row.*")`` gives the rows back.
+    """
+    return docs.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in own.items()])
+
+
 def uniform(key: Column, seed: int) -> Column:
     """A seeded pseudo-random long per key, uniform over 0 .. 2**62 - 1."""
     return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 2)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.llm.common import row_key, uniform
+from ladderlake.llm.common import boxed, row_key, uniform
 from ladderlake.llm.wordhash import WORDS_AND_MARKS, chunks, mixed, word_hashes
 from ladderlake.session import cut_lineage
 
@@ -73,7 +73,7 @@ def weigh(docs: DataFrame, labels: DataFrame, id_col: str, text: str) -> DataFra
         for batch in batches:
             for part, data, offsets in chunks(batch, "text"):
                 slots, owner = _features(part, data, offsets)
-                weights = np.bincount(owner, ratio.value[slots], minlength=len(part))
+                weights = np.bincount(owner, ratio.value[slots], minlength=len(part)).astype(float)  # whole numbers if all are empty
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row_key"), part.column(id_col), part.column("good"), part.column("teaches"), pa.array(weights)],
                     names=["row_key", "id", "good", "teaches", "weight"])
@@ -132,5 +132,4 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that the sample holds, with their columns."""
     kept = select(docs, labels, id_col, text).where("kept").select("row_key").distinct()
-    return (docs.withColumn("row_key", row_key(id_col, text)).join(kept, "row_key", "left_semi")
-            .select(*[F.col(c) for c in docs.columns]))
+    return boxed(docs, row_key=row_key(id_col, text)).join(kept, "row_key", "left_semi").select("row.*")

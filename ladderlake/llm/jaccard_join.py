@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.llm.common import WORD, row_key
+from ladderlake.llm.common import WORD, boxed, row_key
 from ladderlake.llm.components import components
 from ladderlake.llm.wordhash import chunks, mixed, shingles, word_hashes
 from ladderlake.session import cut_lineage
@@ -246,8 +246,7 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -
     first = (classes.where("label IS NOT NULL").groupBy("label")
              .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first"))
              .select(F.col("first.row_key").alias("row_key")))
-    keyed = docs.withColumn("row_key", row_key(id_col, text))
-    repeats = keyed.where(F.col(text).rlike(WORD))
+    keyed = boxed(docs, row_key=row_key(id_col, text))
+    repeats = keyed.where(F.col("row")[text].rlike(WORD))
     return (repeats.join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
-            .union(keyed.join(alone, "row_key", "left_semi"))
-            .select(*[F.col(c) for c in docs.columns]))
+            .union(keyed.join(alone, "row_key", "left_semi")).select("row.*"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ladderlake.llm.common import WORD, row_key, uniform
+from ladderlake.llm.common import WORD, boxed, row_key, uniform
 from ladderlake.session import cut_lineage
 
 BUCKETS = 4096
@@ -181,17 +181,22 @@ def source_sizes(ledger: DataFrame) -> dict[str | None, int]:
 
 def mix(docs: DataFrame, weights: list[int], budget: Fraction, most: int, seed: int = 17,
         text: str = "text", source: str = "source") -> DataFrame:
-    """The documents of the mix, each row repeated as often as the mix takes it."""
+    """The documents of the mix, each row repeated as often as the mix takes it.
+
+    ``source`` names a document's source, or is an array of all sources that hold it. A document
+    without any source is never taken.
+    """
     keyed = _keyed(docs, text, source, seed)
     ledger = cut_lineage(keyed.select("pattern", "pick", "size"))
     quotas = source_targets(source_sizes(ledger), weights, budget, most)
     taken = with_copies(keyed, plan_mix(ledger, quotas, most)).where("copies > 0")
-    return (taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-            .select(*[F.col(c) for c in docs.columns]))
+    copies = F.least("copies", F.lit(most)).cast("int")  # documents without words may come out at one more
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def _keyed(docs: DataFrame, text: str, source: str, seed: int) -> DataFrame:
-    return docs.select(
-        *docs.columns, F.array(F.col(source)).alias("pattern"),
-        uniform(row_key(*docs.columns), seed).alias("pick"),
-        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    several = isinstance(docs.schema[source].dataType, T.ArrayType)
+    none = F.array().cast("array<string>")
+    return boxed(docs, pattern=F.array_sort(F.array_distinct(F.coalesce(source, none))) if several else F.array(source),
+                 pick=uniform(row_key(*docs.columns), seed),
+                 size=F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.llm.common import row_key
+from ladderlake.llm.common import boxed, row_key
 from ladderlake.session import cut_lineage
 
 #: Patterns of the known shapes, in reporting order, and the least length of what must match.
@@ -128,18 +128,19 @@ def redact(docs: DataFrame, text: str = "text", owner: str = "source", id_col: s
     """
     hits = (find_spans(docs, text, owner, id_col).where(F.size("spans") > 0)
             .groupBy("row_key").agg(F.first("spans").alias("_spans")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    start, body = F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), F.col("row")[text]
 
     def step(acc: Column, s: Column) -> Column:
         inside = s["start"] < acc["at"]
-        kept = F.col(text).substr(acc["at"] + 1, s["start"] - acc["at"])
+        kept = body.substr(acc["at"] + 1, s["start"] - acc["at"])
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
                         F.when(inside, acc["out"]).otherwise(
                             F.concat(acc["out"], kept, F.lit(marker))).alias("out"))
 
     clean = F.aggregate("_spans", start, step, lambda acc: F.concat(
-        acc["out"], F.col(text).substr(acc["at"] + 1, F.length(text))))
-    joined = docs.withColumn("row_key", row_key(id_col, text)).join(hits, "row_key", "left")
-    joined = joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean))
-    return joined.select(*[F.when(F.col("_spans").isNull(), F.col(c)).otherwise(F.length(text)).alias(c)
-                           if c == length else F.col(c) for c in docs.columns])
+        acc["out"], body.substr(acc["at"] + 1, F.length(body))))
+    joined = boxed(docs, row_key=row_key(id_col, text)).join(hits, "row_key", "left")
+    joined = joined.select("row", "_spans", F.when(F.col("_spans").isNull(), body).otherwise(clean).alias("clean"))
+    new = {text: F.col("clean"), length: F.when(F.col("_spans").isNull(), F.col("row")[length]).otherwise(F.length("clean"))
+           if length in docs.columns else None}
+    return joined.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -303,3 +303,36 @@ def test_empty_tables_give_empty_results(spark):
                link_graph.judge(none.select("doc_id", "text", F.col("text").alias("url")), [], "url", "text", "doc_id"),
                weighted_sampling.fingerprints(none, "doc_id", "text")]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    """Names that the operators use themselves pass through with their values."""
+    names = ["row_key", "size", "pattern", "pick", "copies", "below", "filler", "label", "spans", "row", "clean", "kept"]
+    rng = random.Random(7)
+    texts = [" ".join(words(rng, 40)) for _ in range(12)] + ["password = hunter2hunter2 " + "w " * 9, None, ""]  # a made-up password
+    rows = [(i, t, f"s{i % 2}", *[f"{n} {i}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(i, True) for i in range(len(texts))], "doc_id long, good boolean")
+    for stage in (lambda d: importance.keep_good(d, labels), jaccard_join.keep_one_each, secret_scan.redact,
+                  lambda d: mixing.mix(d, [1], Fraction(3, 2), 2)):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        found = found.collect()
+        assert found
+        for r in found:
+            assert tuple(r)[2:] == rows[r.doc_id][2:]
+
+
+def test_a_document_of_several_sources_counts_for_one_of_them_at_a_time(spark):
+    """Source a holds 100 words and b 60 of them. Both together want 80% of 160 words, so some are taken twice."""
+    rows = [(i, "word " * 10, sources) for i, sources in enumerate([["a"]] * 4 + [["a", "b"]] * 4 + [["b", "a", "b"]] * 2 + [[], None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source array<string>")
+    taken = Counter(r.doc_id for r in mixing.mix(docs, [1], Fraction(4, 5), 2).collect())
+    assert max(taken) < 10 and max(taken.values()) == 2
+    assert abs(10 * sum(taken.values()) - 128) <= 10
+
+
+def test_documents_without_words_stay_within_the_limit(spark):
+    docs = spark.createDataFrame([(i, "a b" if i % 3 else "", "s") for i in range(30)], "doc_id long, text string, source string")
+    taken = Counter(r.doc_id for r in mixing.mix(docs, [1], Fraction(2), 2).collect())
+    assert max(taken.values()) == 2
