@@ -9,6 +9,11 @@ more than the expected scans. Sets just under the boundary stand in both indexes
 across it are found too. How rare a shingle is comes from a count sketch over all documents;
 a poor estimate costs time, not results.
 
+Most of these keys belong to one set alone and link nothing. So bare keys are compared first,
+as 32-bit remainders in buckets that grow in number with the corpus, and leave a bit map of
+those that occur twice. Only keys that hit the map are written with their sets. The map has a
+bit per shingle up to a fixed size; a full one lets more keys through and loses none.
+
 Equal sets form one class. In each inverted list all classes are first compared with one of
 them; what then hangs together needs no further comparison, and only classes
 that are still apart are compared pair by pair. So a group of copies costs its size, not its
@@ -28,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.llm.bitmaps import hits, of_keys, of_repeats
 from ladderlake.llm.common import WORD, boxed, row_key
 from ladderlake.llm.components import components
 from ladderlake.llm.wordhash import chunks, mixed, shingles, word_hashes
@@ -108,47 +114,56 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     light = boundary(counts, percent)
     shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
 
-    def index(batches):
-        counts, seen = shared.value, set()
+    def keys_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that a set is indexed under, and what it holds from each one's shingle on."""
+        counts, size = shared.value, len(tokens)
+        keys, rooms = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+        if 2 < size <= light:
+            few = _rarest(tokens, counts, _margin(size, percent) + 2)
+            keys.append(mixed(np.array([int(a) * 3 + int(b) & (1 << 64) - 1 for a, b in combinations(
+                few.tolist(), 2)], np.uint64)))
+            rooms.append(np.full(len(keys[-1]), size, np.int32))
+        if size * 100 > light * percent and size > 2:
+            keys.append(_rarest(tokens, counts, _margin(size, percent) + 1))
+            rooms.append(size - np.arange(len(keys[-1]), dtype=np.int32))
+        return np.concatenate(keys), np.concatenate(rooms)
+
+    def classes(batches):
+        """(class id, set) of each distinct set of a task, by batch."""
+        seen = set()
         for _, sets in _sets(batches, words):
-            keys, owners, sizes, rooms = [], [], [], []
-            for tokens in sets:
-                size, own, found = len(tokens), _class_id(tokens) if len(tokens) else 0, []
-                if own in seen:  # copies stand once for each task
-                    continue
-                seen.add(own)
-                if 2 < size <= light:
-                    few = _rarest(tokens, counts, _margin(size, percent) + 2)
-                    found.append(mixed(np.array([int(a) * 3 + int(b) & (1 << 64) - 1 for a, b in combinations(
-                        few.tolist(), 2)], np.uint64)))
-                single = size * 100 > light * percent and size > 2
-                if single:
-                    found.append(_rarest(tokens, counts, _margin(size, percent) + 1))
-                if found:
-                    keys += found
-                    n = sum(map(len, found))
-                    owners.append(np.full(n, own, np.int64))
-                    sizes.append(np.full(n, size, np.int32))
-                    rooms.append(np.full(n, size, np.int32))
-                    if alone := len(found[-1]) * single:  # what the set holds from each shingle on
-                        rooms[-1][n - alone:] -= np.arange(alone, dtype=np.int32)
-            if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners)),
-                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(rooms))],
-                    names=["key", "class_id", "size", "room"])
+            new = {own: s for s in sets if len(s) and (own := _class_id(s)) not in seen}
+            seen.update(new)
+            yield new
+
+    twice = of_repeats(bodies, lambda batches: (keys_of(s)[0] for new in classes(batches) for s in new.values()),
+                       int(counts.sum()))
+
+    def index(batches):
+        for new in classes(batches):
+            found = [(own, len(s), *keys_of(s)) for own, s in new.items()]
+            if not found:
+                continue
+            owners, sizes, keys, rooms = zip(*found)
+            each = [len(k) for k in keys]
+            keys = np.concatenate(keys)
+            kept = hits(twice.value, keys)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[kept].view(np.int64)), pa.array(np.repeat(np.array(owners, np.int64), each)[kept]),
+                 pa.array(np.repeat(np.array(sizes, np.int32), each)[kept]), pa.array(np.concatenate(rooms)[kept])],
+                names=["key", "class_id", "size", "room"])
 
     postings = bodies.mapInArrow(index, "key long, class_id long, size int, room int").repartition("key")
     lists = (postings.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
              .where("low < high").select("key", "low"))
-    meeting = cut_lineage(postings.join(lists, "key").distinct())
+    meeting = cut_lineage(postings.join(lists, "key").drop("low").distinct())
 
-    sets = _packed(meeting, bodies, words)
-    labels = sets.select(F.col("class_id").alias("node"), F.col("class_id").alias("label"))
+    labels = cut_lineage(meeting.select(F.col("class_id").alias("node"), F.col("class_id").alias("label")).distinct())
     for seed in (*range(STARS), None):
         apart = _apart(meeting, labels)
         pairs = _all_pairs(apart, percent) if seed is None else _star(apart, seed, percent)
-        links = cut_lineage(_linked(pairs, sets, percent))
+        pairs = cut_lineage(pairs)
+        links = cut_lineage(_linked(pairs, _packed(pairs, bodies, words), percent))
         if not links.isEmpty():
             joined = components(_relabelled(links, labels))
             labels = cut_lineage(labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("to")),
@@ -199,23 +214,22 @@ def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
 
 
-def _packed(meeting: DataFrame, bodies: DataFrame, words: int) -> DataFrame:
-    """(class_id, tokens) of the classes in shared lists.
+def _packed(pairs: DataFrame, bodies: DataFrame, words: int) -> DataFrame:
+    """(class_id, tokens) of the classes in pairs, and of a few others that hit the same bits."""
+    needed = of_keys(pairs.select(F.explode(F.array("a", "b")).alias("key")))
 
-    Sets travel as sorted 32-bit hashes; two sets of a thousand shingles differ in their
-    overlap from the full hashes once in thousands of pairs, by one.
-    """
     def pack(batches):
+        seen = set()
         for _, sets in _sets(batches, words):
             sets = [s for s in sets if len(s)]
+            owners = np.array([_class_id(s) for s in sets], np.int64)
+            new = [i for i in np.flatnonzero(hits(needed.value, mixed(owners.view(np.uint64)))).tolist()
+                   if not (owners[i] in seen or seen.add(owners[i]))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_class_id(s) for s in sets], pa.int64()),
-                 pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())],
+                [pa.array(owners[new]), pa.array([sets[i].tobytes() for i in new], pa.binary())],
                 names=["class_id", "tokens"])
 
-    needed = meeting.select("class_id").distinct()
-    return cut_lineage(bodies.mapInArrow(pack, "class_id long, tokens binary")
-                       .join(needed, "class_id", "left_semi").dropDuplicates(["class_id"]))
+    return bodies.mapInArrow(pack, "class_id long, tokens binary").dropDuplicates(["class_id"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,8 +239,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep, last, left = [], None, None
             for a, x, y in zip(*(batch.column(c) for c in ("a", "x", "y"))):
                 if a != last:
-                    last, left = a, np.frombuffer(x.as_py(), np.uint32)
-                right = np.frombuffer(y.as_py(), np.uint32)
+                    last, left = a, np.frombuffer(x.as_py(), np.uint64)
+                right = np.frombuffer(y.as_py(), np.uint64)
                 at = np.minimum(np.searchsorted(left, right), len(left) - 1)
                 both = int((left[at] == right).sum())
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
