@@ -41,7 +41,7 @@ from ladderlake.session import cut_lineage
 
 SKETCH_BITS = 18
 #: How often the classes of a list are compared with one of them before all pairs still apart are.
-STARS = 1
+STARS = 2
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -154,16 +154,19 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                 names=["key", "class_id", "size", "room"])
 
     postings = bodies.mapInArrow(index, "key long, class_id long, size int, room int").repartition("key")
-    lists = (postings.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-             .where("low < high").select("key", "low"))
-    meeting = cut_lineage(postings.join(lists, "key").drop("low").distinct())
+    whole = F.struct("class_id", "size", "room")  # all columns, so that both uses share one shuffle
+    lists = (postings.groupBy("key").agg(F.min(whole).alias("low"), F.max(whole).alias("high"))
+             .where("low.class_id < high.class_id").select("key"))
+    meeting = cut_lineage(postings.join(lists, "key").distinct())
 
     labels = cut_lineage(meeting.select(F.col("class_id").alias("node"), F.col("class_id").alias("label")).distinct())
     for seed in (*range(STARS), None):
         apart = _apart(meeting, labels)
         pairs = _all_pairs(apart, percent) if seed is None else _star(apart, seed, percent)
         pairs = cut_lineage(pairs)
-        links = cut_lineage(_linked(pairs, _packed(pairs, bodies, words), percent))
+        for kind in (np.uint16, np.uint64):  # short hashes can only add to an overlap: most pairs end there
+            pairs = cut_lineage(_linked(pairs, _packed(pairs, bodies, words, kind), percent, kind))
+        links = pairs
         if not links.isEmpty():
             joined = components(_relabelled(links, labels))
             labels = cut_lineage(labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("to")),
@@ -214,8 +217,12 @@ def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
 
 
-def _packed(pairs: DataFrame, bodies: DataFrame, words: int) -> DataFrame:
-    """(class_id, tokens) of the classes in pairs, and of a few others that hit the same bits."""
+def _packed(pairs: DataFrame, bodies: DataFrame, words: int, kind: type) -> DataFrame:
+    """(class_id, tokens) of the classes in pairs, and of a few others that hit the same bits.
+
+    Tokens are the highest bits of a set's hashes, as many as ``kind`` has, in order.
+    """
+    shift = np.uint64(64 - 8 * np.dtype(kind).itemsize)
     needed = of_keys(pairs.select(F.explode(F.array("a", "b")).alias("key")))
 
     def pack(batches):
@@ -225,22 +232,22 @@ def _packed(pairs: DataFrame, bodies: DataFrame, words: int) -> DataFrame:
             owners = np.array([_class_id(s) for s in sets], np.int64)
             new = [i for i in np.flatnonzero(hits(needed.value, mixed(owners.view(np.uint64)))).tolist()
                    if not (owners[i] in seen or seen.add(owners[i]))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(owners[new]), pa.array([sets[i].tobytes() for i in new], pa.binary())],
-                names=["class_id", "tokens"])
+            tokens = [(sets[i] >> shift).astype(kind).tobytes() for i in new]
+            yield pa.RecordBatch.from_arrays([pa.array(owners[new]), pa.array(tokens, pa.binary())],
+                                             names=["class_id", "tokens"])
 
     return bodies.mapInArrow(pack, "class_id long, tokens binary").dropDuplicates(["class_id"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those (a, b) pairs of classes whose sets are similar enough."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, kind: type) -> DataFrame:
+    """Those (a, b) pairs of classes whose sets are similar enough, as far as their tokens tell."""
     def compare(batches):
         for batch in batches:
             keep, last, left = [], None, None
             for a, x, y in zip(*(batch.column(c) for c in ("a", "x", "y"))):
                 if a != last:
-                    last, left = a, np.frombuffer(x.as_py(), np.uint64)
-                right = np.frombuffer(y.as_py(), np.uint64)
+                    last, left = a, np.frombuffer(x.as_py(), kind)
+                right = np.frombuffer(y.as_py(), kind)
                 at = np.minimum(np.searchsorted(left, right), len(left) - 1)
                 both = int((left[at] == right).sum())
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
