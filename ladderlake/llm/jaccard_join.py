@@ -41,7 +41,7 @@ from ladderlake.session import cut_lineage
 
 SKETCH_BITS = 18
 #: How often the classes of a list are compared with one of them before all pairs still apart are.
-STARS = 2
+STARS = 1
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
