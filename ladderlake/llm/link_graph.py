@@ -72,25 +72,25 @@ def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
     return linked.union(up).union(down).where("source != target AND source != ''").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, keep: float = 0.5, tolerance: float = 1e-3) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, keep: float = 0.5, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank of (kind, host, seed) seeds over (kind, source, target) links.
 
-    Each step passes ``keep`` of every host's score on in equal shares. What is still moving
-    shrinks by that factor, so the number of steps follows from the tolerance alone.
+    Each step passes ``keep`` of what reached a host last on in equal shares. Steps end once
+    every host has got less than ``tolerance`` of its own score in the last one. As hosts pass
+    on all they get, that holds for all later steps too; a host reached for the first time has
+    got all of its score, so the most distant hosts are scored as well.
     """
     shares = links.join(links.groupBy("kind", "source").agg(F.count("*").alias("n")), ["kind", "source"])
     shares = cut_lineage(shares.select("kind", F.col("source").alias("host"), "target", (keep / F.col("n")).alias("share")))
-    moving = cut_lineage(seeds.select("kind", "host", (F.col("seed") * (1 - keep)).alias("score")))
-    steps, left = [moving], 1.0
-    while (left := left * keep) > tolerance:
-        moving = cut_lineage(moving.join(shares, ["kind", "host"])
-                             .groupBy("kind", F.col("target").alias("host"))
-                             .agg(F.sum(F.col("score") * F.col("share")).alias("score")))
-        steps.append(moving)
-    total = steps[0]
-    for step in steps[1:]:
-        total = total.union(step)
-    return total.groupBy("kind", "host").agg(F.sum("score").alias("score"))
+    first = F.col("seed") * (1 - keep)
+    scores = cut_lineage(seeds.select("kind", "host", first.alias("score"), first.alias("moving")))
+    while not scores.where(F.col("moving") > F.col("score") * tolerance).isEmpty():
+        passed = F.col("moving") * F.col("share")
+        moved = (scores.where("moving > 0").join(shares, ["kind", "host"])
+                 .select("kind", F.col("target").alias("host"), passed.alias("score"), passed.alias("moving")))
+        scores = cut_lineage(scores.withColumn("moving", F.lit(0.0)).unionByName(moved)
+                             .groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("moving").alias("moving")))
+    return scores.drop("moving")
 
 
 def judge(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "html",

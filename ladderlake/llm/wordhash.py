@@ -59,11 +59,10 @@ def chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, n
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                kinds: np.ndarray = WORDS, longest: int | None = None) -> tuple[np.ndarray, ...]:
+                kinds: np.ndarray = WORDS) -> tuple[np.ndarray, ...]:
     """A hash per word, where each text's words start among them, and the words' bounds.
 
-    ``kinds`` gives each byte's kind: 0 stands between words, and a change of kind ends one. Words
-    longer than ``longest`` bytes are cut.
+    ``kinds`` gives each byte's kind: 0 stands between words, and a change of kind ends one.
     """
     kind = kinds[data]
     cut = np.ones(len(data) + 1, bool)
@@ -73,11 +72,6 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     begin, end = bounds[:-1], bounds[1:]
     words = kind[begin] != 0
     begin, end = begin[words], end[words]
-    if longest and len(begin):
-        pieces = -(-(end - begin) // longest)
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begin = np.repeat(begin, pieces) + nth * longest
-        end = np.minimum(begin + longest, np.repeat(end, pieces))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(LETTERS[data] * powers(BASE, len(data)), out=sums[1:])
     words = mixed((sums[end] - sums[begin]) * powers(INVERSE, len(data))[begin])

@@ -210,6 +210,24 @@ def test_distrust_runs_to_hosts_that_link_to_blocked_ones(spark):
     assert (rows[5].host, rows[5].path, rows[4].path) == ("", "", "")
 
 
+def test_trust_and_distrust_reach_the_ends_of_long_chains(spark):
+    # a made-up chain of hosts, each linking to the next, from an allowed to a blocked one
+    hosts = ["good.org", *(f"h{i}.com" for i in range(15)), "bad.net"]
+    rules = [link_graph.Rule("allow", "good.org", "/"), link_graph.Rule("block", "bad.net", "/")]
+    ahead = dict(zip(hosts, hosts[1:])) | {"far.com": "h0.com"}
+    pages = spark.createDataFrame([(i, f"http://{h}/", f'<a href="http://{ahead.get(h, h)}/">')
+                                   for i, h in enumerate([*hosts, "far.com", "alone.com"])],
+                                  "page_id long, url string, html string")
+    rows = {r.host: r for r in link_graph.judge(pages, rules).collect()}
+    for i in range(15):
+        own = rows[f"h{i}.com"]
+        assert own.trust == pytest.approx(0.5 ** (i + 2), rel=1e-3)
+        assert own.distrust == pytest.approx(0.5 ** (16 - i), rel=1e-3)
+        assert own.verdict == ("block" if i > 7 else "allow")
+    assert (rows["far.com"].verdict, rows["alone.com"].verdict) == ("block", "allow")
+    assert rows["far.com"].distrust == pytest.approx(0.5 ** 18, rel=1e-3)  # h0.com's goes to both that link to it
+
+
 def test_fingerprints_agree_as_often_as_the_weights_overlap(spark):
     rng = random.Random(3)
     a = words(rng, 300)
@@ -262,9 +280,9 @@ def test_languages_of_unseen_texts(spark):
     keys = segmentation.vocabulary_keys(["▁the", "er", "and", "und", "ch", "th", "ing", "sch"])
     known = spark.createDataFrame([(english, "en"), (german, "de")], "text string, lang string")
     langs, chances = segmentation.train(known, keys)
-    docs = table(spark, ["the stone and the town", "der stein und die stadt", None, "123 !", "the " * 5000]).drop("lang")
+    docs = table(spark, ["the stone and the town", "der stein und die stadt", None, "123 !", "the " * 5000, "the" * 3000]).drop("lang")
     rows = {r.doc_id: r.lang_pred for r in segmentation.identify(docs, langs, chances, keys).collect()}
-    assert rows == {0: "en", 1: "de", 2: "und", 3: "und", 4: "en"}
+    assert rows == {0: "en", 1: "de", 2: "und", 3: "und", 4: "en", 5: "en"}
 
 
 def test_scores_sum_all_segmentations_over_the_whole_vocabulary(spark):
@@ -272,7 +290,7 @@ def test_scores_sum_all_segmentations_over_the_whole_vocabulary(spark):
     long = "abcdefghijklmnopqrstuvwxyzabcd"
     pieces = {"ab", "abcde", "government", "governments", long, *map(chr, range(128))}
     known = {"x": f"government abcde {long}", "y": "govern ment abcdef governed mental"}
-    text = f"governments {long}"
+    text = f"governments {long} {long}governments{long}"  # the last word is longer than any piece
 
     def chance(lang):
         fits = Counter(w[i:j] for w in known[lang].split() for i in range(len(w)) for j in range(i + 1, len(w) + 1))
