@@ -39,22 +39,27 @@ def _race(sample: int) -> str:
     return f"shiftleft(cast({time} * 1000000D AS long), 24) | ((word ^ {level}) & 16777215L)"
 
 
-def fingerprints(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, samples) per row: an array of ``SAMPLES`` numbers, empty without words."""
+def fingerprints(texts: DataFrame, key: str, text: str, within: str | None = None) -> DataFrame:
+    """(key, samples) per row with words: an array of ``SAMPLES`` numbers.
+
+    Where the rows are already partitioned by a column that is the same for all rows of a key,
+    name it as ``within``: it comes first in the result, and nothing is shuffled again.
+    """
+    keys = [within, key] if within else [key]
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SPACE), lambda w: w != "")
     hashes = F.array_sort(F.transform(words, lambda w: F.xxhash64(w)))
     once = lambda value: F.explode(F.array(value))  # keeps an array from being made again per use
-    ends = (texts.select(F.col(key), once(hashes).alias("w")).where("size(w) > 0")
-            .select(key, "w", once(F.expr(
+    ends = (texts.select(*keys, once(hashes).alias("w")).where("size(w) > 0")
+            .select(*keys, "w", once(F.expr(
                 "filter(sequence(1, size(w)), i -> i = size(w) OR w[i - 1] != get(w, i))")).alias("ends")))
-    terms = (ends.select(key, "w", "ends", F.posexplode("ends").alias("i", "end"))
-             .selectExpr(f"`{key}`", "w[end - 1] AS word",
+    terms = (ends.select(*keys, "w", "ends", F.posexplode("ends").alias("i", "end"))
+             .selectExpr(*[f"`{k}`" for k in keys], "w[end - 1] AS word",
                          "ln(cast(end - coalesce(get(ends, i - 1), 0) AS double)) AS log_weight"))
     turns = terms.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // TOGETHER - 1))))
-    won = turns.groupBy(key, "turn").agg(*[F.min(F.expr(_race(i))).alias(f"s{i}") for i in range(TOGETHER)])
+    won = turns.groupBy(*keys, "turn").agg(*[F.min(F.expr(_race(i))).alias(f"s{i}") for i in range(TOGETHER)])
     names = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(16777215)) for i in range(TOGETHER)])
-    rows = won.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("turn", names.alias("names")))).alias("rows"))
-    return rows.select(key, F.flatten("rows.names").alias("samples"))
+    rows = won.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("turn", names.alias("names")))).alias("rows"))
+    return rows.select(*keys, F.flatten("rows.names").alias("samples"))
 
 
 def as_text(samples: Column) -> Column:
