@@ -91,6 +91,8 @@ class Aligner:
             self.a_bytes[i] = token
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
+        #: A space that ends a text: alone, it would be an empty text, which has no pieces.
+        self.last_space = self.b.encode("a ")[len(self.b.encode("a")):]
         self.a_size, self.b_size = (np.array([len(t) for t in own]) for own in (self.a_bytes, self.b_bytes))
         #: Each id as text, followed by what may stand behind it.
         self.written = [b"%d%s" % (i, mark) for own in (self.a_bytes, pieces) for i in range(len(own)) for mark in MARKS]
@@ -121,6 +123,8 @@ class Aligner:
         if not new:
             return
         ids = [list(map(self.a.encode_ordinary, new)), self.b.encode([w[1:] for w in new], num_threads=1)]
+        if " " in words and " " not in self.known:
+            ids[1][new.index(" ")] = list(self.last_space)
         self._drop_unlike(new, ids)
         flat = [np.fromiter(chain.from_iterable(own), np.int64) for own in ids]
         sizes = [size[own] for own, size in zip(flat, (self.a_size, self.b_size))]

@@ -163,5 +163,14 @@ def test_alignment_equals_a_plain_one(spark, frequent):
     assert {r.id: tuple(r)[1:] for r in found} == expected
 
 
+def test_alignment_keeps_texts_that_end_in_one_space(spark):
+    texts = ["word ", "two words ", "é\t ", "日本 "]
+    expected = [(sum(len(a) for a, _ in own), sum(len(b) for _, b in own), len(own)) for own in plain_groups(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = alignment.align(docs, *tokenizer_files()).orderBy("id").collect()
+    assert [(r.n_a, r.n_b, r.n_groups) for r in found] == expected
+    assert all(r.n_a for r in found)
+
+
 def test_alignment_of_nothing(spark):
     assert alignment.align(spark.createDataFrame([], "doc_id long, text string"), *tokenizer_files()).count() == 0
