@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.session import cut_lineage
+from ladderlake.session import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -14,10 +14,10 @@ def components(edges: DataFrame) -> DataFrame:
     In each round a node joins whichever of itself and its neighbours comes first, follows that
     one's own choice, and the edges between joined nodes vanish. The first order is that of the nodes, which joins the
     edges around a smallest node at once; later orders are drawn anew, which makes long chains
-    shrink by a constant factor. Rounds are written to the shared checkpoint folder.
+    shrink by a constant factor. Rounds are written to the shared folder and read again.
     """
-    left = cut_lineage(edges.where("a != b").select("a", "b").union(edges.where("a != b").select("b", "a"))
-                       .distinct())
+    kept = lambda df: stored(df, "components")
+    left = kept(edges.where("a != b").select("a", "b").union(edges.where("a != b").select("b", "a")).distinct())
     labels = left.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
     seed = 0  # as text, it leaves the generated code of all rounds the same
     while not left.isEmpty():
@@ -26,12 +26,12 @@ def components(edges: DataFrame) -> DataFrame:
         joins = (left.groupBy("a").agg(F.min(order("b")).alias("first"))
                  .select("a", F.least(F.col("first"), order("a"))["node"].alias("into")))
         onward = joins.select(F.col("a").alias("into"), F.col("into").alias("next"))
-        joins = cut_lineage(joins.join(onward, "into").select("a", F.col("next").alias("into")))
+        joins = kept(joins.join(onward, "into").select("a", F.col("next").alias("into")))
         to = lambda c: joins.select(F.col("a").alias(c), F.col("into").alias(f"{c}_into"))
         labels = (labels.join(to("label"), "label", "left")
                   .select("node", F.coalesce("label_into", "label").alias("label")))
-        left = cut_lineage(left.join(to("a"), "a").join(to("b"), "b")
-                           .select(F.col("a_into").alias("a"), F.col("b_into").alias("b"))
-                           .where("a != b").distinct())
+        left = kept(left.join(to("a"), "a").join(to("b"), "b")
+                    .select(F.col("a_into").alias("a"), F.col("b_into").alias("b"))
+                    .where("a != b").distinct())
         seed += 1
-    return cut_lineage(labels)
+    return kept(labels)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions import week_start
-from ladderlake.session import cut_lineage
+from ladderlake.session import cut_lineage, stored
 
 START_RATING, START_DEVIATION = 1500.0, 350.0
 #: What a week adds to the square of a deviation.
@@ -78,6 +78,6 @@ def weekly_ratings(dim_match: DataFrame, player_matches: DataFrame) -> DataFrame
     for week in weeks:
         new = rate_week(played.where(F.col("week_start") == F.lit(week)), state, week)
         idle = state.join(played.where(F.col("week_start") == F.lit(week)).select("profile_id"), "profile_id", "left_anti")
-        state = cut_lineage(idle.unionByName(new))
+        state = stored(idle.unionByName(new), "ratings")
         rated = rated.unionByName(state.where(F.col("week_start") == F.lit(week)))
     return rated

@@ -80,6 +80,14 @@ def test_components_of_a_chain(spark):
     assert labels[100] == labels[101] != labels[0]
 
 
+def test_size_estimates_stay_small_over_the_rounds_of_a_long_chain(spark, capsys):
+    edges = spark.range(400).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    components(edges).explain("cost")
+    printed = capsys.readouterr().out
+    assert "sizeInBytes=" in printed
+    assert "E+" not in printed and "EiB" not in printed  # how sizes beyond any real table are written
+
+
 def test_repeated_passages_go_once(spark):
     rng = random.Random(4)
     passage = " ".join(words(rng, 30))
