@@ -21,7 +21,7 @@ SMALLEST, LARGEST = 16, 29  # powers of two: 8 kB to 64 MB
 #: A bucket of keys that are compared together stands for so many expected ones, as a power of two.
 BUCKET = 19
 #: A task passes its keys on after so many.
-HELD = 4_000_000
+HELD = 1_000_000
 
 
 def hits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
