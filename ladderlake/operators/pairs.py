@@ -25,9 +25,10 @@ def opposing_pairs(sides: DataFrame, match: str, team: str, entity: str,
                    entity_condition=None) -> DataFrame:
     """Ordered pairings of entities on different teams of one match.
 
-    Output ``match, entity, opponent, games, wins, opponent_wins, beat`` where ``games``
+    Output ``match, entity, opponent, games, wins, opponent_wins, beat, beat_by`` where ``games``
     counts row pairs, ``wins`` those whose first row won, ``opponent_wins`` those whose
-    second row won and ``beat`` those where the first row won and the second lost.
+    second row won, ``beat`` those where the first row won and the second lost, and
+    ``beat_by`` those where it was the other way round.
     ``entity_condition(a, b)`` may restrict which entity pairs count.
     """
     a = sides.select(F.col(match).alias("_m"), F.col(team).alias("_ta"),
@@ -44,4 +45,5 @@ def opposing_pairs(sides: DataFrame, match: str, team: str, entity: str,
                          (F.col("_na") * F.col("_nb")).alias("games"),
                          (F.col("_wa") * F.col("_nb")).alias("wins"),
                          (F.col("_na") * F.col("_wb")).alias("opponent_wins"),
-                         (F.col("_wa") * F.col("_lb")).alias("beat"))
+                         (F.col("_wa") * F.col("_lb")).alias("beat"),
+                         (F.col("_la") * F.col("_wb")).alias("beat_by"))

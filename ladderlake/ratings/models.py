@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ladderlake.functions import week_start
 from ladderlake.operators.pairs import opposing_pairs, side_counts
 from ladderlake.ratings.bradley_terry import centered, fit_log_strengths, fitted
-from ladderlake.session import cut_lineage
+from ladderlake.session import cut_lineage, stored
 
 ELO_SCALE = 400.0
 SKILL_BASE = 1500.0
@@ -55,13 +55,10 @@ def player_skill_ratings(fact: DataFrame) -> DataFrame:
     sides = side_counts(rows, "match_fk", "team", "player_fk")
     pairs = opposing_pairs(sides, "match_fk", "team", "player_fk")
     # Only pairs with exactly one winner count: the first row beat the second, or lost to it.
-    per_pair = (pairs.groupBy("entity", "opponent")
-                .agg(F.sum("beat").alias("wins"))
-                .join(pairs.groupBy(F.col("opponent").alias("entity"),
-                                    F.col("entity").alias("opponent"))
-                      .agg(F.sum("beat").alias("losses")), ["entity", "opponent"])
-                .withColumn("games", F.col("wins") + F.col("losses"))
-                .where(F.col("games") > 0))
+    per_pair = stored(pairs.groupBy("entity", "opponent")
+                      .agg(F.sum("beat").alias("wins"), F.sum("beat_by").alias("losses"))
+                      .withColumn("games", F.col("wins") + F.col("losses"))
+                      .where(F.col("games") > 0), "pairings")  # the fit and the totals read it
     thetas = centered(fit_log_strengths(per_pair.select(
         F.col("entity").alias("winner"), F.col("opponent").alias("loser"),
         F.col("wins").cast("double").alias("wins"))))

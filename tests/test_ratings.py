@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from ladderlake.ratings.bradley_terry import NotConvergedError, centered, fit_log_strengths
+from ladderlake.ratings.patches import log_strengths
 from ladderlake.reports.approx import approx_top_active_players
 
 RESULTS = "winner string, loser string, wins double"
@@ -47,6 +48,22 @@ def test_an_unfinished_fit_raises(spark):
         fit_log_strengths(results, max_iter=1)
 
 
+def test_one_sided_records_have_an_optimum(spark):
+    results = [("c0", f"c{i}", 1000.0) for i in range(1, 12)] + [(f"c{i}", f"c{i % 11 + 1}", 50.0) for i in range(1, 12)]
+    wins = np.zeros((12, 12))
+    for a, b, n in results:
+        wins[int(a[1:]), int(b[1:])] += n
+    want = {f"c{i}": t for i, t in enumerate(log_strengths(wins)[0])}
+    got = {r.entity: r.theta for r in centered(fit_log_strengths(spark.createDataFrame(results, RESULTS))).collect()}
+    assert got == pytest.approx(want, abs=1e-5)
+
+
+def test_strengths_stay_in_stored_tables(spark):
+    """However many players there are, their strengths never pass through one process."""
+    results = spark.createDataFrame([("a", "b", 3.0), ("b", "a", 1.0)], RESULTS)
+    assert fit_log_strengths(results).inputFiles()
+
+
 def test_most_active_players_stay_within_the_error(spark):
     rng = random.Random(8)
     rows = [int(rng.paretovariate(0.7)) for _ in range(60_000)]
