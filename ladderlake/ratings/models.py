@@ -37,8 +37,8 @@ def civ_strength_ratings(fact: DataFrame, dim_civ: DataFrame) -> DataFrame:
     sides = side_counts(rows, "match_fk", "team", "civ_name")
     pairs = opposing_pairs(sides, "match_fk", "team", "civ_name",
                            entity_condition=lambda a, b: a != b)
-    named = (pairs.groupBy(F.col("entity").alias("winner"), F.col("opponent").alias("loser"))
-             .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins")))
+    named = stored(pairs.groupBy(F.col("entity").alias("winner"), F.col("opponent").alias("loser"))
+                   .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins")), "pairings")  # the fit and the totals read it
     thetas = centered(fit_log_strengths(named.select("winner", "loser",
                                                      F.col("wins").cast("double").alias("wins"))))
     totals = named.groupBy(F.col("winner").alias("civ_name")).agg(

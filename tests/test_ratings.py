@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from ladderlake.ratings.bradley_terry import NotConvergedError, centered, fit_log_strengths
+from ladderlake.ratings.models import civ_strength_ratings, player_skill_ratings
 from ladderlake.ratings.patches import log_strengths
 from ladderlake.reports.approx import approx_top_active_players
 
@@ -64,6 +65,18 @@ def test_strengths_stay_in_stored_tables(spark):
     assert fit_log_strengths(results).inputFiles()
 
 
+def test_games_are_paired_once(spark, tmp_path):
+    """The result reads the stored pairings, not the fact table a second time."""
+    rows = [(f"m{g}", t, f"p{(g + t) % 3}", "xyz"[(g + t) % 3], (g % 4 == 0) == (t == 0)) for g in range(12) for t in (0, 1)]
+    fact_path = str(tmp_path / "fact")
+    spark.createDataFrame(rows, "match_fk string, team int, player_fk string, civ_fk string, winner boolean").write.parquet(fact_path)
+    fact = spark.read.parquet(fact_path)
+    civs = spark.createDataFrame([(c, c.upper()) for c in "xyz"], "civ_pk string, civ_name string")
+    for rated in (civ_strength_ratings(fact, civs), player_skill_ratings(fact)):
+        assert not [f for f in rated.inputFiles() if fact_path in f]
+        assert {(r[0].lower()[-1], r.games) for r in rated.collect()} in ({("x", 8), ("y", 8), ("z", 8)}, {("0", 8), ("1", 8), ("2", 8)})
+
+
 def test_most_active_players_stay_within_the_error(spark):
     rng = random.Random(8)
     rows = [int(rng.paretovariate(0.7)) for _ in range(60_000)]
