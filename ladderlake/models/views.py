@@ -11,6 +11,7 @@ import os
 from pyspark.sql import SparkSession
 
 from ladderlake.models.bronze import MATCH_SOURCE
+from ladderlake.sources.ladder import DOCUMENT
 from ladderlake.sources.tables import MATCH_COLUMNS, PLAYER_COLUMNS
 
 VIEWS = ["raw_matches", "raw_players", "raw_ladder"]
@@ -28,7 +29,9 @@ def publish(spark: SparkSession, landing: str, control: str, env: str) -> list[s
              f"FROM parquet.`{os.path.join(landing, dataset)}` "
              f"WHERE file_date > {bound('load_start_date')} AND file_date <= {bound('load_end_date')}"
              for dataset, columns in (("matches", MATCH_COLUMNS), ("players", PLAYER_COLUMNS))]
-    texts.append(f"SELECT * FROM json.`{os.path.join(landing, 'ladder')}`")
+    # one document per line, read with its declared fields: finding them out would take a pass over all pages
+    texts.append(f"SELECT page.*, page_no FROM (SELECT from_json(value, '{DOCUMENT}') AS page, page_no "
+                 f"FROM text.`{os.path.join(landing, 'ladder')}`)")
     for view, text in zip(VIEWS, texts):
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {text}")
     return VIEWS

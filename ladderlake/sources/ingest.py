@@ -104,7 +104,8 @@ def ingest_ladder_pages(pages: DataFrame, landing: str) -> DataFrame:
     responses = ladder.LadderResponses(pages)
     docs = ladder.landed_documents(responses)
     land_json(docs.select("page_no", "document.*"), landing, "page_no")
-    land_partitioned(responses.landed.select("page_no", "fetched_at"), ladder.fetch_times_path(landing), "page_no")
+    times = responses.landed.select("page_no", "fetched_at", F.current_timestamp().alias("landed_at"))
+    times.write.mode("append").parquet(ladder.fetch_times_path(landing))
     return responses.verdicts.select("page_no", "fetched_at", "accepted", "reason")
 
 
