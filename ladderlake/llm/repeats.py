@@ -5,6 +5,9 @@ To compare only what can match, each such string is assigned to an anchor: the k
 smallest hash inside it. Equal strings have equal anchors at equal offsets. Strings with one
 anchor overlap and form a segment of under ``2 * LEAST`` bytes.
 
+Most anchors occur once. So bare anchors are compared first, as 32-bit remainders, and leave a bit
+map of those that occur again; only segments whose anchor hits the map are shuffled.
+
 Segments that repeat whole are settled by their hash. Where different segments share an
 anchor, one copy of each is compared with those that also share ``LEAST - CLASS + 1`` bytes around
 it, as all strings with the anchor at neighbouring offsets do. There a suffix array is scanned with
@@ -31,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ladderlake.llm.bitmaps import hits, of_repeats
 from ladderlake.llm.common import row_key
 from ladderlake.llm.wordhash import BASE, INVERSE, chunks, mixed, powers
 from ladderlake.session import cut_lineage
@@ -43,6 +47,8 @@ CLASS = 13
 PART = 20_000
 #: Equal segments in about so many bytes of text are put together before they are shuffled.
 SLAB = 32_000_000
+#: About so many bytes of text have one segment.
+SPACING = 20
 _values = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -117,13 +123,25 @@ def _slab(docs: pa.Table, owner: np.ndarray, segments: list[np.ndarray]) -> pa.R
         names=["id", "row_key", "start", "length", "offset", "segment", "anchor", "others"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The anchors of all segments, spread evenly: as smallest hashes they are small numbers."""
+    for batch in batches:
+        for _, data, offsets in chunks(batch, "text"):
+            for i in np.flatnonzero(np.diff(offsets) >= LEAST).tolist():
+                yield mixed(_segments(data[offsets[i]:offsets[i + 1]])[3])
+
+
+def _cut(batches: Iterator[pa.RecordBatch], again: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The segments whose anchors hit the map ``again``, by slabs of text."""
     docs, owners, found, held, size = [], [], [], 0, 0
     for batch in batches:
         for part, data, offsets in chunks(batch, "text"):
             for i in np.flatnonzero(np.diff(offsets) >= LEAST).tolist():
-                found.append(_segments(data[offsets[i]:offsets[i + 1]]))
-                owners.append(np.full(len(found[-1][0]), held + i))
+                segments = _segments(data[offsets[i]:offsets[i + 1]])
+                kept = hits(again, mixed(segments[3]))
+                if kept.any():
+                    found.append([c[kept] for c in segments])
+                    owners.append(np.full(len(found[-1][0]), held + i))
             docs.append(part.select(["id", "row_key"]))
             held, size = held + len(part), size + len(data)
             if found and size >= SLAB:
@@ -207,7 +225,9 @@ def repeated_spans(docs: DataFrame, most: int = PART) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     place = F.struct("id", "row_key", "start")
     anchor, segment = Window.partitionBy("anchor"), Window.partitionBy("anchor", "segment")
-    segments = docs.mapInArrow(_cut, f"id {kind}, row_key long, start long, length long, offset long, segment long, "
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    twice = of_repeats(docs.select("text"), _anchors, size // SPACING)
+    segments = docs.mapInArrow(lambda batches: _cut(batches, twice.value), f"id {kind}, row_key long, start long, length long, offset long, segment long, "
                                      "anchor long, others array<struct<row_key: long, start: long>>")
     again = cut_lineage(
         segments.withColumn("n", F.count("*").over(anchor))
@@ -226,16 +246,12 @@ def repeated_spans(docs: DataFrame, most: int = PART) -> DataFrame:
                 .mapInArrow(_compare, f"row_key long, start long, length long, id {kind}, string binary"))
 
     differing = again.where("mixed AND is_first")
-    spans = whole.union(compared(differing.where("deals = 1")).select("row_key", "start", "length"))
-    dealt = differing.where("deals > 1")
-    if dealt.isEmpty():
-        return spans
-    found = cut_lineage(compared(dealt))
-    firsts = (found.where("string IS NOT NULL").groupBy("string")  # one row per part at most
-              .agg(F.min(place).alias("first"), F.collect_list(place).alias("places")))
-    across = (firsts.select(F.explode(F.filter("places", lambda p: p != F.col("first"))).alias("p"))
-              .select("p.row_key", "p.start", F.lit(LEAST).cast("long").alias("length")))
-    return spans.union(found.where("string IS NULL").select("row_key", "start", "length")).union(across)
+    # a document's stretches from within the parts, and the first places of one string in each part
+    dealt = (compared(differing.where("deals > 1")).groupBy("string", F.expr("if(string IS NULL, row_key, NULL)"))
+             .agg(F.min(place).alias("first"), F.collect_list(F.struct("id", "row_key", "start", "length")).alias("places")))
+    later = lambda p: F.col("string").isNull() | (F.struct(p["id"], p["row_key"], p["start"]) != F.col("first"))
+    return (whole.union(compared(differing.where("deals = 1")).select("row_key", "start", "length"))
+            .union(dealt.select(F.explode(F.filter("places", later)).alias("p")).select("p.row_key", "p.start", "p.length")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", most: int = PART) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ladderlake.llm import (binary_index, bpe, importance, jaccard_join, link_graph, mixing, repeats,
+from ladderlake.llm import (binary_index, bitmaps, bpe, importance, jaccard_join, link_graph, mixing, repeats,
                             secret_scan, segmentation, weighted_sampling)
 from ladderlake.llm.components import components
 from ladderlake.llm.lexicon import Lexicon, compile_lexicon
@@ -134,6 +134,18 @@ def test_strings_around_a_very_common_line_are_dealt_into_parts():
     assert max(Counter((r["core"], r["part"]) for r in rows).values()) <= 30
 
 
+def test_only_segments_whose_anchors_occur_again_are_compared(spark):
+    draw = random.Random(8)  # made-up letters
+    letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    line = letters(300)
+    docs = pa.RecordBatch.from_pylist([{"id": i, "row_key": i, "text": text}
+                                       for i, text in enumerate([letters(9000), line, letters(9000), f"{line}."])])
+    rows = spark.createDataFrame([(t,) for t in docs.column("text").to_pylist()], "text string")
+    again = bitmaps.of_repeats(rows, repeats._anchors, 1000).value
+    owners = Counter(r["id"] for batch in repeats._cut(iter([docs]), again) for r in batch.to_pylist())
+    assert owners[1] > 5 and owners[0] + owners[2] < 50  # of about 900; a map lets a few others pass
+
+
 def test_rows_that_repeat_exactly_count_as_one_document(spark):
     text = " ".join(words(random.Random(6), 40))
     docs = spark.createDataFrame([(1, text), (1, text), (2, f"{text} end")], "doc_id long, text string").coalesce(1)
