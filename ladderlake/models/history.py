@@ -12,7 +12,7 @@ from ladderlake.functions import epoch_to_timestamp, surrogate_key
 from ladderlake.models.silver import UNKNOWN_COUNTRY
 from ladderlake.operators.dedup import latest_by_key
 from ladderlake.operators.joins import lookup_with_default
-from ladderlake.session import cut_lineage
+from ladderlake.session import cut_lineage, stored
 from ladderlake.sinks import empty_partition, merge_upsert, replace_table
 from ladderlake.sources.ladder import LADDER_SOURCE, RESPONSE_KEY, LadderResponses
 
@@ -107,7 +107,12 @@ def withdraw_week(spark: SparkSession, rows: DataFrame, path: str, key: str, wee
     Keys whose row came from that week go back to their row of the latest other week in ``rows``, all
     weekly rows that the history was built from, or vanish. Withdrawing a week again changes nothing.
     """
-    held = spark.read.parquet(path).where(F.col("file_date") == F.lit(week)).select(key)
-    others = rows.where(F.col("file_date") != F.lit(week)).join(held, key, "left_semi")
+    mark = F.xxhash64(key).alias("_mark")
+    held = spark.read.parquet(path).where(F.col("file_date") == F.lit(week)).select(mark)
+    others = rows.where((F.col("file_date") != F.lit(week)) & F.col(key).isNotNull())
+    # Few keys stand in several weeks. Hashes find them, so whole rows need no shuffle; a key that only
+    # shares its hash with one of them gets the row that it has.
+    again = stored(others.select(mark).join(held, "_mark", "left_semi").distinct(), "again")
+    others = others.select("*", mark).join(again, "_mark", "left_semi").drop("_mark")
     merge_upsert(spark, latest_by_key(others, [key], ["file_date"]), path, key, staging, "file_date")
     empty_partition(spark, path, "file_date", week)  # what is left there has no other week

@@ -224,6 +224,29 @@ def test_a_withdrawn_week_leaves_no_trace(spark, tmp_path, week):
         assert sorted(spark.read.parquet(path).select("k", "v", "file_date").collect()) == without
 
 
+def test_withdrawing_a_week_shuffles_no_rows_of_other_keys(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    name = lambda: f"{rng.getrandbits(128):032x}"  # made-up keys
+    again = name()
+    rows = [(name(), WEEKS[w]) for w in range(2) for _ in range(3000)] + [(again, WEEKS[0]), (again, WEEKS[1])]
+    table = spark.createDataFrame(rows, "k string, file_date date")
+    path, plans = str(tmp_path / "history"), []
+    history.replace_table(history.latest_by_key(table, ["k"], ["file_date"]), path, "file_date")
+
+    def upsert(spark, batch, *_):
+        assert [tuple(r) for r in batch.collect()] == [(again, WEEKS[0])]
+        plans.append(batch._jdf.queryExecution().sparkPlan().toString())
+
+    monkeypatch.setattr(history, "merge_upsert", upsert)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than a week's keys
+    try:
+        history.withdraw_week(spark, table, path, "k", WEEKS[1], str(tmp_path / "staging"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 @pytest.mark.parametrize("files_at_once", [None, 1])
 def test_streamed_results_follow_corrections(spark, tmp_path, files_at_once):
     """Files of invented games: the second run corrects game 1, decides game 2 and puts game 3 in doubt."""
