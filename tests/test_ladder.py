@@ -115,3 +115,11 @@ def test_rank_total_and_offsets(spark):
     df = spark.createDataFrame([('{"rankTotal": 264.0}',), ('{"rankTotal": "x"}',), ("oops",)],
                                "body string")
     assert [r[0] for r in df.select(ladder.rank_total("body")).collect()] == [264, None, None]
+
+
+def test_pages_are_checked_once_for_all_tables(spark):
+    pages = spark.createDataFrame([(0, T0, 1, page([member()], [stat()]))],
+                                  "page_no long, fetched_at timestamp_ntz, start long, body string")
+    responses = ladder.LadderResponses(pages)
+    assert [r.page_no for r in responses.landed.collect()] == [0]
+    assert "Generate" not in responses.landed._jdf.queryExecution().optimizedPlan().toString()
