@@ -14,10 +14,10 @@ as 32-bit remainders in buckets that grow in number with the corpus, and leave a
 those that occur twice. Only keys that hit the map are written with their sets. The map has a
 bit per shingle up to a fixed size; a full one lets more keys through and loses none.
 
-Equal sets form one class. In each inverted list all classes are first compared with one of
-them; what then hangs together needs no further comparison, and only classes
-that are still apart are compared pair by pair. So a group of copies costs its size, not its
-square, and no link between components is lost.
+Equal sets form one class. In each long inverted list all classes are first compared with a few of
+them; what then hangs together needs no further comparison, and those still apart are compared with
+more, until the few that are left are compared pair by pair. No pair is compared twice. So a group of
+near copies costs its size, not its square, and no link between components is lost.
 
 Defined results: a text that is null or without words has no shingles and links with nothing;
 repeated rows and ids are linked by their texts; an empty table gives an empty result.
@@ -40,8 +40,8 @@ from ladderlake.llm.wordhash import chunks, mixed, shingles, word_hashes
 from ladderlake.session import cut_lineage
 
 SKETCH_BITS = 18
-#: How often the classes of a list are compared with one of them before all pairs still apart are.
-STARS = 1
+#: With how many of its classes a long list is compared first, and how many times as many each time after.
+FIRST_CENTRES, MORE_CENTRES = 4, 16
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -159,27 +159,44 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
              .where("low.class_id < high.class_id").select("key"))
     meeting = cut_lineage(postings.join(lists, "key").distinct())
 
+    holders = measured.where("class_id IS NOT NULL").groupBy("class_id").agg(F.min("row_key").alias("row_key"))
+    holders = cut_lineage(holders)
+    keyed = texts.select("row_key", "text")
     labels = cut_lineage(meeting.select(F.col("class_id").alias("node"), F.col("class_id").alias("label")).distinct())
-    for seed in (*range(STARS), None):
-        apart = _apart(meeting, labels)
-        pairs = _all_pairs(apart, percent) if seed is None else _star(apart, seed, percent)
-        pairs = cut_lineage(pairs)
-        for kind in (np.uint16, np.uint64):  # short hashes can only add to an overlap: most pairs end there
-            pairs = cut_lineage(_linked(pairs, _packed(pairs, bodies, words, kind), percent, kind))
+    apart, compared = meeting.withColumn("label", F.col("class_id")), None
+    longest = meeting.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    for centres in _centres(longest):
+        pairs = _all_pairs(apart, percent) if centres is None else _stars(apart, centres, percent)
+        pairs = cut_lineage(pairs.join(compared, ["a", "b"], "left_anti") if compared else pairs)
+        compared = compared.union(pairs) if compared else pairs
         links = pairs
+        for kind in (np.uint16, np.uint64):  # short hashes can only add to an overlap: most pairs end there
+            links = cut_lineage(_linked(links, _packed(links, keyed, holders, words, kind), percent, kind))
         if not links.isEmpty():
-            joined = components(_relabelled(links, labels))
-            labels = cut_lineage(labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("to")),
-                                             "label", "left")
-                                 .select("node", F.coalesce("to", "label").alias("label")))
+            joined = components(_relabelled(links, labels)).select(F.col("node").alias("label"), F.col("label").alias("to"))
+            renamed = lambda df: (df.join(joined, "label", "left").withColumn("label", F.coalesce("to", "label"))
+                                  .select(df.columns))
+            labels = cut_lineage(renamed(labels))
+            if centres is not None:
+                apart = _apart(renamed(apart))
     return (measured.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select("row_key", "id", "n_shingles", "class_id",
                     F.coalesce("label", "class_id").alias("label")))
 
 
-def _apart(meeting: DataFrame, labels: DataFrame) -> DataFrame:
-    """The (key, class_id, size, room, label) rows of lists that hold more than one label."""
-    rows = meeting.join(labels.withColumnRenamed("node", "class_id"), "class_id")
+def _centres(longest: int) -> list[int | None]:
+    """With how many of its classes each list is compared in turn; None stands for all of them.
+
+    Each comparison leaves few classes outside the large groups, so the next one can afford more.
+    """
+    steps = []
+    while FIRST_CENTRES * MORE_CENTRES ** (len(steps) + 1) <= longest:
+        steps.append(FIRST_CENTRES * MORE_CENTRES ** len(steps))
+    return [*steps, None]
+
+
+def _apart(rows: DataFrame) -> DataFrame:
+    """The rows of lists that hold more than one label."""
     lists = rows.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h")
     return cut_lineage(rows.join(lists.select("key"), "key", "left_semi"))
 
@@ -194,21 +211,31 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return most * (100 + percent) >= (F.col(f"{x}size") + F.col(f"{y}size")) * percent
 
 
-def _star(apart: DataFrame, seed: int, percent: int) -> DataFrame:
-    """Pairs of one class of each list with the others: the smallest, then ones drawn by ``seed``."""
-    place = F.xxhash64("class_id", F.lit(str(seed))) if seed else F.col("size").cast("long")
-    drawn = F.min(F.struct(place.alias("place"), "class_id", "size", "room", "label")).alias("x")
-    return (apart.join(apart.groupBy("key").agg(drawn), "key")
-            .where((F.col("label") != F.col("x.label")) & _may_link("", "x.", percent))
-            .select(F.col("x.class_id").alias("a"), F.col("class_id").alias("b")).distinct())
+def _pairs(x: DataFrame, y: DataFrame, percent: int, *more: Column) -> DataFrame:
+    """The (a, b) pairs of classes, a < b, that meet in a list, are apart and may link."""
+    met = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & _may_link("x.", "y.", percent)
+    for condition in more:
+        met &= condition
+    return (x.alias("x").join(y.alias("y"), met)
+            .select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b"))
+            .distinct())
+
+
+def _stars(apart: DataFrame, centres: int, percent: int) -> DataFrame:
+    """Pairs of up to ``centres`` classes of each list with the others.
+
+    Which ones depends on the class alone, so that lists of the same classes choose the same.
+    """
+    place = F.xxhash64("class_id", F.lit(centres))
+    chosen = (apart.groupBy("key", F.pmod(place, F.lit(centres)).alias("slot"))
+              .agg(F.min(F.struct(place.alias("place"), "class_id", "size", "room", "label")).alias("c"))
+              .select("key", "c.class_id", "c.size", "c.room", "c.label"))
+    return _pairs(apart, chosen, percent)
 
 
 def _all_pairs(apart: DataFrame, percent: int) -> DataFrame:
     """All pairs of a list's classes that are still apart."""
-    x, y = apart.alias("x"), apart.alias("y")
-    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class_id") < F.col("y.class_id"))
-                   & (F.col("x.label") != F.col("y.label")) & _may_link("x.", "y.", percent))
-            .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct())
+    return _pairs(apart, apart, percent, F.col("x.class_id") < F.col("y.class_id"))
 
 
 def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -217,26 +244,32 @@ def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
 
 
-def _packed(pairs: DataFrame, bodies: DataFrame, words: int, kind: type) -> DataFrame:
+def _packed(pairs: DataFrame, texts: DataFrame, holders: DataFrame, words: int, kind: type) -> DataFrame:
     """(class_id, tokens) of the classes in pairs, and of a few others that hit the same bits.
 
-    Tokens are the highest bits of a set's hashes, as many as ``kind`` has, in order.
+    Tokens are the highest bits of a set's hashes, as many as ``kind`` has, in order. They are made
+    anew from one text of each class, which ``holders`` names.
     """
     shift = np.uint64(64 - 8 * np.dtype(kind).itemsize)
-    needed = of_keys(pairs.select(F.explode(F.array("a", "b")).alias("key")))
+    classes = pairs.select(F.explode(F.array("a", "b")).alias("class_id"))
+    needed = of_keys(holders.join(classes, "class_id", "left_semi").select(F.col("row_key").alias("key")))
+
+    def held(batches):
+        for batch in batches:
+            keys = batch.column("row_key").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(hits(needed.value, mixed(keys))))
 
     def pack(batches):
         seen = set()
-        for _, sets in _sets(batches, words):
-            sets = [s for s in sets if len(s)]
-            owners = np.array([_class_id(s) for s in sets], np.int64)
-            new = [i for i in np.flatnonzero(hits(needed.value, mixed(owners.view(np.uint64)))).tolist()
-                   if not (owners[i] in seen or seen.add(owners[i]))]
-            tokens = [(sets[i] >> shift).astype(kind).tobytes() for i in new]
-            yield pa.RecordBatch.from_arrays([pa.array(owners[new]), pa.array(tokens, pa.binary())],
-                                             names=["class_id", "tokens"])
-
-    return bodies.mapInArrow(pack, "class_id long, tokens binary").dropDuplicates(["class_id"])
+        for _, sets in _sets(held(batches), words):
+            new = {own: s for s in sets if len(s) and (own := _class_id(s)) not in seen}
+            seen.update(new)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(new), pa.int64()),
+                 pa.array([(s >> shift).astype(kind).tobytes() for s in new.values()], pa.binary())],
+                names=["class_id", "tokens"])
+
+    return texts.mapInArrow(pack, "class_id long, tokens binary").dropDuplicates(["class_id"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int, kind: type) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -270,6 +271,24 @@ def test_texts_that_share_only_a_common_line_stay_apart(spark):
     assert labels[60] == labels[61]
 
 
+def test_a_group_of_near_copies_costs_less_than_all_its_pairs(spark, monkeypatch):
+    """Made-up texts with three of 21 places changed; those that share two changes are similar."""
+    base = [f"w{i}" for i in range(7 * 21)]
+    texts = [" ".join(f"new{w}" if i % 7 == 3 and i // 7 in places else w for i, w in enumerate(base))
+             for places in combinations(range(21), 3)]
+    compared, linked = [], jaccard_join._linked
+
+    def counted(pairs, sets, percent, kind):
+        if kind is np.uint16:  # each pair passes here first
+            compared.append(pairs.count())
+            assert sum(compared) < len(texts) ** 2 / 2 / 3
+        return linked(pairs, sets, percent, kind)
+
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    labels = {r.label for r in jaccard_join.jaccard_classes(table(spark, texts)).collect()}
+    assert len(labels) == 1 and compared
+
+
 def test_nearest_vectors(spark):
     rng = np.random.RandomState(1)
     x = rng.normal(size=(400, 16)) * rng.uniform(0.5, 2, size=(400, 1))
