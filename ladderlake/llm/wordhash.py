@@ -16,7 +16,7 @@ BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 2**64)
 SPACES = [9, 10, 11, 12, 13, 32]
 #: Texts are taken together up to about so many bytes.
-CHUNK = 2_000_000
+CHUNK = 500_000
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole output."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderlake.llm import (binary_index, bitmaps, bpe, importance, jaccard_join, link_graph, mixing, repeats,
-                            secret_scan, segmentation, weighted_sampling)
+                            secret_scan, segmentation, weighted_sampling, wordhash)
 from ladderlake.llm.components import components
 from ladderlake.llm.lexicon import Lexicon, compile_lexicon
 
@@ -289,6 +290,16 @@ def test_a_group_of_near_copies_costs_less_than_all_its_pairs(spark, monkeypatch
     assert len(labels) == 1 and compared
 
 
+def test_hashing_words_takes_little_memory_beside_its_texts():
+    batch = pa.RecordBatch.from_pydict({"text": ["stone river cloud " * 50] * 5000})
+    tracemalloc.start()
+    n = sum(len(wordhash.word_hashes(data, offsets)[0]) for _, data, offsets in wordhash.chunks(batch, "text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 150 * 5000
+    assert peak < 30_000_000
+
+
 def test_nearest_vectors(spark):
     rng = np.random.RandomState(1)
     x = rng.normal(size=(400, 16)) * rng.uniform(0.5, 2, size=(400, 1))
