@@ -8,7 +8,6 @@ import re
 import tracemalloc
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -273,10 +272,10 @@ def test_texts_that_share_only_a_common_line_stay_apart(spark):
 
 
 def test_a_group_of_near_copies_costs_less_than_all_its_pairs(spark, monkeypatch):
-    """Made-up texts with three of 21 places changed; those that share two changes are similar."""
-    base = [f"w{i}" for i in range(7 * 21)]
-    texts = [" ".join(f"new{w}" if i % 7 == 3 and i // 7 in places else w for i, w in enumerate(base))
-             for places in combinations(range(21), 3)]
+    """Made-up texts: half have one word of their own, half have four, are shorter and resemble only the first half."""
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"own{n}{w}" if i in ([20, 60, 100, 140] if n % 2 else [20]) else w
+                      for i, w in enumerate(base[:198 if n % 2 else 200])) for n in range(120)]
     compared, linked = [], jaccard_join._linked
 
     def counted(pairs, sets, percent, kind):
