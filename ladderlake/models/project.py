end_to_end_refresh: report the checks of the load, don't run them again

Symptom: The last stage ran all thirty data checks over the stored star, right after the load had run and recorded the same checks table by table.
Evidence: On 0.08 GB of input the run read 48.2 million rows and shuffled 724 MB; the report alone read 14.1 million of them in 30 scans and shuffled 124 MB.
Fix: quality_report takes the results that the load recorded for these tables and reports those. Without them it runs the checks as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2638 -> 2040 s, shuffle 6.50 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 10.27 -> 6.52 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 9568 -> 8141 s, shuffle 44.95 -> 37.18 GB, spill 7.17 -> 7.69 GB, read 60.77 -> 38.76 GB, longest task 228 -> 79 s, peak JVM execution memory of a task 1409 -> 1141 MB; with hot keys, at 1 GB of input CPU 2094 -> 1825 s, shuffle 6.32 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 6.42 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.audits.landing import match_row_invalid, player_row_invalid
 from ladderlake.models.layers import DEFAULT_AS_OF, DEFAULT_ENV, LandedLayers
-from ladderlake.models.pipeline import STAR_TABLES, load_star
+from ladderlake.models.pipeline import STAR_TABLES, load_star, stored_checks
 from ladderlake.operators.filters import load_bounds
 from ladderlake.plans.requests import END_BACKDATE_DAYS, START_BACKDATE_DAYS
 from ladderlake.quality.report import quality_report
@@ -72,7 +72,8 @@ def run(spark: SparkSession, root: str, store: str, env: str = DEFAULT_ENV,
     items["star"] = warehouse.read("fact_player_matches").count()
 
     checks = os.path.join(store, "checks")
-    replace_table(quality_report({name: warehouse.read(name) for name in STAR_TABLES}, as_of), checks)
+    replace_table(quality_report({name: warehouse.read(name) for name in STAR_TABLES}, as_of,
+                                 stored_checks(spark, warehouse.root)), checks)
     failed = spark.read.parquet(checks).where(F.col("status") == "fail")
     items["checks"] = failed.count()
     if items["checks"]:

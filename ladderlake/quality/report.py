@@ -94,13 +94,20 @@ def unmapped_countries(player_stats: DataFrame) -> DataFrame:
             .select("profile_id", "statgroup_id", "gaming_name", "country_code"))
 
 
-def quality_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    """All thirty checks: ``table_name, column_name, check_name, failures, status``."""
+def quality_report(tables: Mapping[str, DataFrame], as_of: dt.date, recorded: DataFrame | None = None) -> DataFrame:
+    """All thirty checks: ``table_name, column_name, check_name, failures, status``.
+
+    A load runs each table's checks as soon as the table is written, and records them. Given as
+    ``recorded``, its results for ``tables`` are reported, and the tables aren't read again.
+    """
     missing = {t for t, _ in KEY_COLUMNS + DURATION_COLUMNS + DATE_COLUMNS} | set(FRESHNESS_TABLES)
     missing -= set(tables)
     if missing:
         raise KeyError(f"quality report needs tables {sorted(missing)}")
-    return checks_report(tables, as_of)
+    if recorded is None:
+        return checks_report(tables, as_of)
+    return recorded.where(F.col("table_name").isin(*tables)).select(
+        "table_name", "column_name", "check_name", "failures", "status")
 
 
 def checks_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame | None:
