withdraw_week: choose newest rows only among resent keys

Symptom: Building the two weekly histories shuffled and sorted every row whole, to choose the newest row of each key, though few keys are sent again in a later week.
Evidence: On 0.08 GB of input the run shuffled 945 MB, 198 MB of it for this choice; one task sorted 101 MB.
Fix: Hashes of the keys are counted first. Rows whose key comes once go straight to the history; only the rest are grouped, and the week is withdrawn with those alone. The repeated hashes are sent to every task while there are a million at most; beyond that all rows are grouped as before, at the cost of the extra count.
Effect: at 1 GB of input CPU 1948 -> 1432 s, shuffle 11.06 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.65 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8273 -> 6362 s, shuffle 68.52 -> 55.80 GB, spill 2.96 -> 3.26 GB, read 21.41 -> 21.67 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1566 -> 2030 s, shuffle 11.36 -> 9.79 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.85 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -77,11 +77,14 @@ def withdraw_week(spark: SparkSession, root: str, env: str = DEFAULT_ENV, week:
                   .select(F.lit(name).alias("table_name"), "*") for name in [*HISTORIES, *BUILT_ON_HISTORIES]]
         return cut_lineage(reduce(DataFrame.unionByName, counts))
 
+    resent = {}
     for name, key in HISTORIES.items():
-        replace_table(latest_by_key(layers.table(name), [key], ["file_date"]), path(name), "file_date")
+        single, resent[name] = history.split_resent(layers.table(name), key)
+        newest = latest_by_key(resent[name], [key], ["file_date"])
+        replace_table(single.unionByName(newest), path(name), "file_date")
     before = per_week("rows_before")
     for name, key in HISTORIES.items():
-        history.withdraw_week(spark, layers.table(name), path(name), key, week, path("_staging"))
+        history.withdraw_week(spark, resent[name], path(name), key, week, path("_staging"))
     count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     return before.join(per_week("rows_after"), ["table_name", "file_date"], "full").select(
         "table_name", "file_date", count("rows_before"), count("rows_after"))

@@ -23,6 +23,9 @@ PLAYER_HISTORY_COLUMNS = ["player_pk", "profile_id", "gaming_name", "country_cod
                           "wins", "losses", "current_rank", "current_rating", "last_match_date", "valid_from",
                           "valid_to", "is_current"]
 
+#: Hashes of keys that are sent to every task at most, 8 bytes each.
+MOST_RESENT = 1_000_000
+
 
 def player_observations(responses: LadderResponses) -> DataFrame:
     """(profile_id, fetched_at, seen): each player as seen in each fetch, ``seen`` holding what is tracked.
@@ -79,6 +82,22 @@ def add_weeks(spark: SparkSession, late: DataFrame, path: str, key: str, staging
     merge_upsert(spark, kept, path, key, staging, "file_date")
 
 
+def split_resent(rows: DataFrame, key: str, most: int = MOST_RESENT) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key stands in no other row, and the rest, from which each key's newest row is still to be chosen.
+
+    Few keys are sent again in a later week. Hashes find them, so the rows of all others need no shuffle. A
+    key that only shares its hash with another one is among the rest, and so are all rows if more than
+    ``most`` hashes repeat: then they are too many to send to every task.
+    """
+    mark = F.xxhash64(key).alias("_mark")
+    repeated = stored(rows.groupBy(mark).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_mark"), "repeated")
+    if repeated.count() > most:
+        return rows.where(F.lit(False)), rows
+    marked, repeated = rows.select("*", mark), F.broadcast(repeated)
+    return (marked.join(repeated, "_mark", "left_anti").drop("_mark"),
+            stored(marked.join(repeated, "_mark", "left_semi").drop("_mark"), "resent"))
+
+
 def _per_week(spark: SparkSession, path: str, name: str) -> DataFrame:
     return cut_lineage(spark.read.parquet(path).groupBy("file_date").agg(F.count(F.lit(1)).alias(name)))
 
@@ -104,8 +123,9 @@ def backfill(spark: SparkSession, rows: DataFrame, dumps: DataFrame, key: str, p
 def withdraw_week(spark: SparkSession, rows: DataFrame, path: str, key: str, week: dt.date, staging: str) -> None:
     """Take a week out of the history at ``path``, as if it had never landed.
 
-    Keys whose row came from that week go back to their row of the latest other week in ``rows``, all
-    weekly rows that the history was built from, or vanish. Withdrawing a week again changes nothing.
+    Keys whose row came from that week go back to their row of the latest other week in ``rows``, or vanish.
+    ``rows`` are the weekly rows that the history was built from; those of keys with a single row may be
+    missing. Withdrawing a week again changes nothing.
     """
     mark = F.xxhash64(key).alias("_mark")
     held = spark.read.parquet(path).where(F.col("file_date") == F.lit(week)).select(mark)

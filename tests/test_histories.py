@@ -247,6 +247,24 @@ def test_withdrawing_a_week_shuffles_no_rows_of_other_keys(spark, tmp_path, monk
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
 
 
+@pytest.mark.parametrize("most", [100, 0])
+def test_only_rows_of_resent_keys_are_shuffled_for_a_history(spark, tmp_path, most):
+    """Keys sent once, twice, twice in one week and without a value; ``most`` is over or under their number."""
+    sent = [(1, "a", 0), (2, "b", 1), (3, "c", 0), (3, "d", 2), (4, "e", 1), (4, "e", 1), (None, "f", 0), (None, "g", 1)]
+    table = spark.createDataFrame([(k, v, WEEKS[w]) for k, v, w in sent], "k long, v string, file_date date")
+    single, resent = history.split_resent(table, "k", most)
+    assert {r.k for r in resent.collect()} == ({3, 4, None} if most else {1, 2, 3, 4, None})
+    assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+    latest = lambda df: history.latest_by_key(df, ["k"], ["file_date"])
+    found = lambda df: sorted(map(str, df.select("k", "v", "file_date").collect()))
+    newest = single.unionByName(latest(resent))
+    assert found(newest) == found(latest(table))
+    path = str(tmp_path / "history")
+    history.replace_table(newest, path, "file_date")
+    history.withdraw_week(spark, resent, path, "k", WEEKS[2], str(tmp_path / "staging"))
+    assert found(spark.read.parquet(path)) == found(latest(table.where(table.file_date != WEEKS[2])))
+
+
 @pytest.mark.parametrize("files_at_once", [None, 1])
 def test_streamed_results_follow_corrections(spark, tmp_path, files_at_once):
     """Files of invented games: the second run corrects game 1, decides game 2 and puts game 3 in doubt."""
