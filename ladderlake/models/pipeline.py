@@ -19,7 +19,7 @@ import os
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.schemas: dict[str, StructType] = {}  # of the tables that this run writes
+        self.rows: dict[str, int] = {}  # of those that it writes whole, counted while they are written
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -89,15 +90,22 @@ def load_table(wh: Warehouse, name: str, model: DataFrame, as_of: dt.date) -> No
     """Write ``model`` into its table, then run and store the table's checks."""
     how = LOADS[name]
     wh.schemas[name] = model.schema
-    if wh.exists(name):
+    wh.rows.pop(name, None)
+    stored = wh.exists(name)
+    if stored:
         check_schema(wh.read(name).schema, model.schema)
         if how.newer_only:
             model = above_watermark(model, high_watermark(wh.read(name)), "file_date",
                                     how.key if how.null_keys else None)
+    written = None if stored and how.key else Observation(name)
+    if written:
+        model = model.observe(written, F.count(F.lit(1)).alias("rows"))
     if how.key:
         merge_upsert(wh.spark, model, wh.path(name), how.key, wh.staging(), how.partition)
     else:
         replace_table(model, wh.path(name), how.partition)
+    if written:
+        wh.rows[name] = written.get["rows"]
     replace_table(checks_report({name: wh.read(name)}, as_of),
                   wh.path(os.path.join("_checks", f"loaded={name}")))
 
@@ -139,9 +147,10 @@ def load_star(L: Layers, warehouse: str) -> Warehouse:
 
 def table_counts(wh: Warehouse) -> DataFrame:
     """``table_name, rows`` of every star table in the warehouse."""
-    counts = [wh.read(n).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(n).alias("table_name"), "rows") for n in STAR_TABLES]
-    return reduce(lambda a, b: a.unionByName(b), counts)
+    counted = wh.spark.createDataFrame(list(wh.rows.items()), "table_name string, rows bigint")
+    others = [wh.read(n).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(n).alias("table_name"), "rows") for n in STAR_TABLES if n not in wh.rows]
+    return reduce(lambda a, b: a.unionByName(b), others, counted)
 
 
 def stored_checks(spark: SparkSession, warehouse: str) -> DataFrame:

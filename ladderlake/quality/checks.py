@@ -15,23 +15,31 @@ from pyspark.sql import functions as F
 from ladderlake.functions import lit_date
 
 
-def duplicate_values(df: DataFrame, column: str) -> DataFrame:
-    """Non-null values of ``column`` held by more than one row: ``value, occurrences``."""
-    c = F.col(column)
-    return (df.where(c.isNotNull()).groupBy(c.cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1))
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """One row per value of ``column``, NULL included: ``value, occurrences``.
 
+    One pass gives all that checks of a key need.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.select(F.col(column).cast("string").alias("value"), "occurrences")
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """One row: the number of rows whose ``column`` is NULL."""
-    return df.agg(F.count_if(F.col(column).isNull()).alias("null_rows"))
 
+def duplicate_values() -> Column:
+    """Which of the ``value_counts`` are non-null values held by more than one row."""
+    return F.col("value").isNotNull() & (F.col("occurrences") > 1)
 
-def threshold_violations(df: DataFrame, column: str, lower, upper) -> DataFrame:
-    """One row: values on or outside ``(lower, upper)``. NULL is not a violation."""
-    c = F.col(column)
-    return df.agg(F.count_if((c <= F.lit(lower)) | (c >= F.lit(upper))).alias("violations"))
+
+def null_rows(column: str, rows: Column | None = None) -> Column:
+    """The number of rows whose ``column`` is NULL, where each row stands for ``rows`` (one by default)."""
+    return F.coalesce(F.sum(F.when(F.col(column).isNull(), F.lit(1) if rows is None else rows)), F.lit(0))
+
+
+def threshold_violations(df: DataFrame, columns: list[str], lower, upper) -> DataFrame:
+    """One row for each of ``columns``: its values on or outside ``(lower, upper)``. NULL is not a violation."""
+    outside = lambda c: F.count_if((F.col(c) <= F.lit(lower)) | (F.col(c) >= F.lit(upper)))
+    found = df.agg(*[outside(c).alias(c) for c in columns])
+    return found.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("violations")) for c in columns])))
 
 
 def threshold_status(violations: Column, error_limit: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.quality.checks import (duplicate_values, freshness, null_rows, pass_fail,
-                                       threshold_status, threshold_violations)
+                                       threshold_status, threshold_violations, value_counts)
 
 # Primary keys declared unique and not null, as (table, column).
 KEY_COLUMNS = [
@@ -51,34 +51,39 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def unique_key_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every key value that occurs more than once: ``table_name, column_name, value, occurrences``."""
-    return _union([duplicate_values(tables[t], c).select(
+    return _union([value_counts(tables[t], c).where(duplicate_values()).select(
         F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "occurrences")
         for t, c in KEY_COLUMNS])
 
 
 def not_null_key_results(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per key column: ``table_name, column_name, null_rows, status``."""
-    return _union([null_rows(tables[t], c).select(
+    return _union([tables[t].agg(null_rows(c).alias("null_rows")).select(
         F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "null_rows",
         pass_fail(F.col("null_rows")).alias("status")) for t, c in KEY_COLUMNS])
 
 
+def _columns_of(columns: list[tuple[str, str]], tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+    """The declared columns of each table that is present, so that a table is read once for all of them."""
+    return {t: [c for name, c in columns if name == t] for t in dict(columns) if t in tables}
+
+
 def duration_threshold_results(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union([threshold_violations(tables[t], c, DURATION_LOWER, DURATION_UPPER).select(
-        F.lit(c).alias("column_name"), F.lit(DURATION_LOWER).cast("long").alias("lower"),
+    return _union([threshold_violations(tables[t], columns, DURATION_LOWER, DURATION_UPPER).select(
+        "column_name", F.lit(DURATION_LOWER).cast("long").alias("lower"),
         F.lit(DURATION_UPPER).cast("long").alias("upper"),
         F.lit(DURATION_ERROR_LIMIT).cast("long").alias("error_limit"), "violations",
         threshold_status(F.col("violations"), DURATION_ERROR_LIMIT).alias("status"))
-        for t, c in DURATION_COLUMNS])
+        for t, columns in _columns_of(DURATION_COLUMNS, tables).items()])
 
 
 def date_threshold_results(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
     upper = as_of + dt.timedelta(days=1)
-    return _union([threshold_violations(tables[t], c, DATE_LOWER, upper).select(
-        F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+    return _union([threshold_violations(tables[t], columns, DATE_LOWER, upper).select(
+        F.lit(t).alias("table_name"), "column_name",
         F.lit(DATE_LOWER).alias("lower_bound"), F.lit(upper).alias("upper_bound"), "violations",
         threshold_status(F.col("violations"), DATE_ERROR_LIMIT).alias("status"))
-        for t, c in DATE_COLUMNS if t in tables])
+        for t, columns in _columns_of(DATE_COLUMNS, tables).items()])
 
 
 def freshness_results(tables: Mapping[str, DataFrame], as_of: dt.date,
@@ -117,15 +122,12 @@ def checks_report(tables: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame
     """
     rows = []
     for t, c in [(t, c) for t, c in KEY_COLUMNS if t in tables]:
-        dup = duplicate_values(tables[t], c).agg(F.count(F.lit(1)).alias("failures"))
-        rows.append(dup.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                               F.lit("unique").alias("check_name"), "failures",
-                               pass_fail(F.col("failures")).alias("status")))
-        nul = null_rows(tables[t], c)
-        rows.append(nul.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                               F.lit("not_null").alias("check_name"),
-                               F.col("null_rows").alias("failures"),
-                               pass_fail(F.col("null_rows")).alias("status")))
+        counts = value_counts(tables[t], c).agg(F.count_if(duplicate_values()).alias("unique"),
+                                                null_rows("value", F.col("occurrences")).alias("not_null"))
+        found = counts.select(F.inline(F.array(*[
+            F.struct(F.lit(check).alias("check_name"), F.col(check).alias("failures")) for check in counts.columns])))
+        rows.append(found.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "check_name",
+                                 "failures", pass_fail(F.col("failures")).alias("status")))
     fresh_tables = [t for t in FRESHNESS_TABLES if t in tables]
     fresh = freshness_results(tables, as_of, fresh_tables) if fresh_tables else None
     if fresh is not None:

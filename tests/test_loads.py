@@ -11,6 +11,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from ladderlake.jobs import landing, models, pipeline
+from ladderlake.models import pipeline as loading
 from ladderlake.models.pipeline import STAR_TABLES, Warehouse, refresh_star, stored_checks
 from ladderlake.sinks import DuplicateKeyError, SchemaChangeError, merge_upsert
 from ladderlake.sources.tables import INPUT_SCHEMAS, read_dumps
@@ -104,6 +105,25 @@ def test_checks_are_stored_for_each_table(spark, loaded):
     assert checks.count() == 30
 
 
+def test_a_stored_table_is_read_once_for_its_key_and_not_for_its_count(spark, small, tmp_path, monkeypatch):
+    scans = {}
+    replace = loading.replace_table
+
+    def seen(df, path, partition=None):
+        if "_checks" in path:
+            scans[path.rpartition("=")[2]] = df._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+        replace(df, path, partition)
+
+    monkeypatch.setattr(loading, "replace_table", seen)
+    counts = refresh_star(spark, small, str(tmp_path))
+    once = ("silver_player_matches", "dim_civ", "dim_date", "dim_match", "dim_player", "fact_player_matches")
+    assert [scans[name] for name in once] == [1] * len(once)
+    assert scans["silver_matches"] == 3  # landing times, durations and dates
+    assert counts.inputFiles() == []
+    wh = Warehouse(spark, str(tmp_path))
+    assert {r.table_name: r.rows for r in counts.collect()} == {name: wh.read(name).count() for name in STAR_TABLES}
+
+
 def test_a_model_job_stores_its_table_and_checks(spark, small, tmp_path):
     for job, key in ((models.dim_civ, "civ_pk"), (models.silver_matches, "game_id")):
         stored = str(tmp_path / job.__name__)
